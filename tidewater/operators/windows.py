@@ -52,14 +52,14 @@ def _row_frame(df: DataFrame, key: str, order: list[str], value: str, w: int, ch
     frame = in_bucket.rowsBetween(-(w - 1), 0)
     local = (base.withColumn("__rn", F.row_number().over(in_bucket))
                  .withColumn("__cnt", F.count(F.lit(1)).over(Window.partitionBy(key, "__b")))
-                 .withColumns({name: fn(F.col(value)).over(frame) for name, fn in outputs.items()}))
+                 .withColumns({name: fn(F.col(value), frame) for name, fn in outputs.items()}))
     names = [*keep, *outputs]
     interior = local.where(F.col("__rn") >= w).select(*names)
     # First and last w-1 rows of every bucket: at most 2(w-1) rows per bucket.
     edges = local.where((F.col("__rn") < w) | (F.col("__rn") > F.col("__cnt") - (w - 1))) \
                  .drop(*outputs)
     across = Window.partitionBy(key).orderBy(F.col("__b"), *order_cols).rowsBetween(-(w - 1), 0)
-    fixed = (edges.withColumns({name: fn(F.col(value)).over(across) for name, fn in outputs.items()})
+    fixed = (edges.withColumns({name: fn(F.col(value), across) for name, fn in outputs.items()})
                   .where(F.col("__rn") < w).select(*names))
     return interior.unionByName(fixed)
 
@@ -67,14 +67,15 @@ def _row_frame(df: DataFrame, key: str, order: list[str], value: str, w: int, ch
 def sliding_mean(df: DataFrame, key: str, order: list[str], value: str, w: int,
                  keep: list[str], chunk_us: int = DAY_US) -> DataFrame:
     """Mean of the row's value and up to ``w - 1`` values before it, with the fill count."""
-    outputs = {"window_fill": lambda v: F.count(v).cast("int"), "window_mean": F.avg}
+    outputs = {"window_fill": lambda v, w: F.count(v).over(w).cast("int"),
+               "window_mean": lambda v, w: F.avg(v).over(w)}
     return _row_frame(df, key, order, value, w, chunk_us, outputs, keep)
 
 
 def sliding_min_max(df: DataFrame, key: str, order: list[str], value: str, w: int,
                     keep: list[str], chunk_us: int = DAY_US) -> DataFrame:
     """Minimum and maximum of the row's value and up to ``w - 1`` values before it."""
-    outputs = {"win_min": F.min, "win_max": F.max}
+    outputs = {"win_min": lambda v, w: F.min(v).over(w), "win_max": lambda v, w: F.max(v).over(w)}
     return _row_frame(df, key, order, value, w, chunk_us, outputs, keep)
 
 
