@@ -28,3 +28,13 @@ def attach_groups(df: DataFrame, per_group: DataFrame, keys: list[str], small: b
     """
     right = F.broadcast(per_group) if small else per_group
     return df.join(right, on=keys, how="inner")
+
+
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and return the stored table read back.
+
+    Used to keep sketch states and fitted parameters as durable tables, and to
+    cut long lineages: a lost executor recomputes from the stored files.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
