@@ -296,41 +296,3 @@ SELECT product_id, count(*) AS rows,
        coalesce(sum(price * quantity) FILTER (WHERE NOT isnan(price)), 0.0) AS revenue
 FROM purchases GROUP BY product_id
 """
-
-
-def binned_revenue(purchases: DataFrame) -> DataFrame:
-    """Revenue statistics per category and right-closed price band."""
-    return A.binned_revenue(purchases)
-
-
-BINNED_REVENUE_SQL = """
-WITH b AS (
-  SELECT category, quantity, price * quantity AS rev,
-         CASE WHEN isnan(price) THEN NULL
-              WHEN price > 0 AND price <= 50 THEN 'low'
-              WHEN price > 50 AND price <= 200 THEN 'mid'
-              WHEN price > 200 AND price <= 500 THEN 'high'
-              WHEN price > 500 AND price <= 1000 THEN 'premium' END AS price_bin
-  FROM purchases)
-SELECT category, price_bin, coalesce(sum(rev), 0.0) AS revenue_sum, avg(rev) AS revenue_mean,
-       count(rev) AS revenue_count, sum(quantity)::BIGINT AS quantity_sum
-FROM b WHERE category IS NOT NULL AND price_bin IS NOT NULL GROUP BY category, price_bin
-"""
-
-
-def sharded_score_stats(purchases: DataFrame) -> DataFrame:
-    """Mean, sum and count of ``sqrt(price) * ln(1 + quantity)`` per category."""
-    return A.group_score_stats(purchases)
-
-
-SHARDED_SCORE_STATS_SQL = """
-WITH s AS (
-  SELECT category,
-         CASE WHEN price IS NOT NULL AND NOT isnan(price) AND price >= 0
-                   AND quantity IS NOT NULL AND quantity > -1
-              THEN sqrt(price) * ln(1 + quantity) END AS score
-  FROM purchases WHERE category IS NOT NULL)
-SELECT category, avg(score) AS score_mean, coalesce(sum(score), 0.0) AS score_sum,
-       count(score) AS score_count
-FROM s GROUP BY category
-"""
