@@ -50,7 +50,7 @@ def rbf_similarity(spark: SparkSession, data_dir: str, sigma: float = SIGMA) ->
 RBF_SIMILARITY_SQL = """
 WITH v AS (SELECT * FROM vectors WHERE len(features) = 10 AND list_count(features) = 10),
 r AS (SELECT features AS y FROM v ORDER BY vec_id LIMIT 1)
-SELECT vec_id, exp(-list_sum(list_transform(list_zip(features, y), p -> (p[1] - p[2]) ** 2)) / 18.0) AS k
+SELECT vec_id, exp(-list_sum(list_transform(list_zip(features, y), lambda p: (p[1] - p[2]) ** 2)) / 18.0) AS k
 FROM v, r
 """
 
@@ -208,7 +208,7 @@ def kernel_ridge_rff_holdout(spark: SparkSession, data_dir: str, n_features: int
 RBF_GRAM_SQL = """
 WITH v AS (SELECT * FROM vectors WHERE len(features) = 10 AND list_count(features) = 10),
 p AS (SELECT a.vec_id AS i, b.vec_id AS j,
-             greatest(list_sum(list_transform(list_zip(a.features, b.features), q -> (q[1] - q[2]) ** 2)), 0.0) AS d2
+             greatest(list_sum(list_transform(list_zip(a.features, b.features), lambda q: (q[1] - q[2]) ** 2)), 0.0) AS d2
       FROM v a JOIN v b ON a.vec_id < b.vec_id)
 SELECT i, j, exp(-d2 / 2.0) AS k FROM p WHERE exp(-d2 / 2.0) >= 0.5
 """
