@@ -58,10 +58,13 @@ def column_values(df: DataFrame) -> DataFrame:
                                                  F.count(F.lit(1)).alias("mult"))
 
 
-def column_summary(df: DataFrame) -> DataFrame:
+def column_summary(df: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """Per column: rows, nulls, distinct, numeric min/max, longest text, UTF-8 bytes,
-    and whether every value has at most three decimals and |v| < 10000."""
-    values = column_values(df)
+    and whether every value has at most three decimals and |v| < 10000.
+
+    ``values`` may pass in an existing ``column_values(df)`` so one shuffle serves both.
+    """
+    values = column_values(df) if values is None else values
     t = F.col("text")
     three_dec = F.when(t.isNotNull(), (F.round(F.col("num"), 3) == F.col("num")) & (F.abs(F.col("num")) < 10000))
     return values.groupBy("column").agg(
@@ -83,8 +86,9 @@ def _types_table(df: DataFrame) -> DataFrame:
 
 def column_ranges(df: DataFrame, samples: int = 5) -> DataFrame:
     """Per column: kind, numeric range, distinct count, longest text and a few sample values."""
-    summary = column_summary(df).join(_types_table(df), on="column")
-    values = column_values(df).where(F.col("text").isNotNull())
+    all_values = column_values(df)
+    summary = column_summary(df, all_values).join(_types_table(df), on="column")
+    values = all_values.where(F.col("text").isNotNull())
     picked = top_k_per_group(values, ["column"], [F.col("text").asc()], samples,
                              F.xxhash64("text"), 16)
     sample = picked.groupBy("column").agg(F.array_sort(F.collect_list("text")).alias("sample"))
@@ -249,12 +253,13 @@ def profile_table(df: DataFrame, top: int = 5) -> DataFrame:
                        F.when(F.col("n") >= 2, F.sqrt("variance")).alias("std"),
                        F.when(defined, F.col("skewness")).alias("skewness"),
                        F.when(defined, F.col("kurtosis")).alias("kurtosis"))
-    values = column_values(df).where(F.col("text").isNotNull())
+    all_values = column_values(df)
+    values = all_values.where(F.col("text").isNotNull())
     order = [F.col("mult").desc(), F.col("num").asc_nulls_last(), F.col("text").asc()]
     topv = top_k_per_group(values, ["column"], order, top, F.xxhash64("text"), 16, rank_out="__r")
     tops = topv.groupBy("column").agg(F.array_sort(F.collect_list(F.struct("__r", "text"))).alias("__t")) \
                .select("column", F.transform("__t", lambda s: s["text"]).alias("top_values"))
-    s = column_summary(df).join(_types_table(df), on="column")
+    s = column_summary(df, all_values).join(_types_table(df), on="column")
     return (s.join(long, on="column", how="left").join(tops, on="column", how="left")
              .select("column", F.col("nulls").cast("bigint").alias("missing"), "mean", "variance", "std",
                      "skewness", "kurtosis", F.col("distinct").cast("bigint").alias("distinct"),
