@@ -261,8 +261,26 @@ def nystrom_features(valid: DataFrame, landmarks: np.ndarray, sigma: float, id_c
 
 # --------------------------------------------------------------- reductions
 
-def column_sums(df: DataFrame, vec: str = "z") -> np.ndarray:
-    """Sum of an array column over all rows: one partial per task, added on the driver
+def _add_partials(partials: DataFrame, schema: str, fanout: int) -> list:
+    """Sum per-task partial rows (arrays and counts) in two levels: the partials are
+    spread over ``fanout`` tasks and added there, so the driver receives at most
+    ``fanout`` rows whatever the number of input tasks."""
+    names = [c.strip().split(" ")[0] for c in schema.split(",")]
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc = None
+        for pdf in batches:
+            for row in pdf.itertuples(index=False):
+                vals = [np.asarray(v, dtype=np.float64) if isinstance(v, (list, np.ndarray)) else v for v in row]
+                acc = vals if acc is None else [a + v for a, v in zip(acc, vals)]
+        if acc is not None:
+            yield pd.DataFrame({n: [v] for n, v in zip(names, acc)})
+
+    return partials.repartition(fanout).mapInPandas(add, schema).collect()
+
+
+def column_sums(df: DataFrame, vec: str = "z", fanout: int = 16) -> np.ndarray:
+    """Sum of an array column over all rows: one partial per task, added in two levels
     (the result has the array's length, a parameter)."""
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc = None
@@ -272,7 +290,7 @@ def column_sums(df: DataFrame, vec: str = "z") -> np.ndarray:
                 acc = s if acc is None else acc + s
         if acc is not None:
             yield pd.DataFrame({"s": [acc]})
-    parts = df.select(vec).mapInPandas(part, "s array<double>").collect()
+    parts = _add_partials(df.select(vec).mapInPandas(part, "s array<double>"), "s array<double>", fanout)
     return np.sum([np.asarray(r[0]) for r in parts], axis=0) if parts else np.zeros(0)
 
 
@@ -289,8 +307,9 @@ def kernel_density(z: DataFrame, id_col: str = "vec_id") -> DataFrame:
     return z.select(id_col, "z").mapInPandas(run, f"{id_col} bigint, density double")
 
 
-def normal_equations(z: DataFrame, target: str) -> tuple[np.ndarray, np.ndarray, int]:
-    """``(Z^T Z, Z^T y, n)`` summed over tasks; each task sends one D x D partial."""
+def normal_equations(z: DataFrame, target: str, fanout: int = 16) -> tuple[np.ndarray, np.ndarray, int]:
+    """``(Z^T Z, Z^T y, n)``: each task forms one D x D partial; partials are added in two
+    levels, so the driver receives at most ``fanout`` of them."""
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         g = r = None
         n = 0
@@ -304,7 +323,8 @@ def normal_equations(z: DataFrame, target: str) -> tuple[np.ndarray, np.ndarray,
             n += len(pdf)
         if g is not None:
             yield pd.DataFrame({"g": [g.ravel()], "r": [r], "n": [n]})
-    parts = z.select("z", target).mapInPandas(part, "g array<double>, r array<double>, n bigint").collect()
+    schema = "g array<double>, r array<double>, n bigint"
+    parts = _add_partials(z.select("z", target).mapInPandas(part, schema), schema, fanout)
     if not parts:
         return np.zeros((0, 0)), np.zeros(0), 0
     dim = len(parts[0]["r"])
