@@ -88,3 +88,26 @@ def test_stream_time_window_bounds(spark, sf_dir, arrival_files):
     assert set(got) <= set(all_rows)
     assert all(got[s] <= all_rows[s] for s in got)
     assert sum(got.values()) >= 0.9 * sum(all_rows.values())
+
+
+def test_stream_time_window_counts_every_on_time_row(spark, sf_dir, arrival_files):
+    import pandas as pd
+    import pyarrow.parquet as pq
+
+    got = {pd.Timestamp(r["window_start"]): r["events"] for r in
+           _twice(arrival_files, lambda s, r: SJ.stream_time_window(spark, s, r)).collect()}
+    log = pq.read_table(f"{sf_dir}/activity_log.parquet", columns=["ts", "received_at"]).to_pandas()
+    log = log.sort_values("received_at", kind="stable").reset_index(drop=True)
+    seen_max = log["ts"].cummax().shift(1)
+    on_time = seen_max.isna() | (log["ts"] >= seen_max - pd.Timedelta(hours=2))
+    quarter = pd.Timedelta(minutes=15)
+    every, timely = {}, {}
+    for ts, ok in zip(log["ts"], on_time):
+        last_start = ts.floor("15min")
+        for k in range(4):
+            start = last_start - k * quarter
+            every[start] = every.get(start, 0) + 1
+            if ok:
+                timely[start] = timely.get(start, 0) + 1
+    for start, n in every.items():
+        assert timely.get(start, 0) <= got.get(start, 0) <= n

@@ -27,13 +27,19 @@ from pyspark.sql import functions as F
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
 
-_EPOCH = "1970-01-01 00:00:00"
 
 
 def epoch_micros(ts: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a timestamp, read as wall-clock (no zone shift)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c.cast("timestamp_ntz"))
+    """Microseconds since 1970-01-01 of a timestamp's wall-clock value.
+
+    Built from the calendar date and the time of day, so no session time zone
+    (and no daylight-saving gap) enters the arithmetic.
+    """
+    c = (F.col(ts) if isinstance(ts, str) else ts).cast("timestamp_ntz")
+    day = F.unix_date(F.to_date(c)).cast("bigint") * F.lit(DAY_US)
+    clock = (F.hour(c).cast("bigint") * F.lit(HOUR_US) + F.minute(c).cast("bigint") * F.lit(60_000_000)
+             + (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("bigint"))
+    return day + clock
 
 
 def _bucketed(df: DataFrame, value: str, ts: str, chunk_us: int) -> DataFrame:

@@ -21,6 +21,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from ..functions import hashing as H
 from ..operators import sketches as K
 from ..operators import tdigest as TD
+from ..operators.windows import epoch_micros
 from ..shipping import ship_by_value
 from .runner import batch_writer, file_stream, latest_batch, latest_per_key, read_batches, run_until_done
 
@@ -184,10 +185,8 @@ def stream_sliding_mean(spark: SparkSession, source: str, root: str, w: int = 5,
     """Per user, mean of the last ``w`` values in event-time order; the state holds only
     those ``w`` values, and a late row still takes its place by time."""
     events = file_stream(spark, source, ACTIVITY_SCHEMA, files_per_batch)
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     rows = (events.where(F.col("value").isNotNull())
-                  .select("user_id", "log_id", "value",
-                          F.timestamp_diff("MICROSECOND", epoch, F.col("ts")).alias("__t")))
+                  .select("user_id", "log_id", "value", epoch_micros("ts").alias("__t")))
     out = rows.groupBy("user_id").applyInPandasWithState(
         _last_w(w), "user_id bigint, window_mean double, window_fill int",
         "t array<bigint>, ids array<bigint>, vals array<double>", "update", GroupStateTimeout.NoTimeout)
