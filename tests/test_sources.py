@@ -95,3 +95,20 @@ def test_shard_folder_jobs_match_sql(spark, sf_dir):
     assert_same_rows(PF.binned_revenue(spark, folder), duckdb_frame(sf_dir, PF.BINNED_REVENUE_SQL), rel=1e-7)
     assert_same_rows(PF.sharded_score_stats(spark, folder),
                      duckdb_frame(sf_dir, PF.SHARDED_SCORE_STATS_SQL), rel=1e-7)
+
+
+def test_scan_columns_and_filters(spark, sf_dir):
+    path = f"{sf_dir}/purchases.parquet"
+    cols = FS.scan_columns(spark, path, ["category", "price"])
+    assert cols.columns == ["category", "price"]
+    got = FS.scan_filtered(spark, path, [("category", "==", "Electronics"), ("quantity", ">", 2),
+                                         ("channel", "in", ["web", "app"]), ("price", "<=", 100.0)],
+                           columns=["purchase_id"])
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(category,Electronics)" in plan and "ReadSchema: struct<purchase_id:bigint" in plan
+    want = (spark.read.parquet(path)
+                 .where("category = 'Electronics' AND quantity > 2 AND channel IN ('web', 'app') AND price <= 100")
+                 .select("purchase_id"))
+    assert sorted(got.collect()) == sorted(want.collect())
+    with pytest.raises(ValueError):
+        FS.scan_filtered(spark, path, [("price", "~", 1)])

@@ -145,3 +145,35 @@ def write_formats(df: DataFrame, root: str, arrow_writer) -> DataFrame:
     csv_bytes = sizes.where(F.col("format") == "csv").select(F.col("bytes").alias("__csv"))
     return attach_row(sizes, csv_bytes).select("format", "bytes",
                                                (F.col("bytes") / F.col("__csv")).alias("ratio_to_csv"))
+
+
+def scan_columns(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """Parquet scan that reads only the named columns."""
+    return spark.read.parquet(path).select(*columns)
+
+
+_OPS = {
+    "==": lambda c, v: c == F.lit(v),
+    "!=": lambda c, v: c != F.lit(v),
+    ">": lambda c, v: c > F.lit(v),
+    ">=": lambda c, v: c >= F.lit(v),
+    "<": lambda c, v: c < F.lit(v),
+    "<=": lambda c, v: c <= F.lit(v),
+    "in": lambda c, v: c.isin(list(v)),
+    "not in": lambda c, v: ~c.isin(list(v)),
+}
+
+
+def scan_filtered(spark: SparkSession, path: str, filters: list[tuple[str, str, object]],
+                  columns: list[str] | None = None) -> DataFrame:
+    """Parquet scan keeping rows that meet every ``(column, op, value)`` filter.
+
+    The filters are plain column comparisons, so the Parquet reader receives them
+    and skips row groups whose statistics rule them out.
+    """
+    table = spark.read.parquet(path)
+    for column, op, value in filters:
+        if op not in _OPS:
+            raise ValueError(f"unsupported filter operator: {op!r}")
+        table = table.where(_OPS[op](F.col(column), value))
+    return table.select(*columns) if columns else table
