@@ -5,7 +5,8 @@ then below its own smallest neighbour, until only stars around the smallest
 node of each component are left.  Round results are written to the shared
 folder, which also cuts the lineage.  Minima are written before they are
 joined, so that both sides of each join are plain shuffles and a node with
-very many links can be split over tasks.
+very many links can be split over tasks.  A round uses as many tasks as the
+links left to it need.
 """
 
 from __future__ import annotations
@@ -17,9 +18,12 @@ from ..operators.common import store
 from ..session import work_path
 
 
-def _lowest(edges: DataFrame) -> DataFrame:
+_LINKS_PER_TASK = 1_000_000
+
+
+def _lowest(edges: DataFrame, tasks: int) -> DataFrame:
     lowest = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("hub"))
-    return store(lowest, work_path(edges.sparkSession, "component-hubs"))
+    return store(lowest, work_path(edges.sparkSession, "component-hubs")).coalesce(tasks)
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -38,15 +42,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = store(edges.distinct(), work_path(spark, "component-links"))
     before = _state(edges)
     while before[0]:
-        hubs = _lowest(edges)
+        tasks = before[0] // _LINKS_PER_TASK + 1
+        edges = edges.coalesce(tasks)
+        hubs = _lowest(edges, tasks)
         large = edges.join(hubs, edges.low == hubs.node, "left").select(
             "high", F.coalesce("hub", "low").alias("low"))
-        large = store(large.distinct(), work_path(spark, "component-links"))
-        hubs = _lowest(large)
+        large = store(large.distinct(), work_path(spark, "component-links")).coalesce(tasks)
+        hubs = _lowest(large, tasks)
         moved = large.join(hubs, large.high == hubs.node).where(F.col("low") != F.col("hub"))
         edges = moved.select(F.col("low").alias("high"), F.col("hub").alias("low")).union(
             hubs.select("node", "hub"))
-        edges = store(edges.distinct(), work_path(spark, "component-links"))
+        edges = store(edges.coalesce(tasks).distinct(), work_path(spark, "component-links"))
         after = _state(edges)
         if after == before:
             break
