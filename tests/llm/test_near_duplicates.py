@@ -58,7 +58,8 @@ def test_odd_rows_and_an_empty_table(documents, odd_rows):
 
 
 def test_one_row_of_each_group_stays_with_all_columns(documents, odd_rows):
-    df = documents([(1000 + d, t) for d, t in near_copies()] + odd_rows)
+    one_text_each = [r for i, r in enumerate(odd_rows) if i != 5]
+    df = documents([(1000 + d, t) for d, t in near_copies(n=60)] + one_text_each)
     kept = keep_first_of_groups(df)
     assert kept.columns == df.columns
     groups = {c for _, _, c in found_groups(df)}
