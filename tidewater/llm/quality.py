@@ -22,7 +22,7 @@ from .texts import as_bytes
 ship_by_value(__name__)
 
 # Bytes from, least and greatest ratio of plain to compressed size.
-BANDS = ((0, 0.0, 8.0), (256, 1.1, 8.0), (1024, 1.25, 8.0), (4096, 1.35, 10.0), (65536, 1.4, 12.0))
+BANDS = ((0, 0.0, 5.0), (256, 1.15, 5.0), (1024, 1.4, 5.0), (4096, 1.7, 6.0), (65536, 1.8, 8.0))
 CHUNK = 4096
 MAX_BAD_CHUNKS = 0.25  # share of a text's whole chunks
 
