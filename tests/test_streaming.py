@@ -8,11 +8,14 @@ import shutil
 import tempfile
 
 import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from oracle import assert_same_rows, duckdb_frame
 from tidewater.operators import sketches as K
 from tidewater.plans import sketches as SK
 from tidewater.streaming import jobs as SJ
+from tidewater.streaming.runner import AlternatingState
 
 
 @pytest.fixture(scope="module")
@@ -56,13 +59,55 @@ def test_stream_hll_equals_batch(spark, sf_dir, arrival_files):
     assert_same_rows(got, duckdb_frame(sf_dir, SK.HLL_DISTINCT_SQL))
 
 
-def test_stream_reservoir_equals_batch(spark, sf_dir, arrival_files):
+def test_stream_reservoir_draws_rows_of_the_input(spark, sf_dir, arrival_files):
+    columns = ["log_id", "user_id", "action", "ts", "value"]
     got = _twice(arrival_files, lambda s, r: SJ.stream_reservoir(spark, s, r, k=200, seed=5))
-    batch = K.reservoir_sample(spark.read.schema(SJ.ACTIVITY_SCHEMA).parquet(f"{sf_dir}/activity_log.parquet"),
-                               200, 5).select("log_id", "user_id", "action", "ts", "value")
+    log = spark.read.schema(SJ.ACTIVITY_SCHEMA).parquet(f"{sf_dir}/activity_log.parquet").select(*columns)
+    assert got.count() == 200
+    assert got.exceptAll(log).collect() == []
+
+
+def test_stream_count_min_equals_batch(spark, sf_dir, arrival_files):
+    users = spark.read.parquet(f"{sf_dir}/activity_log.parquet").select("user_id")
+    got = _twice(arrival_files, lambda s, r: SJ.stream_count_min(spark, s, r, users, "user_id", width=300))
+    batch = K.count_min_estimate(users, "user_id", K.count_min_build(users, "user_id", 300, 5), 300, 5)
+    assert sorted(got.collect()) == sorted(batch.collect())
+
+
+def test_stream_bloom_equals_batch(spark, sf_dir, arrival_files):
+    shoppers = spark.read.parquet(f"{sf_dir}/shoppers.parquet").select("customer_id")
+    users = spark.read.parquet(f"{sf_dir}/activity_log.parquet").select("user_id")
+    got = _twice(arrival_files, lambda s, r: SJ.stream_bloom(spark, s, r, shoppers, "customer_id", m=4096))
+    batch = K.bloom_probe(shoppers, "customer_id", K.bloom_build(users, "user_id", 4096, 7), 4096, 7)
     assert sorted(got.collect()) == sorted(batch.collect())
 
 
+def test_stream_tdigest_is_close_to_the_exact_quantiles(spark, sf_dir, arrival_files):
+    got = _twice(arrival_files, lambda s, r: SJ.stream_tdigest(spark, s, r, [0.25, 0.5, 0.99]))
+    values = duckdb_frame(sf_dir, "SELECT value FROM activity_log WHERE value IS NOT NULL")["value"]
+    assert all(abs((values <= v).mean() - q) <= 0.01 for q, v in got.collect())
+
+
+def test_state_replays_a_batch_stays_bounded_and_never_starts_anew(spark, tmp_path):
+    state = AlternatingState(spark, str(tmp_path), "x bigint")
+
+    def step(batch_id):
+        before = state.before(batch_id)
+        added = spark.range(1).select(F.lit(10 ** batch_id).cast("bigint").alias("x"))
+        rows = added if before is None else before.unionByName(added)
+        state.save(rows.agg(F.sum("x").alias("x")), batch_id)
+
+    for batch_id in (0, 1, 2, 2, 3, 3):
+        step(batch_id)
+    assert state.latest(3).collect() == [(1111,)]
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["0", "1"]
+    with pytest.raises(RuntimeError):
+        step(6)  # batch 5 never wrote its state
+    (tmp_path / "1").rename(tmp_path / "lost")
+    with pytest.raises(AnalysisException):
+        step(4)
+
+
 def test_stream_sliding_mean_equals_batch(spark, sf_dir, arrival_files):
     sql = """
     WITH r AS (SELECT user_id, value,

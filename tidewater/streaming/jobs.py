@@ -23,7 +23,8 @@ from ..operators import sketches as K
 from ..operators import tdigest as TD
 from ..operators.windows import epoch_micros
 from ..shipping import ship_by_value
-from .runner import batch_writer, file_stream, latest_batch, latest_per_key, read_batches, run_until_done
+from .runner import (
+    AlternatingState, batch_writer, file_stream, last_batch, latest_per_key, read_batches, run_until_done)
 
 ship_by_value(__name__)
 
@@ -91,58 +92,45 @@ def stream_bloom(spark: SparkSession, source: str, root: str, probes: DataFrame,
     return K.bloom_probe(probes, probe_col, bits, m, k)
 
 
-def _previous_version(spark: SparkSession, state: str, batch_id: int, schema: str) -> DataFrame | None:
-    try:
-        versions = spark.read.schema(f"{schema}, batch_id bigint").parquet(state)
-    except Exception:
-        return None
-    earlier = versions.where(F.col("batch_id") < batch_id)
-    last = earlier.agg(F.max("batch_id")).collect()[0][0]
-    if last is None:
-        return None
-    return earlier.where(F.col("batch_id") == last).drop("batch_id")
+def stream_count_min(spark: SparkSession, source: str, root: str, probes: DataFrame, probe_col: str,
+                     width: int = 2719, depth: int = 5, files_per_batch: int = 1) -> DataFrame:
+    """Frequency estimates of ``probes`` from a count-min sketch of user ids kept over the stream.
 
-
-def stream_count_min(spark: SparkSession, source: str, root: str, width: int = 2719, depth: int = 5,
-                     files_per_batch: int = 1) -> DataFrame:
-    """Count-min cells kept as a versioned state table (one version per micro-batch, at most
-    ``depth * width`` rows each); the users seen are recorded per batch for the final estimates."""
+    The state is the sketch alone: at most ``depth * width`` rows, twice.
+    """
     events = file_stream(spark, source, ACTIVITY_SCHEMA, files_per_batch)
     checkpoint, sink = _paths(root)
-    state, users = f"{sink}/state", f"{sink}/users"
-    cell_schema = "row int, col int, count bigint"
+    state = AlternatingState(spark, f"{sink}/state", "row int, col int, count bigint")
 
     def step(batch: DataFrame, batch_id: int) -> None:
         cells = K.count_min_build(batch, "user_id", width, depth)
-        prev = _previous_version(batch.sparkSession, state, batch_id, cell_schema)
-        merged = cells if prev is None else K.count_min_merge(prev, cells)
-        merged.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
-        batch.select("user_id").where(F.col("user_id").isNotNull()).distinct() \
-             .write.mode("overwrite").parquet(f"{users}/batch_id={batch_id}")
+        before = state.before(batch_id)
+        state.save(cells if before is None else K.count_min_merge(before, cells), batch_id)
 
     run_until_done(events.writeStream.foreachBatch(step), checkpoint)
-    sketch = latest_batch(spark, state, cell_schema)
-    seen = read_batches(spark, users, "user_id bigint").select("user_id")
-    return K.count_min_estimate(seen, "user_id", sketch, width, depth)
+    sketch = state.latest(last_batch(spark, checkpoint))
+    return K.count_min_estimate(probes, probe_col, sketch, width, depth)
 
 
 def stream_reservoir(spark: SparkSession, source: str, root: str, k: int = 1000, seed: int = 7,
                      files_per_batch: int = 1) -> DataFrame:
-    """Uniform k-row sample so far: the k smallest row priorities, as a versioned state table."""
+    """Uniform k-row sample so far: the rows with the k smallest priorities.
+
+    Priorities also depend on the micro-batch, so a row that is delivered again
+    later is drawn independently, and a replayed micro-batch draws the same rows.
+    """
     events = file_stream(spark, source, ACTIVITY_SCHEMA, files_per_batch)
     checkpoint, sink = _paths(root)
-    state = f"{sink}/state"
-    cols = [c.split(" ")[0] for c in ACTIVITY_SCHEMA.split(", ")]
-    row_schema = f"{ACTIVITY_SCHEMA}, __prio bigint"
+    state = AlternatingState(spark, f"{sink}/state", f"{ACTIVITY_SCHEMA}, __prio bigint")
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        cand = batch.withColumn("__prio", K.sample_priority(seed, cols)).orderBy("__prio", *cols).limit(k)
-        prev = _previous_version(batch.sparkSession, state, batch_id, row_schema)
-        merged = cand if prev is None else prev.unionByName(cand).orderBy("__prio", *cols).limit(k)
-        merged.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        drawn = K.reservoir_sample(batch, k, seed + (batch_id << 32), priority="__prio")
+        before = state.before(batch_id)
+        rows = drawn if before is None else before.unionByName(drawn)
+        state.save(rows.orderBy("__prio", *batch.columns).limit(k), batch_id)
 
     run_until_done(events.writeStream.foreachBatch(step), checkpoint)
-    return latest_batch(spark, state, row_schema).select("log_id", "user_id", "action", "ts", "value")
+    return state.latest(last_batch(spark, checkpoint)).select("log_id", "user_id", "action", "ts", "value")
 
 
 def stream_tdigest(spark: SparkSession, source: str, root: str, qs: list[float], compression: float = 100.0,
@@ -168,12 +156,12 @@ def _last_w(w: int):
         if state.exists:
             st_t, st_ids, st_vals = state.get
             t, ids, vals = np.asarray(st_t, np.int64), np.asarray(st_ids, np.int64), np.asarray(st_vals, np.float64)
-        for pdf in frames:
+        for pdf in frames:  # only the last w are kept from chunk to chunk, however many rows a user has
             t = np.concatenate([t, pdf["__t"].to_numpy(np.int64)])
             ids = np.concatenate([ids, pdf["log_id"].to_numpy(np.int64)])
             vals = np.concatenate([vals, pdf["value"].to_numpy(np.float64)])
-        order = np.lexsort((ids, t))[-w:]
-        t, ids, vals = t[order], ids[order], vals[order]
+            order = np.lexsort((ids, t))[-w:]
+            t, ids, vals = t[order], ids[order], vals[order]
         state.update((t.tolist(), ids.tolist(), vals.tolist()))
         yield pd.DataFrame({"user_id": [key[0]], "window_mean": [float(vals.mean())],
                             "window_fill": [int(len(vals))]})

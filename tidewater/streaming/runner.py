@@ -50,8 +50,45 @@ def latest_per_key(spark: SparkSession, sink: str, schema: str, keys: list[str])
     return rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "batch_id")
 
 
-def latest_batch(spark: SparkSession, sink: str, schema: str) -> DataFrame:
-    """The output of the most recent micro-batch (for state snapshots)."""
-    rows = read_batches(spark, sink, schema)
-    last = rows.agg(F.max("batch_id").alias("batch_id"))
-    return rows.join(F.broadcast(last), on="batch_id").drop("batch_id")
+_BATCH = "__batch"
+
+
+class AlternatingState:
+    """A state table of bounded size, kept by micro-batch in two folders that take turns.
+
+    Batch ``n`` reads what batch ``n - 1`` wrote to one folder and overwrites
+    the other, so a batch that is replayed finds its predecessor untouched.  A
+    further row tells whose state a folder holds.  Only batch 0 starts fresh:
+    if the predecessor is missing or another one's, the stream stops.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self.spark, self.folder, self.schema = spark, folder, schema
+
+    def _read(self, batch_id: int) -> DataFrame:
+        return self.spark.read.schema(f"{self.schema}, {_BATCH} bigint").parquet(f"{self.folder}/{batch_id % 2}")
+
+    def before(self, batch_id: int) -> DataFrame | None:
+        """State after the batch before this one; None for batch 0."""
+        if batch_id == 0:
+            return None
+        rows = self._read(batch_id - 1)
+        if rows.where(F.col(_BATCH) == batch_id - 1).isEmpty():
+            raise RuntimeError(f"{self.folder} does not hold the state after batch {batch_id - 1}")
+        return rows.where(F.col(_BATCH).isNull()).drop(_BATCH)
+
+    def save(self, state: DataFrame, batch_id: int) -> None:
+        mark = self.spark.range(1).select(F.lit(batch_id).cast("bigint").alias(_BATCH))
+        state.unionByName(mark, allowMissingColumns=True).write.mode("overwrite").parquet(
+            f"{self.folder}/{batch_id % 2}")
+
+    def latest(self, last_batch: int) -> DataFrame:
+        """State after the last finished batch."""
+        return self.before(last_batch + 1)
+
+
+def last_batch(spark: SparkSession, checkpoint: str) -> int:
+    """Id of the last micro-batch that the checkpoint records as finished."""
+    commits = spark.read.format("binaryFile").load(f"{checkpoint}/commits").select(
+        F.regexp_extract("path", r"/(\d+)$", 1).alias("id"))
+    return commits.where("id != ''").agg(F.max(F.col("id").cast("bigint"))).first()[0]
