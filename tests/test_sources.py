@@ -34,13 +34,13 @@ def _scratch():
 def test_csv_round_trip_keeps_text(spark):
     df = _odd_rows(spark)
     path = FS.write_csv(df, f"{_scratch()}/csv")
-    back = FS.read_csv(spark, path, schema=SCHEMA, failfast=True)
+    back = FS.read_csv(spark, path, schema=SCHEMA, failfast=True, multiline=True)
     got = sorted(back.collect(), key=lambda r: r["id"])
     want = sorted(df.collect(), key=lambda r: r["id"])
     for g, w in zip(got, want):
         assert g["name"] == w["name"] and g["ts"] == w["ts"]
         assert (g["price"] is None) == (w["price"] is None)
-    assert FS.shape(FS.read_csv(spark, path)).collect()[0] == (4, 5)
+    assert FS.shape(FS.read_csv(spark, path, multiline=True)).collect()[0] == (4, 5)
 
 
 def test_typed_csv_fails_on_bad_field(spark):
@@ -57,6 +57,7 @@ def test_arrow_ipc_round_trip(spark):
     folder = AI.write_arrow_ipc(df, f"{_scratch()}/arrow")
     back = AI.read_arrow_ipc(spark, folder, df.schema, ["id", "ts", "price"])
     assert back.columns == ["id", "ts", "price"]
+    assert back.rdd.getNumPartitions() == 3  # a task for each file
     assert sorted((r["id"], r["ts"]) for r in back.collect()) == sorted((r["id"], r["ts"]) for r in df.collect())
 
 
@@ -112,3 +113,49 @@ def test_scan_columns_and_filters(spark, sf_dir):
     assert sorted(got.collect()) == sorted(want.collect())
     with pytest.raises(ValueError):
         FS.scan_filtered(spark, path, [("price", "~", 1)])
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark):
+    path = FS.write_csv(spark.range(200_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("t")).coalesce(1),
+                        f"{_scratch()}/csv")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "2m")
+        back = FS.read_csv(spark, path, schema="id bigint, t string")
+        assert back.rdd.getNumPartitions() > 4 and back.distinct().count() == 200_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_filtered_rows_keep_times_across_a_clock_change(spark):
+    when = dt.datetime(2024, 3, 31, 2, 30)  # this hour does not exist in Madrid
+    df = spark.createDataFrame([(1, "Electronics", when), (2, "Toys", when), (3, None, when)],
+                               "id int, category string, ts timestamp_ntz")
+    root = _scratch()
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Madrid")
+        FS.write_csv(df, f"{root}/csv")
+        written = FS.filter_to_parquet(spark, f"{root}/csv", f"{root}/kept", F.col("category") == "Electronics", df.schema)
+        assert written.first()["rows_written"] == 1
+        assert [tuple(r) for r in spark.read.parquet(f"{root}/kept").collect()] == [(1, "Electronics", when)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_shards_are_matched_by_name(spark):
+    root = _scratch()
+    for i, name in enumerate(("part_000", "part_001", "extra_000")):
+        spark.range(i * 10, i * 10 + 5).coalesce(1).write.parquet(f"{root}/{name}")
+        [file] = [f for f in os.listdir(f"{root}/{name}") if f.startswith("part-")]
+        os.makedirs(f"{root}/all", exist_ok=True)
+        os.link(f"{root}/{name}/{file}", f"{root}/all/{name}.parquet")
+    got = FS.scan_shards(spark, f"{root}/all", "part_*.parquet", ["id"]).collect()
+    assert sorted(map(tuple, got)) == [(i, "part_000.parquet") for i in range(5)] + [
+        (i, "part_001.parquet") for i in range(10, 15)]
+
+
+def test_format_report_measures_what_is_written(spark):
+    got = {r["format"]: r for r in FS.write_formats(spark.range(5000), _scratch(), AI.write_arrow_ipc).collect()}
+    assert set(got) == {"csv", "parquet_snappy", "parquet_zstd", "parquet_none", "arrow_ipc"}
+    assert got["csv"].ratio_to_csv == 1.0 and got["arrow_ipc"].bytes > 5000 * 8

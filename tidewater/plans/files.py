@@ -39,7 +39,7 @@ def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shoppers written as CSV with a header and read back with the shoppers schema."""
     shoppers = load(spark, data_dir, "shoppers")
     path = FS.write_csv(shoppers, work_path(spark, "shoppers-csv"))
-    return FS.read_csv(spark, path, schema=shoppers.schema, failfast=True)
+    return FS.read_csv(spark, path, schema=shoppers.schema, failfast=True, multiline=True)
 
 
 def partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ def typed_csv_load(spark: SparkSession, csv_path: str, schema: str = PURCHASES_S
 def filter_to_parquet(spark: SparkSession, csv_path: str, category: str = "Electronics") -> DataFrame:
     """Rows of one category kept from a CSV export and written as Parquet; rows written."""
     return FS.filter_to_parquet(spark, csv_path, work_path(spark, "filtered"),
-                                F.col("category") == F.lit(category))
+                                F.col("category") == F.lit(category), PURCHASES_SCHEMA)
 
 
 def scan_shards(spark: SparkSession, folder: str, pattern: str = "part_*.parquet") -> DataFrame:

@@ -24,7 +24,6 @@ CSV_OPTIONS = {
     "timestampNTZFormat": TIMESTAMP_TEXT,
     "timestampFormat": TIMESTAMP_TEXT,
     "escape": '"',
-    "multiLine": "true",
 }
 
 
@@ -35,13 +34,15 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
-             failfast: bool = False) -> DataFrame:
+             failfast: bool = False, multiline: bool = False) -> DataFrame:
     """Read CSV with a header: declared ``schema`` if given, otherwise types inferred from the text.
 
+    Files are split over tasks at line ends.  ``multiline=True`` allows line
+    breaks inside quoted fields, at the price of one task for each file.
     ``failfast=True`` makes any field that does not parse as its declared type
     fail the job instead of becoming NULL.
     """
-    reader = spark.read.options(**CSV_OPTIONS)
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=str(multiline).lower())
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -72,15 +73,24 @@ def csv_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str) -> Dat
                       .withColumnRenamed("bytes", "parquet_bytes"))
 
 
-def filter_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, condition: Column) -> DataFrame:
-    """Keep the CSV rows meeting ``condition``, write them as Parquet, return ``rows_written``."""
-    read_csv(spark, csv_path).where(condition).write.parquet(parquet_path)
+def filter_to_parquet(spark: SparkSession, csv_path: str, parquet_path: str, condition: Column,
+                      schema: T.StructType | str | None = None) -> DataFrame:
+    """Keep the CSV rows meeting ``condition``, write them as Parquet, return ``rows_written``.
+
+    With a declared ``schema`` the kept rows have exactly its types, and the
+    text is read once.
+    """
+    read_csv(spark, csv_path, schema).where(condition).write.parquet(parquet_path)
     return spark.read.parquet(parquet_path).agg(F.count(F.lit(1)).alias("rows_written"))
 
 
 def write_partitioned(df: DataFrame, path: str, key: str) -> str:
-    """Parquet with one directory per distinct ``key`` value (NULL in the default directory)."""
-    df.write.partitionBy(key).parquet(path)
+    """Parquet with one directory per distinct ``key`` value (NULL in the default directory).
+
+    Rows are brought together by key first, so a directory gets a few files and
+    not one from every task; a large key is split again by size.
+    """
+    df.hint("rebalance", key).write.partitionBy(key).parquet(path)
     return path
 
 

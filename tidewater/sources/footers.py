@@ -8,10 +8,9 @@ from collections.abc import Iterator
 import pandas as pd
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..shipping import ship_by_value
-from .arrow_ipc import to_pyarrow_path
+from .arrow_ipc import one_task_each, to_pyarrow_path
 
 ship_by_value(__name__)
 
@@ -59,4 +58,4 @@ def parquet_audit(spark: SparkSession, folder: str) -> DataFrame:
     """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
                   .option("recursiveFileLookup", "true").load(folder).select("path"))
-    return files.repartition(F.col("path")).mapInPandas(_audit_files, AUDIT_SCHEMA)
+    return one_task_each(files).mapInPandas(_audit_files, AUDIT_SCHEMA)
