@@ -36,7 +36,7 @@ def test_feature_errors_and_block_pairs(spark):
         maps[name] = KR.fourier_mapper(omega, b)
     marks = KR.landmark_matrix(KR.select_landmarks(df, 100, "stride"))
     maps["nystrom"] = KR.nystrom_mapper(marks, 3.0)
-    got = dict(KR.approximation_errors(df, 3.0, maps, block_rows=64).collect())
+    got = dict(KR.approximation_errors(df, 3.0, maps, slice_rows=64).collect())
     for name, bound in (("rff", 0.10), ("orf", 0.10), ("nystrom", 0.15)):
         z = maps[name](x)
         direct = np.linalg.norm(k - z @ z.T) / np.linalg.norm(k)
@@ -48,7 +48,7 @@ def test_error_laws(spark):
     x, df = _vectors(spark, n=40)
     sigma = 3.0
     zero = {"zero": KR.fourier_mapper(np.zeros((3, 10)), np.full(3, np.pi / 2))}
-    got = dict(KR.approximation_errors(df, sigma, zero, block_rows=16).collect())
+    got = dict(KR.approximation_errors(df, sigma, zero, slice_rows=16).collect())
     assert got["zero"] == pytest.approx(1.0, abs=1e-9)
 
 
@@ -76,7 +76,7 @@ def test_landmarks_and_ridge(spark):
 
 def test_gram_density_and_median(spark):
     x, df = _vectors(spark, n=120)
-    pairs = {(r["i"], r["j"]): r["k"] for r in KR.rbf_gram(df, 3.0, 0.2, block_rows=32).collect()}
+    pairs = {(r["i"], r["j"]): r["k"] for r in KR.rbf_gram(df, 3.0, 0.2, slice_rows=32).collect()}
     k = _exact(x, 3.0)
     expected = {(i, j) for i in range(120) for j in range(i + 1, 120) if k[i, j] >= 0.2}
     assert set(pairs) == expected
@@ -85,7 +85,36 @@ def test_gram_density_and_median(spark):
     dens = dict(KR.kernel_density(KR.fourier_features(df, omega, b)).collect())
     exact = k.mean(1)
     assert np.mean([abs(dens[i] - exact[i]) <= 0.05 for i in range(120)]) >= 0.99
-    med = KR.median_bandwidth(df, block_rows=32).collect()[0]
+    med = KR.median_bandwidth(df, slice_rows=32).collect()[0]
     d2 = KR.sq_distances(x, x)[np.triu_indices(120, 1)]
     assert med["pairs"] == len(d2)
     assert abs(np.mean(d2 <= 2 * med["sigma"] ** 2) - 0.5) <= 0.02
+
+
+def test_one_far_out_vector_does_not_move_the_bandwidth(spark):
+    x = np.random.default_rng(4).normal(size=(300, 10))
+    x[7] *= 10_000
+    df = spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(x)],
+                               "vec_id bigint, features array<double>")
+    d = ((x[:, None] - x[None]) ** 2).sum(-1)[np.triu_indices(300, k=1)]
+    got = KR.median_bandwidth(df, slice_rows=64).first()
+    assert got.pairs == len(d) and got.sigma == pytest.approx(np.sqrt(np.median(d) / 2), rel=0.01)
+
+
+def test_bandwidth_of_equal_few_and_no_vectors(spark):
+    def bandwidth(vectors):
+        rows = [(i, v) for i, v in enumerate(vectors)]
+        return tuple(KR.median_bandwidth(spark.createDataFrame(rows, "vec_id bigint, features array<double>")).first())
+
+    assert bandwidth([[1e6, 2.0]] * 5) == (0.0, 10)
+    assert bandwidth([[0.0], [2.0], [2.0], [2.0]]) == pytest.approx((np.sqrt((0 + 4) / 2 / 2), 6), rel=1e-3)
+    assert bandwidth([[1.0]]) == (None, 0)
+
+
+def test_density_against_another_table(spark):
+    rng = np.random.default_rng(5)
+    z = [spark.createDataFrame([(i, [float(v) for v in row]) for i, row in enumerate(rng.normal(size=(n, 4)))],
+                               "vec_id bigint, z array<double>") for n in (9, 13)]
+    x, y = (np.array([r.z for r in df.orderBy("vec_id").collect()]) for df in z)
+    got = [r.density for r in KR.kernel_density(z[0], reference=z[1]).orderBy("vec_id").collect()]
+    assert got == pytest.approx((x @ y.T).mean(1))

@@ -86,7 +86,7 @@ def vec_sq_dist(a: Column | str, b: Column | str) -> Column:
 
 
 def valid_vector(c: Column | str, dim: int) -> Column:
-    """True for an array of exactly ``dim`` non-null elements."""
+    """True for an array of exactly ``dim`` elements without null or NaN."""
     v = col_(c)
     return (v.isNotNull() & (F.size(v) == F.lit(dim))
-            & F.forall(v, lambda e: e.isNotNull()))
+            & F.forall(v, lambda e: e.isNotNull() & ~F.isnan(e)))

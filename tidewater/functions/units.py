@@ -6,7 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 KELVIN_OFFSET = 273.15
-GRAVITY = 9.80665
+# Metres per second squared, as rounded in forecast practice.
+GRAVITY = 9.807
 
 
 def kelvin_to_celsius(c: Column) -> Column:
@@ -21,6 +22,10 @@ def pascal_to_hectopascal(c: Column) -> Column:
     return c / F.lit(100.0)
 
 
+def geopotential_to_height(c: Column) -> Column:
+    return c / F.lit(GRAVITY)
+
+
 def wrap_longitude(lon: Column | str) -> Column:
     """Longitude moved from 0..360 into [-180, 180): ``((lon + 180) mod 360) - 180``."""
     c = F.col(lon) if isinstance(lon, str) else lon

@@ -5,10 +5,10 @@ parameters whose size is set by the caller reach the driver: random Fourier
 weights (D x d), landmark matrices (m x m) and normal equations (D x D or
 m x m).  Feature maps run in Arrow-batched pandas tasks; exact all-pairs
 quantities (Frobenius errors, thresholded Gram entries, distance
-histograms) run over *block pairs*: rows are hashed into blocks of at most
-``block_rows`` rows, each block is sent to the groups of its block pairs,
-and each group reduces its pair inside one task, emitting only sums,
-histograms or the qualifying pairs, never one row per vector pair.
+histograms) run over *block pairs*: rows are hashed into blocks, each block is
+sent to the groups of its block pairs, and each group reduces its pair inside
+one task, slice by slice, emitting only sums, histograms or the qualifying
+pairs, never one row per vector pair.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.scalar import valid_vector, vec_sq_dist
@@ -29,6 +29,10 @@ from .ordering import with_row_index
 ship_by_value(__name__)
 
 EIGEN_FLOOR = 1e-10
+_SLICES = 16  # slices in a full block
+# Squared distances are counted in bins 0.1% wide; smaller ones than the first count as 0.
+_LEAST_DISTANCE = 1e-13
+_BIN_WIDTH = 1e-3
 
 
 # ------------------------------------------------------------------ validation
@@ -72,16 +76,22 @@ def rbf_similarity(valid: DataFrame, sigma: float, id_col: str = "vec_id",
 
 # ------------------------------------------------------------------ block pairs
 
-def block_pairs(df: DataFrame, block_rows: int, fn: Callable[[pd.DataFrame, pd.DataFrame, bool], pd.DataFrame],
+def _block_count(rows: int, slice_rows: int, tasks: int) -> int:
+    """Few large blocks, since each row is copied once per block, but enough pairs of them for all tasks."""
+    return max(1, math.ceil(rows / (_SLICES * slice_rows)),
+               min(math.ceil(rows / slice_rows), math.ceil(math.sqrt(8 * tasks))))
+
+
+def block_pairs(df: DataFrame, slice_rows: int, fn: Callable[[pd.DataFrame, pd.DataFrame, bool], pd.DataFrame],
                 schema: str, id_col: str = "vec_id") -> DataFrame:
-    """Apply ``fn(block_a, block_b, same_block)`` to every unordered pair of row blocks.
+    """Apply ``fn(slice_a, slice_b, same_slice)`` to every unordered pair of row slices.
 
-    Rows are hashed on ``id_col`` into ``B = ceil(n / block_rows)`` blocks; each
-    group holds at most two blocks.  ``fn`` sees each unordered pair once,
-    including each block with itself.
+    Rows are hashed on ``id_col`` into blocks, and each pair of blocks is one
+    group, which goes through its pairs of slices of ``slice_rows`` rows one
+    after the other.  ``fn`` sees each unordered pair of slices once, including
+    each slice with itself.
     """
-    n = df.count()
-    blocks = max(1, math.ceil(n / block_rows))
+    blocks = _block_count(df.count(), slice_rows, df.sparkSession.sparkContext.defaultParallelism)
     tagged = df.withColumn("__blk", F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int"))
     keyed = (tagged.withColumn("__other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
                    .withColumn("__pa", F.least("__blk", "__other"))
@@ -91,15 +101,17 @@ def block_pairs(df: DataFrame, block_rows: int, fn: Callable[[pd.DataFrame, pd.D
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         pa, pb = int(pdf["__pa"].iloc[0]), int(pdf["__pb"].iloc[0])
         a = pdf[pdf["__blk"] == pa].reset_index(drop=True)
-        if pa == pb:
-            return fn(a, a, True)
-        b = pdf[pdf["__blk"] == pb].reset_index(drop=True)
-        return fn(a, b, False)
+        b = a if pa == pb else pdf[pdf["__blk"] == pb].reset_index(drop=True)
+        found = []
+        for i in range(0, len(a), slice_rows):
+            for j in range(i if pa == pb else 0, len(b), slice_rows):
+                found.append(fn(a[i:i + slice_rows], b[j:j + slice_rows], pa == pb and i == j))
+        return pd.concat(found, ignore_index=True) if found else pdf[[]]
 
     return keyed.groupBy("__pa", "__pb").applyInPandas(run, schema)
 
 
-def rbf_gram(valid: DataFrame, sigma: float, threshold: float, block_rows: int = 2048,
+def rbf_gram(valid: DataFrame, sigma: float, threshold: float, slice_rows: int = 2048,
              id_col: str = "vec_id", features: str = "features") -> DataFrame:
     """Every pair ``i < j`` with kernel value at or above ``threshold``: ``(i, j, k)``."""
     def pairs(a: pd.DataFrame, b: pd.DataFrame, same: bool) -> pd.DataFrame:
@@ -114,49 +126,46 @@ def rbf_gram(valid: DataFrame, sigma: float, threshold: float, block_rows: int =
         i, j, kk = i[keep], j[keep], k[r, c][keep]
         lo, hi = np.minimum(i, j), np.maximum(i, j)
         return pd.DataFrame({"i": lo, "j": hi, "k": kk})
-    return block_pairs(valid.select(id_col, features), block_rows, pairs,
+    return block_pairs(valid.select(id_col, features), slice_rows, pairs,
                        "i bigint, j bigint, k double", id_col)
 
 
-def median_bandwidth(valid: DataFrame, bins: int = 1 << 16, block_rows: int = 2048,
-                     id_col: str = "vec_id", features: str = "features") -> DataFrame:
+def _plain_sq_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Pairwise squared distances from the differences: 0 for equal vectors, however long they are."""
+    out = np.zeros((len(a), len(b)))
+    for i in range(a.shape[1]):
+        out += (a[:, i, None] - b[None, :, i]) ** 2
+    return out
+
+
+def median_bandwidth(valid: DataFrame, slice_rows: int = 2048, id_col: str = "vec_id",
+                     features: str = "features") -> DataFrame:
     """``sigma = sqrt(median(d2) / 2)`` over all pairs ``i < j``, and the pair count.
 
-    Squared distances of every pair are counted into ``bins`` equal bins over
-    ``[0, 4 * max |x|^2]``; the median is interpolated inside its bin.
+    Squared distances of all pairs are counted in bins of equal relative width,
+    so a few far-out vectors do not blur the rest.  The median of an even
+    number of pairs is the mean of the middle two, each found in its own bin.
     """
-    spark = valid.sparkSession
-    sq_norm = F.aggregate(F.transform(features, lambda v: v * v), F.lit(0.0), lambda acc, v: acc + v)
-    top = valid.agg(F.max(sq_norm).alias("m")).collect()[0]["m"] or 0.0
-    upper = max(4.0 * top, 1e-12)
+    def count(a: pd.DataFrame, b: pd.DataFrame, same: bool) -> pd.DataFrame:
+        d = _plain_sq_distances(_matrix(a[features]), _matrix(b[features]))
+        d = d[np.triu_indices(len(d), k=1)] if same else d.ravel()
+        bins = np.where(d < _LEAST_DISTANCE, -1, np.log(np.maximum(d, _LEAST_DISTANCE) / _LEAST_DISTANCE) / _BIN_WIDTH)
+        found, pairs = np.unique(np.floor(bins).astype(np.int64), return_counts=True)
+        return pd.DataFrame({"bin": found, "pairs": pairs})
 
-    def hist(a: pd.DataFrame, b: pd.DataFrame, same: bool) -> pd.DataFrame:
-        xa, xb = _matrix(a[features]), _matrix(b[features])
-        if len(xa) == 0 or len(xb) == 0:
-            return pd.DataFrame({"bin": [], "pairs": []})
-        d = sq_distances(xa, xb)
-        if same:
-            d = d[np.triu_indices(len(xa), k=1)]
-        else:
-            d = d.ravel()
-        idx = np.minimum((d / upper * bins).astype(np.int64), bins - 1)
-        counts = np.bincount(idx, minlength=bins)
-        nz = np.flatnonzero(counts)
-        return pd.DataFrame({"bin": nz.astype(np.int64), "pairs": counts[nz].astype(np.int64)})
-
-    h = (block_pairs(valid.select(id_col, features), block_rows, hist, "bin bigint, pairs bigint", id_col)
-         .groupBy("bin").agg(F.sum("pairs").alias("pairs")))
-    from pyspark.sql import Window
-    w = Window.orderBy("bin")
-    cum = h.select("bin", "pairs", F.sum("pairs").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
-                   F.sum("pairs").over(Window.partitionBy()).alias("total"))
-    half = F.col("total") / 2.0
-    at = cum.where(F.col("cum") >= half).orderBy("bin").limit(1)
-    width = upper / bins
-    med = (F.col("bin") + (half - (F.col("cum") - F.col("pairs"))) / F.col("pairs")) * F.lit(width)
-    result = at.select(F.sqrt(med / 2.0).alias("sigma"), F.col("total").cast("bigint").alias("pairs"))
-    empty = spark.createDataFrame([(None, 0)], "sigma double, pairs bigint")
-    return result.unionByName(empty).orderBy(F.col("pairs").desc()).limit(1)
+    bins = (block_pairs(valid.select(id_col, features), slice_rows, count, "bin bigint, pairs bigint", id_col)
+            .groupBy("bin").agg(F.sum("pairs").alias("pairs")))
+    # Some ten thousand bins at most, whatever the number of pairs.
+    cum = bins.select("bin", F.sum("pairs").over(Window.orderBy("bin")).alias("cum"),
+                      F.sum("pairs").over(Window.partitionBy()).alias("total"))
+    d2 = F.when(F.col("bin") < 0, 0.0).otherwise(F.exp((F.col("bin") + 0.5) * _BIN_WIDTH) * _LEAST_DISTANCE)
+
+    def ranked(rank: Column) -> Column:
+        return F.min(F.when(F.col("cum") >= rank, d2))
+
+    half = F.col("total") / 2
+    median = (ranked(F.ceil(half)) + ranked(F.floor(half) + 1)) / 2
+    return cum.agg(F.sqrt(median / 2).alias("sigma"), F.coalesce(F.max("total"), F.lit(0)).cast("bigint").alias("pairs"))
 
 
 # ------------------------------------------------------------ random features
@@ -279,25 +288,29 @@ def _add_partials(partials: DataFrame, schema: str, fanout: int) -> list:
     return partials.repartition(fanout).mapInPandas(add, schema).collect()
 
 
-def column_sums(df: DataFrame, vec: str = "z", fanout: int = 16) -> np.ndarray:
-    """Sum of an array column over all rows: one partial per task, added in two levels
-    (the result has the array's length, a parameter)."""
+def column_sums(df: DataFrame, vec: str = "z", fanout: int = 16) -> tuple[np.ndarray, int]:
+    """Sum of an array column over all rows, and their number: one partial per task, added in
+    two levels (the result has the array's length, a parameter)."""
     def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = None
+        acc, n = None, 0
         for pdf in batches:
             if len(pdf):
                 s = _matrix(pdf[vec]).sum(0)
-                acc = s if acc is None else acc + s
+                acc, n = s if acc is None else acc + s, n + len(pdf)
         if acc is not None:
-            yield pd.DataFrame({"s": [acc]})
-    parts = _add_partials(df.select(vec).mapInPandas(part, "s array<double>"), "s array<double>", fanout)
-    return np.sum([np.asarray(r[0]) for r in parts], axis=0) if parts else np.zeros(0)
+            yield pd.DataFrame({"s": [acc], "n": [n]})
+    schema = "s array<double>, n bigint"
+    parts = _add_partials(df.select(vec).mapInPandas(part, schema), schema, fanout)
+    return np.sum([np.asarray(r["s"]) for r in parts], axis=0) if parts else np.zeros(0), sum(r["n"] for r in parts)
+
 
+def kernel_density(z: DataFrame, id_col: str = "vec_id", reference: DataFrame | None = None) -> DataFrame:
+    """``density_i = (1 / n) z_i . sum_j z_j``: the row mean of ``Z Z^T`` in linear time.
 
-def kernel_density(z: DataFrame, id_col: str = "vec_id") -> DataFrame:
-    """``density_i = (1 / n) z_i . sum_j z_j``: the row mean of ``Z Z^T`` in linear time."""
-    total = column_sums(z)
-    n = z.count()
+    With ``reference``, the features of another table by the same map, the mean
+    is over its rows: how close each vector is to that table.
+    """
+    total, n = column_sums(z if reference is None else reference)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -360,7 +373,7 @@ def predict(z: DataFrame, w: np.ndarray, id_col: str = "vec_id", extra: list[str
 # ------------------------------------------------------------ approximation error
 
 def approximation_errors(valid: DataFrame, sigma: float, maps: dict[str, Callable[[np.ndarray], np.ndarray]],
-                         block_rows: int = 2048, id_col: str = "vec_id", features: str = "features") -> DataFrame:
+                         slice_rows: int = 2048, id_col: str = "vec_id", features: str = "features") -> DataFrame:
     """``||K - Z Z^T||_F / ||K||_F`` over all ordered pairs for each named feature map.
 
     One pass over the block pairs serves every map: the exact block is
@@ -381,7 +394,7 @@ def approximation_errors(valid: DataFrame, sigma: float, maps: dict[str, Callabl
             rows.append((name, weight * float((diff * diff).sum()), weight * float((k * k).sum())))
         return pd.DataFrame(rows, columns=["name", "num", "den"])
 
-    sums = (block_pairs(valid.select(id_col, features), block_rows, errs, "name string, num double, den double", id_col)
+    sums = (block_pairs(valid.select(id_col, features), slice_rows, errs, "name string, num double, den double", id_col)
             .groupBy("name").agg(F.sum("num").alias("num"), F.sum("den").alias("den")))
     return sums.select("name", F.when(F.col("den") > 0, F.sqrt(F.col("num") / F.col("den"))).alias("error"))
 

@@ -60,6 +60,11 @@ def rbf_gram(spark: SparkSession, data_dir: str, sigma: float = 1.0, threshold:
     return KR.rbf_gram(usable_vectors(spark, data_dir), sigma, threshold)
 
 
+def rbf_gram_dense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same at the bandwidth of the other jobs, where many pairs are similar."""
+    return rbf_gram(spark, data_dir, SIGMA)
+
+
 def median_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bandwidth ``sqrt(median pairwise squared distance / 2)`` and the pair count."""
     return KR.median_bandwidth(usable_vectors(spark, data_dir))
