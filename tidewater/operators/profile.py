@@ -3,9 +3,9 @@
 ``column_values`` unpivots every column into ``(column, text, num)`` rows and
 counts each distinct value once per column (partial counts are formed in
 every task, so repeated values cost one row per task).  All per-column
-figures (distinct count, range, longest text, byte footprint, frequent
-values) come from that one shuffle; moments come from one wide aggregate
-with no shuffle at all.
+figures come from that table: distinct count, range, moments, longest text,
+byte footprint and frequent values.  Jobs that need it more than once store it
+first, so the profiled table is read once.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import work_path
+from .common import store
 from .ordering import top_k_per_group, with_row_index
 
 INTEGER_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -58,6 +60,10 @@ def column_values(df: DataFrame) -> DataFrame:
                                                  F.count(F.lit(1)).alias("mult"))
 
 
+def _stored_values(df: DataFrame) -> DataFrame:
+    return store(column_values(df), work_path(df.sparkSession, "column-values"))
+
+
 def column_summary(df: DataFrame, values: DataFrame | None = None) -> DataFrame:
     """Per column: rows, nulls, distinct, numeric min/max, longest text, UTF-8 bytes,
     and whether every value has at most three decimals and |v| < 10000.
@@ -86,9 +92,10 @@ def _types_table(df: DataFrame) -> DataFrame:
 
 def column_ranges(df: DataFrame, samples: int = 5) -> DataFrame:
     """Per column: kind, numeric range, distinct count, longest text and a few sample values."""
-    all_values = column_values(df)
+    all_values = _stored_values(df)
     summary = column_summary(df, all_values).join(_types_table(df), on="column")
-    values = all_values.where(F.col("text").isNotNull())
+    texts = [f.name for f in df.schema.fields if kind_of(f.dataType) == "string"]
+    values = all_values.where(F.col("text").isNotNull() & F.col("column").isin(texts))
     picked = top_k_per_group(values, ["column"], [F.col("text").asc()], samples,
                              F.xxhash64("text"), 16)
     sample = picked.groupBy("column").agg(F.array_sort(F.collect_list("text")).alias("sample"))
@@ -225,42 +232,36 @@ def type_savings(df: DataFrame, new_types: dict[str, str]) -> DataFrame:
                 .orderBy("__pos").drop("__pos"))
 
 
+def _moments(values: DataFrame) -> DataFrame:
+    """Mean, sample variance, population skewness and excess kurtosis of each numeric column.
+
+    ``values`` holds distinct values with their counts; deviations are taken
+    from the mean in a second pass, which loses no digits.
+    """
+    numbers = values.where(F.col("num").isNotNull())
+    n = F.sum("mult").cast("double")
+    means = numbers.groupBy("column").agg(n.alias("n"), (F.sum(F.col("num") * F.col("mult")) / n).alias("mean"))
+    off = F.col("num") - F.col("mean")  # one row of means for each column
+    sums = numbers.join(F.broadcast(means), "column").groupBy("column", "n", "mean").agg(
+        *(F.sum(F.col("mult") * F.pow(off, F.lit(float(p)))).alias(f"m{p}") for p in (2, 3, 4)))
+    variance = F.when(F.col("n") >= 2, F.col("m2") / (F.col("n") - 1))
+    spread = F.when((F.col("n") >= 2) & (F.col("m2") > 0), F.col("m2") / F.col("n"))
+    return sums.select("column", "mean", variance.alias("variance"), F.sqrt(variance).alias("std"),
+                       (F.col("m3") / F.col("n") / F.pow(spread, F.lit(1.5))).alias("skewness"),
+                       (F.col("m4") / F.col("n") / (spread * spread) - 3).alias("kurtosis"))
+
+
 def profile_table(df: DataFrame, top: int = 5) -> DataFrame:
     """Per column: missing count, mean, sample variance, std, population skewness and
     excess kurtosis (numeric columns), distinct count and the ``top`` most frequent values."""
-    numeric = [f.name for f in df.schema.fields if kind_of(f.dataType) == "numeric"]
-    moments = []
-    for name in numeric:
-        v = _clean(df, name).cast("double")
-        moments += [F.avg(v).alias(f"{name}|mean"), F.var_samp(v).alias(f"{name}|variance"),
-                    F.skewness(v).alias(f"{name}|skewness"), F.kurtosis(v).alias(f"{name}|kurtosis"),
-                    F.count(v).alias(f"{name}|n"), F.var_pop(v).alias(f"{name}|var_pop")]
-    spark = df.sparkSession
-    if moments:
-        wide = df.agg(*moments)
-        long = wide.select(F.explode(F.array(*[
-            F.struct(F.lit(n).alias("column"), F.col(f"`{n}|mean`").alias("mean"),
-                     F.col(f"`{n}|variance`").alias("variance"), F.col(f"`{n}|skewness`").alias("skewness"),
-                     F.col(f"`{n}|kurtosis`").alias("kurtosis"), F.col(f"`{n}|n`").alias("n"),
-                     F.col(f"`{n}|var_pop`").alias("var_pop"))
-            for n in numeric])).alias("m")).select("m.*")
-    else:
-        long = spark.createDataFrame([], "column string, mean double, variance double, skewness double, "
-                                         "kurtosis double, n bigint, var_pop double")
-    defined = (F.col("n") >= 2) & (F.col("var_pop") > 0)
-    long = long.select("column", "mean",
-                       F.when(F.col("n") >= 2, F.col("variance")).alias("variance"),
-                       F.when(F.col("n") >= 2, F.sqrt("variance")).alias("std"),
-                       F.when(defined, F.col("skewness")).alias("skewness"),
-                       F.when(defined, F.col("kurtosis")).alias("kurtosis"))
-    all_values = column_values(df)
+    all_values = _stored_values(df)
     values = all_values.where(F.col("text").isNotNull())
     order = [F.col("mult").desc(), F.col("num").asc_nulls_last(), F.col("text").asc()]
     topv = top_k_per_group(values, ["column"], order, top, F.xxhash64("text"), 16, rank_out="__r")
     tops = topv.groupBy("column").agg(F.array_sort(F.collect_list(F.struct("__r", "text"))).alias("__t")) \
                .select("column", F.transform("__t", lambda s: s["text"]).alias("top_values"))
     s = column_summary(df, all_values).join(_types_table(df), on="column")
-    return (s.join(long, on="column", how="left").join(tops, on="column", how="left")
+    return (s.join(_moments(all_values), on="column", how="left").join(tops, on="column", how="left")
              .select("column", F.col("nulls").cast("bigint").alias("missing"), "mean", "variance", "std",
                      "skewness", "kurtosis", F.col("distinct").cast("bigint").alias("distinct"),
                      F.coalesce("top_values", F.array().cast("array<string>")).alias("top_values"), "__pos")

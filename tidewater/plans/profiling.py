@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import profile as PR
-from ..operators.common import store
 from ..operators.sketches import reservoir_sample
 from ..session import work_path
 from ..tables import load
@@ -15,6 +13,8 @@ from ..tables import load
 NARROW = {"product_id": "int", "quantity": "smallint", "price": "float"}
 # Columns stored as dictionaries in the savings report.
 DICTIONARY_COLUMNS = ("category", "country", "channel")
+SAMPLE_ROWS = 1000
+SAMPLE_SEED = 11
 
 
 def _purchases(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,11 +43,9 @@ def narrow_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dictionary_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Category replaced by its code in a sorted dictionary; the dictionary is stored."""
-    encoded, dictionary = PR.dictionary_encode(_purchases(spark, data_dir).select("purchase_id", "category"),
-                                               "category", code="category_code")
-    stored = store(dictionary, work_path(spark, "category-dictionary"))
-    encoded = _purchases(spark, data_dir).select("purchase_id", "category") \
-        .join(stored.withColumnRenamed("value", "category"), on="category", how="left")
+    categories = _purchases(spark, data_dir).select("purchase_id", "category")
+    encoded, dictionary = PR.dictionary_encode(categories, "category", code="category_code")
+    dictionary.write.parquet(work_path(spark, "category-dictionary"))
     return encoded.select("purchase_id", "category_code")
 
 
@@ -71,8 +69,15 @@ def optimize_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.orderBy("__pos").select("column", "original_type", "new_type", "bytes_before", "bytes_after")
 
 
-def profile_table(spark: SparkSession, data_dir: str, sample_rows: int = 1000, seed: int = 11) -> DataFrame:
+def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile of every trips column; a uniform sample of rows is stored beside it."""
     trips = load(spark, data_dir, "trips")
-    reservoir_sample(trips, sample_rows, seed).write.parquet(work_path(spark, "trips-profile-sample"))
+    reservoir_sample(trips, SAMPLE_ROWS, SAMPLE_SEED).write.parquet(work_path(spark, "trips-profile-sample"))
     return PR.profile_table(trips)
+
+
+def profile_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Uniform sample of the trips; the profile of all trips is stored beside it."""
+    trips = load(spark, data_dir, "trips")
+    PR.profile_table(trips).write.parquet(work_path(spark, "trips-profile"))
+    return reservoir_sample(trips, SAMPLE_ROWS, SAMPLE_SEED)
