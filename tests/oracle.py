@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -30,6 +31,8 @@ def _norm(v):
         v = v.tolist()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if type(v) is dt.date:  # DuckDB's dates arrive as timestamps
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     return v

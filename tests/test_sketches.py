@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -107,3 +108,68 @@ def test_tdigest_accuracy_size_and_merge(spark):
     assert all(v == 42.0 for _, v in TD.tdigest_quantiles(single, qs).collect())
     seq = TD.tdigest_build(spark.range(10000).select(F.col("id").cast("double").alias("v")), "v", 50)
     assert seq.count() < 500
+
+
+def test_copies_of_a_row_are_drawn_independently(spark):
+    df = spark.range(100_000).select((F.col("id") % 5).alias("v"), F.lit(None).cast("int").alias("w"))
+    one, seven = (K.reservoir_sample(df.repartition(n), 1000, 3) for n in (1, 7))
+    counts = dict(one.groupBy("v").count().collect())
+    assert sorted(one.collect()) == sorted(seven.collect()) and sum(counts.values()) == 1000
+    assert all(abs(counts[v] - 200) <= 4 * math.sqrt(1000 * 0.2 * 0.8) for v in range(5))
+
+
+def test_samples_per_group(spark):
+    df = spark.createDataFrame([("a", i % 3) for i in range(900)] + [("b", i) for i in range(7)] + [(None, 1)],
+                               "g string, v int")
+    got = K.reservoir_sample(df, 50, 1, by=["g"])
+    assert dict(got.groupBy("g").count().collect()) == {"a": 50, "b": 7, None: 1}
+    assert not Counter(got.collect()) - Counter(df.collect())
+
+
+def test_null_in_another_column_is_another_row(spark):
+    df = spark.createDataFrame([(1, None), (None, 1)] * 3, "a int, b int")
+    assert sorted(K.reservoir_sample(df, 10, 1).collect(), key=str) == sorted(df.collect(), key=str)
+
+
+def test_kmv_halves_merge_to_the_whole(spark):
+    df = spark.range(9000).select((F.col("id") % 7000).alias("item"), (F.col("id") % 2).cast("string").alias("g"))
+    halves = [K.kmv_build(df.where(part), "item", 256, ["g"]) for part in ("item < 5000", "item >= 4000")]
+    whole = K.kmv_build(df, "item", 256, ["g"])
+    assert sorted(K.kmv_merge(*halves, k=256, by=["g"]).collect()) == sorted(whole.collect())
+    assert whole.groupBy("g").count().where("count > 256").isEmpty()
+
+
+def test_each_group_has_the_sketch_of_its_own_rows(spark):
+    rows = [("a", i % 40) for i in range(400)] + [("b", i) for i in range(30, 60)]
+    df = spark.createDataFrame(rows, "g string, item long")
+    by = ["g"]
+    for group in ("a", "b"):
+        own = df.where(F.col("g") == group)
+        same = F.col("g") == group
+        assert sorted(K.bloom_build(df, "item", 512, 4, by).where(same).drop("g").collect()) == sorted(
+            K.bloom_build(own, "item", 512, 4).collect())
+        assert sorted(K.count_min_build(df, "item", 20, 3, by=by).where(same).drop("g").collect()) == sorted(
+            K.count_min_build(own, "item", 20, 3).collect())
+    seen = K.bloom_probe(df, "item", K.bloom_build(df, "item", 512, 4, by), 512, 4, by=by)
+    assert seen.where("NOT maybe_present").isEmpty()
+    often = K.count_min_estimate(df, "item", K.count_min_build(df, "item", 200, 3, by=by), 200, 3, by=by)
+    assert often.where("g = 'a' AND estimate < 10 OR estimate < 1").isEmpty()
+
+
+def test_quantiles_per_group(spark):
+    rng = np.random.default_rng(8)
+    values = {"big": rng.exponential(10, 20_000), "one": np.full(50, 7.0), None: rng.normal(0, 1, 300)}
+    df = spark.createDataFrame([(g, float(v)) for g, own in values.items() for v in own] + [("none", None)],
+                               "g string, v double").repartition(6)
+    digest = TD.tdigest_build(df, "v", by=["g"]).cache()
+    assert digest.groupBy("g").count().where("count > 200").isEmpty()
+    got = {r.g: r for r in TD.group_quantiles(digest, {"mid": 0.5, "top": 0.99}, ["g"]).collect()}
+    assert got["one"].mid == got["one"].top == 7.0 and "none" not in got
+    for g in ("big", None):
+        assert _rank_error(values[g], 0.5, got[g].mid) <= 0.015 and _rank_error(values[g], 0.99, got[g].top) <= 0.01
+
+
+def test_join_size_estimate_is_an_upper_bound(spark):
+    a, b = _items(spark, [1] * 30 + [2] * 5), _items(spark, [1] * 4 + [3] * 9)
+    sketches = [K.count_min_build(x, "item", 500, 4) for x in (a, b)]
+    assert K.count_min_inner_product(*sketches, 4).first()[0] >= 120

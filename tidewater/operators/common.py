@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..shipping import ship_by_value
+
+ship_by_value(__name__)
+
 _ONE = "__one"
 
 
@@ -19,17 +24,6 @@ def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     return left.join(F.broadcast(right), on=_ONE, how="inner").drop(_ONE)
 
 
-def attach_groups(df: DataFrame, per_group: DataFrame, keys: list[str], small: bool = False) -> DataFrame:
-    """Join per-group statistics back onto the rows by their group keys.
-
-    ``small=True`` broadcasts the statistics; use it only when their row count
-    is bounded by a parameter, not by the data.  Otherwise the planner (and AQE
-    at run time) picks the strategy from measured sizes.
-    """
-    right = F.broadcast(per_group) if small else per_group
-    return df.join(right, on=keys, how="inner")
-
-
 def store(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the stored table read back.
 
@@ -38,3 +32,12 @@ def store(df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def text_like(rows: pd.DataFrame, given: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
+    """``rows`` with those ``columns`` as Python objects that are so in ``given``.
+
+    pandas turns a text column of nulls alone into numbers, which Spark cannot take back.
+    """
+    texts = [c for c in columns if given[c].dtype == object]
+    return rows.assign(**{c: rows[c].astype(object).where(rows[c].notna(), None) for c in texts})

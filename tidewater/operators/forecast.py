@@ -10,11 +10,11 @@ valid time = run_time + step_hours).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import units as U
-from .grid import FIELD_COLS, GRID_KEYS, distinct_on, valid_time
+from .grid import FIELD_COLS, GRID_KEYS, display_value, distinct_on, nearest_node, valid_time
 
 CASE = ["run_time", "step_hours", "lat", "lon"]
 
@@ -116,3 +116,52 @@ def reliability_curve(forecast: DataFrame, analysis: DataFrame, variable: str =
     event = (F.col("__y") > F.lit(threshold)).cast("double")
     return s.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("cases"), F.avg("__p").alias("mean_p"),
                                          F.avg(event).alias("observed"))
+
+
+FIELD = ["variable", "level_type", "level"]
+
+
+def _present(value: str = "value"):
+    return F.col(value).isNotNull() & ~F.isnan(value)
+
+
+def point_forecast(forecast: DataFrame, analysis: DataFrame, lat: float, lon: float) -> DataFrame:
+    """The data behind a meteogram: every field's ensemble at the node closest to a point.
+
+    One row per run, step and field with a value there: member count, mean and
+    percentile bands in display units, beside the climatological mean.
+    """
+    node = nearest_node(forecast, lat, lon)
+    at_node = forecast.join(F.broadcast(node), ["lat", "lon"]).select(*FIELD_COLS).distinct().where(_present())
+    value = display_value(F.col("value"))
+    bands = at_node.groupBy("run_time", "step_hours", *FIELD, "lat", "lon").agg(
+        F.count(value).alias("members"), F.avg(value).alias("mean"),
+        *(F.percentile(value, p / 100).alias(f"q{p}") for p in (10, 25, 50, 75, 90)))
+    climate = analysis.join(F.broadcast(node), ["lat", "lon"]).select(
+        *FIELD, "valid_time", display_value(F.col("clim_mean")).alias("clim_mean")).distinct()
+    return bands.withColumn("valid_time", valid_time()).join(climate, [*FIELD, "valid_time"], "left").select(
+        "run_time", "step_hours", "level_type", "level", "variable", F.col("lat").alias("node_lat"),
+        F.col("lon").alias("node_lon"), "valid_time", "members", "mean", "q10", "q25", "q50", "q75", "q90", "clim_mean")
+
+
+def spread_skill(forecast: DataFrame, analysis: DataFrame) -> DataFrame:
+    """Error of the ensemble mean by lead time, against its spread, persistence and climatology.
+
+    A case needs a member value and the analysis both at its valid time and at
+    its run time.  Cells are unweighted and runs pooled.
+    """
+    case = [*FIELD, "run_time", "step_hours", "lat", "lon"]
+    members = distinct_on(forecast.select(*FIELD_COLS), GRID_KEYS).where(_present())
+    means = members.groupBy(*case).agg(F.avg("value").alias("mean"), F.var_samp("value").alias("variance"))
+    place = [*FIELD, "lat", "lon"]
+    truth = analysis.where(_present()).select(*place, "valid_time", F.col("value").alias("actual"), "clim_mean").distinct()
+    first = truth.select(*place, F.col("valid_time").alias("run_time"), F.col("actual").alias("persisted"))
+    cases = means.withColumn("valid_time", valid_time()).join(truth, [*place, "valid_time"]).join(first, [*place, "run_time"])
+
+    def rmse(guess: str) -> Column:
+        off = F.col(guess) - F.col("actual")
+        return F.sqrt(F.avg(off * off))
+
+    return cases.groupBy(*FIELD, "step_hours").agg(
+        F.count(F.lit(1)).alias("cases"), rmse("mean").alias("rmse_mean"), F.sqrt(F.avg("variance")).alias("spread"),
+        rmse("persisted").alias("rmse_persistence"), rmse("clim_mean").alias("rmse_climatology"))

@@ -65,20 +65,30 @@ def grid_crop(df: DataFrame, lat_min: float, lat_max: float, lon_west: float, lo
                .distinct())
 
 
+def display_value(value: Column) -> Column:
+    """A field's value in display units: K to degC, Pa to hPa, geopotential to metres, others unchanged."""
+    var = F.col("variable")
+    return (F.when(var.isin("t", "2t"), U.kelvin_to_celsius(value))
+             .when(var == "prmsl", U.pascal_to_hectopascal(value))
+             .when(var == "z", U.geopotential_to_height(value))
+             .otherwise(value))
+
+
 def convert_units(df: DataFrame) -> DataFrame:
-    """Display units per variable: K to degC (and degF), Pa to hPa, gpm and m/s unchanged."""
+    """Display values with their units, and temperatures in degF too."""
     var = F.col("variable")
-    v = F.col("value")
-    celsius = U.kelvin_to_celsius(v)
     is_temp = var.isin("t", "2t")
-    display = (F.when(is_temp, celsius)
-                .when(var == "prmsl", U.pascal_to_hectopascal(v))
-                .otherwise(v))
-    unit = (F.when(is_temp, F.lit("degC")).when(var == "prmsl", F.lit("hPa"))
+    unit = (F.when(is_temp, F.lit("degC")).when(var == "prmsl", F.lit("hPa")).when(var == "z", F.lit("m"))
              .when(var == "gh", F.lit("gpm")).when(var.isin("u", "v"), F.lit("m/s")))
     return (df.select(*FIELD_COLS).distinct()
-              .select(*GRID_KEYS, display.alias("value_display"), unit.alias("unit"),
-                      F.when(is_temp, U.celsius_to_fahrenheit(celsius)).alias("value_f")))
+              .select(*GRID_KEYS, display_value(F.col("value")).alias("value_display"), unit.alias("unit"),
+                      F.when(is_temp, U.celsius_to_fahrenheit(U.kelvin_to_celsius(F.col("value")))).alias("value_f")))
+
+
+def nearest_node(df: DataFrame, lat: float, lon: float) -> DataFrame:
+    """``lat, lon`` (as stored) of the grid node closest to a point in degrees; ties go to the smaller ones."""
+    north, east = F.col("lat") - F.lit(lat), U.wrap_longitude(F.col("lon") - F.lit(lon))
+    return df.select("lat", "lon").distinct().orderBy(north * north + east * east, "lat", "lon").limit(1)
 
 
 def grid_thin(df: DataFrame, k: int, spacing: float = 0.25) -> DataFrame:

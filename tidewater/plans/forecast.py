@@ -259,3 +259,54 @@ SELECT least(floor(p * 10), 9)::INTEGER AS bin, count(*) AS cases, avg(p) AS mea
        avg(CASE WHEN y > 283.15 THEN 1.0 ELSE 0.0 END) AS observed
 FROM c GROUP BY ALL
 """
+
+
+def meteogram(spark: SparkSession, data_dir: str, lat: float = 40.42, lon: float = -3.70) -> DataFrame:
+    """Every field's ensemble forecast at one point (Madrid), beside climatology."""
+    return FC.point_forecast(_grid(spark, data_dir), _analysis(spark, data_dir), lat, lon)
+
+
+_DISPLAY = """CASE WHEN variable IN ('t', '2t') THEN {0} - 273.15 WHEN variable = 'prmsl' THEN {0} / 100
+            WHEN variable = 'z' THEN {0} / 9.807 ELSE {0} END"""
+
+METEOGRAM_SQL = f"""
+WITH node AS (
+  SELECT DISTINCT lat, lon FROM forecast_grid
+  ORDER BY (lat - 40.42) ** 2
+           + (((lon + 3.70 + 180) - 360 * floor((lon + 3.70 + 180) / 360)) - 180) ** 2, lat, lon LIMIT 1),
+m AS (SELECT DISTINCT f.* FROM forecast_grid f JOIN node USING (lat, lon) WHERE value IS NOT NULL AND NOT isnan(value)),
+b AS (
+  SELECT run_time, step_hours, level_type, level, variable, lat AS node_lat, lon AS node_lon,
+         run_time + step_hours * INTERVAL 1 HOUR AS valid_time, count(*) AS members, avg(v) AS mean,
+         quantile_cont(v, 0.1) AS q10, quantile_cont(v, 0.25) AS q25, quantile_cont(v, 0.5) AS q50,
+         quantile_cont(v, 0.75) AS q75, quantile_cont(v, 0.9) AS q90
+  FROM (SELECT *, {_DISPLAY.format("value")} AS v FROM m) GROUP BY ALL),
+c AS (SELECT DISTINCT variable, level_type, level, valid_time, {_DISPLAY.format("clim_mean")} AS clim_mean
+      FROM analysis_fields JOIN node USING (lat, lon))
+SELECT run_time, step_hours, level_type, level, variable, node_lat, node_lon, valid_time, members, mean,
+       q10, q25, q50, q75, q90, clim_mean
+FROM b LEFT JOIN c USING (variable, level_type, level, valid_time)
+"""
+
+
+def spread_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ensemble error against spread, persistence and climatology, by field and lead time."""
+    return FC.spread_skill(_grid(spark, data_dir), _analysis(spark, data_dir))
+
+
+SPREAD_SKILL_SQL = """
+WITH m AS (
+  SELECT variable, level_type, level, run_time, step_hours, lat, lon, avg(value) AS mean, var_samp(value) AS variance
+  FROM (SELECT DISTINCT * FROM forecast_grid WHERE value IS NOT NULL AND NOT isnan(value)) GROUP BY ALL),
+a AS (SELECT DISTINCT * FROM analysis_fields WHERE value IS NOT NULL AND NOT isnan(value))
+SELECT m.variable, m.level_type, m.level, m.step_hours, count(*) AS cases,
+       sqrt(avg((m.mean - a.value) ** 2)) AS rmse_mean, sqrt(avg(m.variance)) AS spread,
+       sqrt(avg((p.value - a.value) ** 2)) AS rmse_persistence,
+       sqrt(avg((a.clim_mean - a.value) ** 2)) AS rmse_climatology
+FROM m
+JOIN a ON (a.variable, a.level_type, a.level, a.lat, a.lon) = (m.variable, m.level_type, m.level, m.lat, m.lon)
+      AND a.valid_time = m.run_time + m.step_hours * INTERVAL 1 HOUR
+JOIN a AS p ON (p.variable, p.level_type, p.level, p.lat, p.lon) = (m.variable, m.level_type, m.level, m.lat, m.lon)
+      AND p.valid_time = m.run_time
+GROUP BY ALL
+"""

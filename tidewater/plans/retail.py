@@ -12,6 +12,7 @@ from ..operators import joins as J
 from ..operators import ordering as O
 from ..operators import partitions as P
 from ..operators import transforms as T
+from ..session import work_path
 from ..tables import load
 from .sqltext import sha256_bucket_sql
 
@@ -296,3 +297,30 @@ SELECT product_id, count(*) AS rows,
        coalesce(sum(price * quantity) FILTER (WHERE NOT isnan(price)), 0.0) AS revenue
 FROM purchases GROUP BY product_id
 """
+
+
+def daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per day, product category and country from the raw order feed.
+
+    A purchase that was delivered more than once counts once.  One without a
+    usable price or quantity is written to a quarantine table and not counted.
+    The category is the product's own, not the one typed at the till.
+    """
+    columns = ["purchase_id", "ts", "product_id", "country", "price", "quantity"]
+    purchases = load(spark, data_dir, "purchases").select(*columns).dropDuplicates(["purchase_id"])
+    usable = F.coalesce(F.abs("price") < float("inf"), F.lit(False)) & F.col("quantity").isNotNull()
+    purchases.where(~usable).write.parquet(work_path(spark, "purchases-quarantine"))
+    products = load(spark, data_dir, "products").select("product_id", "category")
+    sold = purchases.where(usable).join(products, "product_id", "left")
+    return sold.groupBy(F.to_date("ts").alias("day"), "category", F.upper(F.trim("country")).alias("country")).agg(
+        F.count(F.lit(1)).alias("purchases"), F.sum("quantity").alias("units"),
+        F.sum(F.col("price") * F.col("quantity")).alias("revenue"))
+
+
+DAILY_SALES_SQL = """
+SELECT p.ts::DATE AS day, d.category, upper(trim(p.country)) AS country, count(*) AS purchases,
+       sum(p.quantity)::BIGINT AS units, sum(p.price * p.quantity) AS revenue
+FROM (SELECT DISTINCT ON (purchase_id) * FROM purchases) p LEFT JOIN products d USING (product_id)
+WHERE isfinite(p.price) AND p.quantity IS NOT NULL
+GROUP BY ALL
+"""

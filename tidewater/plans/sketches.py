@@ -127,6 +127,29 @@ def reservoir_sample(spark: SparkSession, data_dir: str, k: int = 1000, seed: in
     return K.reservoir_sample(load(spark, data_dir, "activity_log"), k, seed)
 
 
+def sample_per_action(spark: SparkSession, data_dir: str, k: int = 1000, seed: int = 7) -> DataFrame:
+    """Uniform sample of up to ``k`` activity-log rows of each action."""
+    return K.reservoir_sample(load(spark, data_dir, "activity_log"), k, seed, by=["action"])
+
+
+def user_action_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every shopper and action: may it have happened, and about how often.
+
+    Each action has a stored Bloom filter and count-min sketch of its own, which
+    can be merged with those of other days.
+    """
+    log = load(spark, data_dir, "activity_log").select("action", F.col("user_id").alias("customer_id"))
+    by = ["action"]
+    bits = store(K.bloom_build(log, "customer_id", BLOOM_M, BLOOM_K, by), work_path(spark, "action-filters"))
+    counts = store(K.count_min_build(log, "customer_id", CM_WIDTH, CM_DEPTH, by=by), work_path(spark, "action-counts"))
+    actions = [r["action"] for r in counts.select("action").distinct().collect()]  # the log's few kinds of action
+    pairs = load(spark, data_dir, "shoppers").select(
+        "customer_id", F.explode(F.lit(actions).cast("array<string>")).alias("action"))
+    seen = K.bloom_probe(pairs, "customer_id", bits, BLOOM_M, BLOOM_K, by=by)
+    often = K.count_min_estimate(pairs, "customer_id", counts, CM_WIDTH, CM_DEPTH, by=by)
+    return seen.join(often, ["customer_id", "action"]).select("customer_id", "action", "maybe_present", "estimate")
+
+
 def sketch_accuracy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimates against exact answers for two sizes of each sketch.
 

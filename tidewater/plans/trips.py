@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from ..operators import aggregates as A
 from ..operators import ordering as O
 from ..operators import partitions as P
+from ..operators import tdigest as TD
 from ..operators import transforms as T
+from ..operators.common import store
+from ..session import work_path
 from ..tables import load
 
 
@@ -122,3 +125,34 @@ def repartition_by_key(spark: SparkSession, data_dir: str, n: int = 3) -> DataFr
     """Trips hash-partitioned into ``n`` partitions by pickup zone, tagged with the partition."""
     trips = load(spark, data_dir, "trips").select("trip_id", "pickup_zone")
     return P.repartition_by_key(trips, n, "pickup_zone")
+
+
+FARE_QUANTILES = {"fare_p25": 0.25, "fare_p50": 0.5, "fare_p75": 0.75, "fare_p99": 0.99}
+
+
+def zone_fare_report(spark: SparkSession, data_dir: str, long_miles: float = 2.0) -> DataFrame:
+    """Per pickup zone: trips, mean fare of longer trips, mean tip share and fare quantiles.
+
+    The quantiles come from one stored digest per zone, which can be merged
+    with those of other months.  NaN counts as missing; a tip share that is
+    missing or has a total of 0 counts as 0.
+    """
+    trips = load(spark, data_dir, "trips").select(
+        "pickup_zone", *(F.nullif(F.col(c), F.lit(float("nan"))).alias(c)
+                         for c in ("trip_distance", "fare_amount", "tip_amount", "total_amount")))
+    digests = store(TD.tdigest_build(trips, "fare_amount", by=["pickup_zone"]), work_path(spark, "zone-fares"))
+    share = F.when(F.col("total_amount") != 0, F.col("tip_amount") / F.col("total_amount") * 100)
+    zones = trips.groupBy("pickup_zone").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.avg(F.when(F.col("trip_distance") > long_miles, F.col("fare_amount"))).alias("long_trip_fare"),
+        F.avg(F.coalesce(share, F.lit(0.0))).alias("tip_pct"))
+    return zones.join(TD.group_quantiles(digests, FARE_QUANTILES, ["pickup_zone"]), "pickup_zone", "left")
+
+
+ZONE_FARE_EXACT_SQL = """
+SELECT pickup_zone, count(*) AS trips,
+       avg(fare_amount) FILTER (trip_distance > 2 AND NOT isnan(trip_distance) AND NOT isnan(fare_amount)) AS long_trip_fare,
+       avg(CASE WHEN total_amount <> 0 AND NOT isnan(tip_amount / total_amount)
+                THEN tip_amount / total_amount * 100 ELSE 0 END) AS tip_pct
+FROM trips GROUP BY pickup_zone
+"""
