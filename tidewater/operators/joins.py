@@ -24,7 +24,8 @@ def star_join_summary(facts: DataFrame, dim: DataFrame, key: str, fact_filter, d
     """Inner-join facts to a filtered dimension, then per ``group``: count, rounded total
     and rounded mean of ``price * quantity``, largest total first.
 
-    Amounts are summed as decimals so the half-up rounding to cents is exact.
+    ``price`` must be in whole cents, as prices are; amounts are then summed as
+    decimals, and the half-up rounding to cents is exact.
     """
     p = F.col(price)
     amount = F.when(~F.isnan(p), money(p) * F.col(quantity).cast("decimal(20,0)"))

@@ -239,13 +239,14 @@ def select_landmarks(valid: DataFrame, m: int, strategy: str = "stride", seed: i
         return with_row_index(picked, [F.col(id_col)], out="landmark").select(
             F.col("landmark").cast("int"), id_col, features)
     n = rows.count()
-    indexed = with_row_index(rows, [F.col(id_col)], out="__idx")
+    indexed = with_row_index(rows.select(id_col), [F.col(id_col)], out="__idx")  # ids alone are sorted
     if n <= m:
-        return indexed.select(F.col("__idx").cast("int").alias("landmark"), id_col, features)
+        return indexed.join(rows, id_col).select(F.col("__idx").cast("int").alias("landmark"), id_col, features)
     targets = spark.range(m).select(F.col("id").cast("int").alias("landmark"),
                                     F.floor(F.col("id") * F.lit(n - 1) / F.lit(m - 1)).alias("__idx"))
     # m rows, bounded by the parameter
-    return indexed.join(F.broadcast(targets), on="__idx").select("landmark", id_col, features)
+    chosen = indexed.join(F.broadcast(targets), on="__idx").select("landmark", id_col)
+    return rows.join(F.broadcast(chosen), id_col).select("landmark", id_col, features)
 
 
 def nystrom_map(landmarks: np.ndarray, sigma: float) -> np.ndarray:

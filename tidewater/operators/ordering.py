@@ -41,8 +41,12 @@ def with_row_index(df: DataFrame, order: list[Column], out: str = "row_index",
 
 
 def sort_rows(df: DataFrame, order: list[Column], rank: str = "rank") -> DataFrame:
-    """Every row with its 1-based rank in ``order``, returned in rank order."""
-    return with_row_index(df, order, out=rank, base=1).orderBy(rank)
+    """Every row with its 1-based rank in ``order``, returned in rank order.
+
+    The indexed rows keep their sorted partitions, and ranks are added by a
+    broadcast join, so nothing is sorted again.
+    """
+    return with_row_index(df, order, out=rank, base=1)
 
 
 def top_k(df: DataFrame, order: list[Column], k: int) -> DataFrame:

@@ -9,12 +9,11 @@ of at most ``2 * compression`` centroids, or the last ``w`` values per key.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
@@ -186,36 +185,28 @@ def stream_time_window(spark: SparkSession, source: str, root: str, length: str
                        slide: str = "15 minutes", lateness: str = "2 hours", files_per_batch: int = 1) -> DataFrame:
     """Counts and value sums in sliding event-time windows with a lateness allowance.
 
-    Windows are appended once the watermark passes their end.  When the input
-    is exhausted, windows still open (ending after the final watermark) are
-    completed from the source files, so the result lists every window.
+    Windows are appended once the watermark passes their end.  Those that are
+    still open when the input is exhausted are read from the checkpointed
+    state, so the result lists every window and no input is read twice.  Event
+    times without a zone are taken as UTC, and so must be the session's zone.
     """
+    if spark.conf.get("spark.sql.session.timeZone") not in ("UTC", "Etc/UTC", "Z", "+00:00"):
+        raise ValueError("stream_time_window needs spark.sql.session.timeZone = UTC: "
+                         "elsewhere a clock change would shift its windows")
     events = file_stream(spark, source, ACTIVITY_SCHEMA, files_per_batch) \
         .withColumn("__ts", F.col("ts").cast("timestamp"))
     agg = (events.withWatermark("__ts", lateness)
                  .groupBy(F.window("__ts", length, slide).alias("w"))
                  .agg(F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum"))
-                 .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                         F.col("w.end").cast("timestamp_ntz").alias("window_end"), "events", "value_sum"))
+                 .select(*_bounds("w"), "events", "value_sum"))
     checkpoint, sink = _paths(root)
     run_until_done(agg.writeStream.outputMode("append").foreachBatch(batch_writer(sink)), checkpoint)
     schema = "window_start timestamp_ntz, window_end timestamp_ntz, events bigint, value_sum double"
-    emitted = read_batches(spark, sink, schema).drop("batch_id")
-    everything = spark.read.schema(ACTIVITY_SCHEMA).parquet(source)
-    last_ts = everything.agg(F.max("ts")).collect()[0][0]
-    if last_ts is None:
-        return emitted
-    watermark = last_ts - pd.Timedelta(lateness).to_pytimedelta()
-    span = pd.Timedelta(length).to_pytimedelta()
-    def ntz(value: dt.datetime):
-        return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
-
-    tail = (everything.where(F.col("ts") >= ntz(watermark - span))
-                      .withColumn("__ts", F.col("ts").cast("timestamp"))
-                      .groupBy(F.window("__ts", length, slide).alias("w"))
-                      .agg(F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum"))
-                      .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
-                              F.col("w.end").cast("timestamp_ntz").alias("window_end"), "events", "value_sum"))
-    # Windows the watermark never closed are completed from the files; closed ones stay as emitted.
-    still_open = tail.join(emitted.select("window_start"), on="window_start", how="left_anti")
-    return emitted.unionByName(still_open)
+    state = spark.read.format("statestore").load(checkpoint)
+    still_open = state.select(*_bounds("key.window"), F.col("value.count").alias("events"),
+                              F.col("value.sum").alias("value_sum"))
+    return read_batches(spark, sink, schema).drop("batch_id").unionByName(still_open)
+
+
+def _bounds(window: str) -> list[Column]:
+    return [F.col(f"{window}.{edge}").cast("timestamp_ntz").alias(f"window_{edge}") for edge in ("start", "end")]
