@@ -7,7 +7,6 @@ merged with states built elsewhere.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
