@@ -21,28 +21,36 @@ SELECTORS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8
 _COUNTS = np.array([n for n, _ in SELECTORS], dtype=np.int64)
 
 
-def _choices(values: np.ndarray, left: np.ndarray) -> np.ndarray:
+def _choices(values: np.ndarray) -> np.ndarray:
     """For each place, the selector of a word that begins there: the first whose values all fit.
 
-    ``left`` is how many values the block has from there on; a word may stay part empty at its end.
+    A block is a row, and what lies beyond its end fits anyhow: a word may stay part empty there.
     """
-    chosen = np.full(len(values), len(SELECTORS) - 1, dtype=np.int8)
+    blocks = -(-len(values) // BLOCK)
+    rows = np.zeros((blocks, BLOCK), values.dtype)
+    rows.ravel()[:len(values)] = values
+    chosen = np.full(rows.shape, len(SELECTORS) - 1, dtype=np.int8)
+    wide = np.zeros((blocks, BLOCK + SELECTORS[0][0] + 1), np.int32)  # values so far that are too wide
     for selector in range(len(SELECTORS) - 2, -1, -1):
         count, bits = SELECTORS[selector]
-        wide = np.concatenate([[0], np.cumsum(values >> np.uint64(bits) != 0)])
-        ends = np.arange(len(values)) + np.minimum(count, left)
-        chosen[wide[ends] == wide[:-1]] = selector
-    return chosen
+        np.cumsum(rows >= values.dtype.type(min(1 << bits, np.iinfo(values.dtype).max)), axis=1, out=wide[:, 1:BLOCK + 1])
+        wide[:, BLOCK + 1:] = wide[:, BLOCK:BLOCK + 1]
+        fits = wide[:, count:count + BLOCK] == wide[:, :BLOCK]
+        chosen[fits] = selector
+        if not fits[:, :BLOCK - count].any():
+            break  # fewer bits fit nowhere either, but for the ends of blocks
+    return chosen.ravel()[:len(values)]
 
 
 def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Code words of ``values`` (below 2^60) and the word offset of each block."""
-    values = values.astype(np.uint64)
     n = len(values)
     if not n:
         return np.zeros(0, "<u8"), np.zeros(0, np.int64)
-    left = np.minimum(BLOCK - np.arange(n) % BLOCK, n - np.arange(n))
-    chosen = _choices(values, left)
+    places = np.arange(n, dtype=np.int32)
+    left = np.minimum(BLOCK - places % BLOCK, n - places)
+    chosen = _choices(values)
+    values = values.astype(np.uint64)
     step = np.minimum(_COUNTS[chosen], left)
     # All blocks advance together, one word each time.
     is_start = np.zeros(n, dtype=bool)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from ..operators.common import store
 from ..session import work_path
@@ -39,22 +40,43 @@ MAGIC = b"TOKENS8B"
 _TRAILER = "<QQQQ"  # words, ids, blocks, bytes of the document list
 _SLAB = 256 * simple8b.BLOCK
 _SEGMENT_CHARS = 1 << 20
-_MAX_PIECES = 400_000
+_MAX_PIECES = 1_000_000
+
+
+def _byte_letters() -> dict[int, str]:
+    """How a byte-level tokenizer writes ASCII and Latin letters: one symbol for each UTF-8 byte."""
+    plain = ByteLevel(add_prefix_space=False, use_regex=False)
+    return {c: plain.pre_tokenize_str(chr(c))[0][0] for c in range(0x250)}
 
 
 class PieceEncoder:
     """Encodes a text piece by piece, each different piece once.
 
-    A text is cut before single spaces between other characters.  A byte-level
-    tokenizer never joins characters across such a cut, so the pieces' ids in
-    a row are those of the whole text.  ``state`` keeps the pieces seen; it may
-    outlive this object, and starts anew when it has ``_MAX_PIECES``.
+    A text is cut before white space that stands alone.  A byte-level tokenizer
+    never joins characters across such a cut, so the pieces' ids in a row are
+    those of the whole text.  A piece that is one word of Latin letters, with
+    or without a mark after it, goes straight to the tokenizer's merges; any
+    other one through the whole tokenizer.
+
+    ``state`` keeps the pieces seen; it may outlive this object, and starts
+    anew when it has ``_MAX_PIECES``.
     """
 
-    CUT = re.compile(r"(?<=\S)(?= \S)")
+    CUT = re.compile(r"(?<=\S)(?=\s\S)")
+    WORD = re.compile(r"([ ]?[A-Za-z\u00C0-\u00D6\u00D8-\u00F6\u00F8-\u024F]+)([.,;:!?]?)")
+    OTHER_SPACE = "\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(
+        map(chr, range(0x2000, 0x200B)))
 
     def __init__(self, tokenizer: Tokenizer, state: dict):
-        self.tokenizer, self.state = tokenizer, state
+        self.tokenizer, self.state, self.model = tokenizer, state, tokenizer.model
+        self.letters = _byte_letters()
+
+    def _pieces(self, text: str) -> list[str]:
+        lone = not any(x in text for x in ("  ", " \n", "\n ", "\n\n", "\0")) \
+            and not any(x in text for x in self.OTHER_SPACE)
+        if lone:  # the same cuts without a search at every character
+            return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
+        return self.CUT.split(text)
 
     def _segments(self, text: str) -> Iterator[list[str]]:
         """The pieces of a text, in lists of bounded size."""
@@ -63,19 +85,30 @@ class PieceEncoder:
             cut = self.CUT.search(text, at + _SEGMENT_CHARS)
             if not cut:
                 break
-            yield self.CUT.split(text[at:cut.start()])
+            yield self._pieces(text[at:cut.start()])
             at = cut.start()
-        yield self.CUT.split(text[at:])
+        yield self._pieces(text[at:])
+
+    def _merge(self, word: str) -> bytes:
+        if word not in self.state:
+            ids = [t.id for t in self.model.tokenize(word.translate(self.letters))]
+            self.state[word] = struct.pack(f"<{len(ids)}I", *ids)
+        return self.state[word]
 
     def encode(self, text: str) -> Iterator[np.ndarray]:
         for pieces in self._segments(text) if text else ():
             if len(self.state) > _MAX_PIECES:
                 self.state.clear()
-            state = self.state
-            new = [p for p in dict.fromkeys(pieces) if p not in state]
-            for piece, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                state[piece] = np.array(coded.ids, dtype="<u4").tobytes()
-            yield np.frombuffer(b"".join([state[p] for p in pieces]), dtype="<u4")
+            other = []
+            for piece in set(pieces).difference(self.state):
+                if word := self.WORD.fullmatch(piece):
+                    self.state[piece] = b"".join(map(self._merge, filter(None, word.groups()))) if word[2] \
+                        else self._merge(piece)
+                else:
+                    other.append(piece)
+            for piece, coded in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+                self.state[piece] = struct.pack(f"<{len(coded.ids)}I", *coded.ids)
+            yield np.frombuffer(b"".join(map(self.state.__getitem__, pieces)), dtype="<u4")
 
 
 class ShardWriter:
