@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tidewater.operators import kernels as KR
+from tidewater.plans import vectors
 
 
 def _vectors(spark, n=200, d=10, seed=0):
@@ -118,3 +119,13 @@ def test_density_against_another_table(spark):
     x, y = (np.array([r.z for r in df.orderBy("vec_id").collect()]) for df in z)
     got = [r.density for r in KR.kernel_density(z[0], reference=z[1]).orderBy("vec_id").collect()]
     assert got == pytest.approx((x @ y.T).mean(1))
+
+
+def test_exact_density_and_its_approximations(spark, sf_dir):
+    xs, df = _vectors(spark, n=90)
+    ys, reference = _vectors(spark, n=70, seed=3)
+    got = [r.density for r in KR.exact_density(df, reference, 2.0, slice_rows=16).orderBy("vec_id").collect()]
+    assert got == pytest.approx(KR.gaussian(KR.sq_distances(xs, ys), 2.0).mean(1))
+    scores = vectors.novelty_score(spark, sf_dir).toPandas()
+    for name in ("fourier_density", "nystrom_density"):
+        assert ((scores[name] - scores["exact_density"]).abs() <= 0.05).mean() >= 0.99

@@ -321,6 +321,34 @@ def kernel_density(z: DataFrame, id_col: str = "vec_id", reference: DataFrame |
     return z.select(id_col, "z").mapInPandas(run, f"{id_col} bigint, density double")
 
 
+def exact_density(vectors: DataFrame, reference: DataFrame, sigma: float, slice_rows: int = 2048,
+                  id_col: str = "vec_id", features: str = "features") -> DataFrame:
+    """Mean Gaussian kernel of each vector to all vectors of ``reference``, without approximation.
+
+    Both tables are hashed into blocks; each pair of blocks is one group, which
+    adds up its kernel slice by slice and returns one sum for each vector.
+    """
+    tasks = vectors.sparkSession.sparkContext.defaultParallelism
+    n = reference.count()
+    own, other = (_block_count(rows, slice_rows, tasks) for rows in (vectors.count(), n))
+
+    def blocks(df: DataFrame, count: int, name: str, copies: int, copy: str) -> DataFrame:
+        return df.select(id_col, features, F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int").alias(name),
+                         F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(copy)).groupBy("__own", "__other")
+
+    def add(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        sums = np.zeros(len(a))
+        x, y = _matrix(a[features]), _matrix(b[features])
+        for i in range(0, len(a), slice_rows):
+            for j in range(0, len(b), slice_rows):
+                sums[i:i + slice_rows] += gaussian(sq_distances(x[i:i + slice_rows], y[j:j + slice_rows]), sigma).sum(1)
+        return pd.DataFrame({id_col: a[id_col], "total": sums})
+
+    pairs = blocks(vectors, own, "__own", other, "__other").cogroup(blocks(reference, other, "__other", own, "__own"))
+    return pairs.applyInPandas(add, f"{id_col} bigint, total double").groupBy(id_col).agg(
+        (F.sum("total") / F.lit(max(n, 1))).alias("density"))
+
+
 def normal_equations(z: DataFrame, target: str, fanout: int = 16) -> tuple[np.ndarray, np.ndarray, int]:
     """``(Z^T Z, Z^T y, n)``: each task forms one D x D partial; partials are added in two
     levels, so the driver receives at most ``fanout`` of them."""

@@ -114,6 +114,21 @@ def nystrom_kernel(spark: SparkSession, data_dir: str, m: int = LANDMARKS, sigma
     return KR.kernel_density(_nystrom(valid, valid, sigma, m))
 
 
+def novelty_score(spark: SparkSession, data_dir: str, n_features: int = 2000, sigma: float = SIGMA) -> DataFrame:
+    """How close each of the last fifth of the vectors is to the rest: exactly, and by both feature maps.
+
+    Low densities mark vectors unlike the reference set.
+    """
+    reference, new, _, _ = _split_holdout(usable_vectors(spark, data_dir))
+    omega, b = KR.rff_weights(DIM, n_features, sigma, SEED)
+    fourier = KR.kernel_density(KR.fourier_features(new, omega, b), reference=KR.fourier_features(reference, omega, b))
+    nystrom = KR.kernel_density(_nystrom(new, reference, sigma, LANDMARKS),
+                                reference=_nystrom(reference, reference, sigma, LANDMARKS))
+    named = [density.withColumnRenamed("density", f"{name}_density") for name, density in (
+        ("exact", KR.exact_density(new, reference, sigma)), ("fourier", fourier), ("nystrom", nystrom))]
+    return named[0].join(named[1], "vec_id").join(named[2], "vec_id")
+
+
 def _fit_nystrom(spark: SparkSession, train: DataFrame, landmarks_from: DataFrame, m: int, sigma: float,
                  lam: float) -> tuple[np.ndarray, np.ndarray]:
     marks = KR.landmark_matrix(KR.select_landmarks(landmarks_from, m, "stride"))
