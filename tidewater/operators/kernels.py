@@ -333,7 +333,9 @@ def exact_density(vectors: DataFrame, reference: DataFrame, sigma: float, slice_
     own, other = (_block_count(rows, slice_rows, tasks) for rows in (vectors.count(), n))
 
     def blocks(df: DataFrame, count: int, name: str, copies: int, copy: str) -> DataFrame:
-        return df.select(id_col, features, F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int").alias(name),
+        # Aliases keep the columns of two tables apart that were cut from one.
+        return df.select(F.col(id_col).alias(id_col), F.col(features).alias(features),
+                         F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int").alias(name),
                          F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(copy)).groupBy("__own", "__other")
 
     def add(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
