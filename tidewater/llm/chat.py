@@ -172,7 +172,8 @@ def format_chats(records: DataFrame) -> DataFrame:
 
     turns = records.select("conv_id", "record").mapInArrow(read, read_schema)
     joined = turns.groupBy("conv_id").agg(
-        F.array_sort(F.flatten(F.collect_list("turns"))).alias("turns"), F.count_if(F.col("turns").isNull()).alias("n_unread"))
+        F.array_sort(F.flatten(F.collect_list("turns"))).alias("turns"),
+        F.count_if(F.col("turns").isNull()).alias("n_unread"))
     return joined.select("conv_id", "turns", "n_unread").mapInArrow(write, out_schema)
 
 
