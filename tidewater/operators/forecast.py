@@ -156,7 +156,8 @@ def spread_skill(forecast: DataFrame, analysis: DataFrame) -> DataFrame:
     place = [*FIELD, "lat", "lon"]
     truth = analysis.where(_present()).select(*place, "valid_time", F.col("value").alias("actual"), "clim_mean").distinct()
     first = truth.select(*place, F.col("valid_time").alias("run_time"), F.col("actual").alias("persisted"))
-    cases = means.withColumn("valid_time", valid_time()).join(truth, [*place, "valid_time"]).join(first, [*place, "run_time"])
+    cases = means.withColumn("valid_time", valid_time()).join(truth, [*place, "valid_time"])
+    cases = cases.join(first, [*place, "run_time"])
 
     def rmse(guess: str) -> Column:
         off = F.col(guess) - F.col("actual")
