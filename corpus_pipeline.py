@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.llm import contamination, jobs, mixing, near_duplicates, toxicity
 from tidewater.operators.common import store
+from tidewater.operators.ordering import stored_order
 from tidewater.session import work_path
 from tidewater.tables import load
 
@@ -37,8 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token counts and checksums of the documents, read back from the token files."""
-    return jobs.written_tokens(docs)
+    """Token counts and checksums of the documents, read back from the token files.
+
+    The files keep the order in which the documents come, which is that of training.
+    """
+    return jobs.written_tokens(docs, stored_order(docs))
 
 
 STAGES = [

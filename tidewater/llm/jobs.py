@@ -66,14 +66,15 @@ def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return written_tokens(load(spark, data_dir, "documents"))
 
 
-def written_tokens(docs: DataFrame) -> DataFrame:
+def written_tokens(docs: DataFrame, order: list[Column] | None = None) -> DataFrame:
     """Write ``docs`` as token shards below the shared folder and read them back.
 
+    The files follow ``order``, else the ids of the documents.
     The tokenizer file is the byte-level one in the folder ``TOKENIZER_DIR``.
     """
     spark = docs.sparkSession
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    shards = tokens.write_tokens(docs, tokenizer, work_path(spark, "tokens"))
+    shards = tokens.write_tokens(docs, tokenizer, work_path(spark, "tokens"), order=order)
     return tokens.read_tokens(spark, shards, docs.schema["doc_id"].dataType)
 
 

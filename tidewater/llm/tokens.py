@@ -1,7 +1,7 @@
 """Token ids of whole documents in binary shard files.
 
-Documents are sorted by id over the whole table; each task codes one range of
-them into one file.  A file holds, in this order: ``MAGIC``, the Simple-8b words
+Documents are sorted over the whole table, by id or in an order that the caller
+gives; each task codes one range of them into one file.  A file holds, in this order: ``MAGIC``, the Simple-8b words
 of all ids, the word offset of each block, an Arrow stream with ``doc_id`` and
 ``n_tokens`` of each document, and a trailer with the sizes of these parts.
 
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
@@ -173,12 +173,13 @@ def read_shard(path: str) -> tuple[pa.Table, Iterator[np.ndarray]]:
     return documents, slabs()
 
 
-def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0) -> DataFrame:
-    """Write the ids of every row below ``folder``, in ascending order of ``doc_id``.
+def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0,
+                 order: list[Column] | None = None) -> DataFrame:
+    """Write the ids of every row below ``folder``, sorted by ``order``, else ascending by ``doc_id``.
 
     ``tokenizer`` names a byte-level tokenizer file on the driver's machine.
     Each document ends with ``end_id``; a null text is empty and has that id
-    alone.  Rows without ``doc_id`` come first, rows with one id in order of
+    alone.  By id, rows without one come first, rows with one id in order of
     their texts' hashes.  Returns the shard table ``part, file, n_ids``.
     """
     spark = docs.sparkSession
@@ -209,7 +210,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0)
             yield pa.RecordBatch.from_pydict({"part": pa.array([TaskContext.get().partitionId()], pa.int32()),
                                               "file": [path], "n_ids": pa.array([writer.ids], pa.int64())})
 
-    ordered = docs.select("doc_id", "text").orderBy(F.col(id_field.name).asc_nulls_first(), text_key())
+    order = order or [F.col(id_field.name).asc_nulls_first(), text_key()]
+    ordered = docs.select("doc_id", "text").orderBy(*order)
     shards = ordered.mapInArrow(write, "part int, file string, n_ids bigint")
     return store(shards, work_path(spark, "token-shards"))
 

@@ -9,6 +9,7 @@ the same partitioning, even if an executor is lost in between.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +41,21 @@ def with_row_index(df: DataFrame, order: list[Column], out: str = "row_index",
                    .drop("__mid", "__part", "__off"))
 
 
+def stored_order(df: DataFrame) -> list[Column]:
+    """Sort keys for the order in which ``df`` was written, however its files are split for reading.
+
+    Files by number (a longer name has a greater one), then the blocks of a
+    file, then the rows of a block.  Rows that do not come straight from files
+    keep the order of their partitions.
+    """
+    name = F.input_file_name()
+    try:
+        df.select(name).schema
+    except AnalysisException:  # computed from several tables
+        return [F.monotonically_increasing_id()]
+    return [F.length(name), name, F.input_file_block_start(), F.monotonically_increasing_id()]
+
+
 def sort_rows(df: DataFrame, order: list[Column], rank: str = "rank") -> DataFrame:
     """Every row with its 1-based rank in ``order``, returned in rank order.
 
