@@ -65,5 +65,25 @@ def test_filter_gives_counts_back_within_a_power_of_two(documents):
     assert (model.counts(unknown) > 0).mean() < 0.05
 
 
+def test_no_count_is_dropped_when_the_filter_outgrows_a_broadcast(documents, odd_rows, monkeypatch):
+    rng = random.Random(6)
+    df = documents(odd_rows + [(100 + i, sentences(rng, 60) + f" own{i} own{i}") for i in range(60)])
+    monkeypatch.setattr(language_model, "REGION_BITS", 1 << 12)
+    results = []
+    for most in (1 << 20, 1 << 10):
+        monkeypatch.setattr(language_model, "MAX_FILTER_BYTES", most)
+        rows = score_texts(df, F.col("doc_id") % 4 == 0).collect()
+        results.append(sorted((str(r.doc_id), r.n_tokens, r.base_score, r.score) for r in rows))
+    assert len(results[0]) == df.count()
+    assert [r[:2] for r in results[0]] == [r[:2] for r in results[1]]
+    assert [r[3] for r in results[0]] == pytest.approx([r[3] for r in results[1]])
+
+
+def test_pairs_found_once_are_counted(documents):
+    keys = token_keys(b"a b")
+    stored = {r.key: r.n for r in count_keys(documents([(1, "a b"), (2, "b")])).collect()}
+    assert stored[int(pair_keys(keys[1:2], keys[:1]).view(np.int64)[0])] == 1
+
+
 def test_empty_table(documents):
     assert score_texts(documents([]), F.lit(False)).count() == 0

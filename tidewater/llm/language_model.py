@@ -1,15 +1,15 @@
 """Text scores from a log-frequency Bloom filter of word and word-pair counts.
 
-Counts of all training words and pairs are summed by key in one shuffle.  A
+Counts of all training words and pairs are summed by key in one shuffle, which
+moves packed arrays of keys, a row for each chunk of texts and range of keys.  A
 count is quantised to a power of two, and its key is put into a Bloom filter
 once for each level up to its own.  Probing level after level until one is
 missing gives the count back, never too low by more than the rounding.  The
-filter is built in regions, each by one task, and broadcast to score all texts.
+filter is built in regions, each for a range of keys.
 
-The filter's size follows the number of counts up to ``MAX_FILTER_BYTES``.
-Pairs found once are left to the smoothing.  Should a corpus outgrow the
-filter, the least count that is stored rises until the rest fits; the exact
-word counts of ``base_score`` do not depend on the filter.
+The filter holds every count, so its size follows the corpus.  Up to
+``MAX_FILTER_BYTES`` it is broadcast to score all texts.  A larger one stays
+distributed: the texts' keys are sent to the regions, and the scores are the same.
 """
 
 from __future__ import annotations
@@ -41,7 +41,8 @@ SMOOTHING = 0.1
 #: Weight of the word's own probability against what followed its predecessor.
 BACK_OFF = 100.0
 
-_CHUNK_TOKENS = 1 << 20
+_CHUNK_TOKENS = 1 << 19
+_RANGE_BYTES = 1 << 22  # of text for each range of keys that is summed at once
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 _END = xxhash.xxh64_intdigest(b"")  # no word is empty
@@ -78,17 +79,36 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                 keys, start, size = [], row + 1, 0
 
 
+def _range_number(keys: np.ndarray, ranges: int) -> np.ndarray:
+    """Which of so many equal ranges of unsigned keys each one is in."""
+    return ((keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+
 def count_keys(texts: DataFrame) -> DataFrame:
-    """``key, n`` of all words (even keys) and of the pairs found twice or more (odd keys)."""
+    """``key, n`` of all words (even keys) and pairs (odd keys), in runs of ascending unsigned keys."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = size // _RANGE_BYTES + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, keys in _chunks(batches):
             tokens = np.concatenate(keys)
             found, n = np.unique(np.concatenate([tokens, pair_keys(tokens, _before(keys))]), return_counts=True)
-            yield pa.RecordBatch.from_pydict({"key": found.view(np.int64), "n": n.astype(np.int64)})
+            own, starts = np.unique(_range_number(found, ranges), return_index=True)
+            ends = [*starts[1:], len(found)]
+            yield pa.RecordBatch.from_pydict({
+                "range": own, "keys": pa.array([found[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary()),
+                "counts": pa.array([n[a:b].astype(np.int64).tobytes() for a, b in zip(starts, ends)], pa.binary())})
+
+    def add(rows: pa.Table) -> pa.Table:
+        keys = np.frombuffer(b"".join(rows.column("keys").to_pylist()), np.uint64)
+        n = np.frombuffer(b"".join(rows.column("counts").to_pylist()), np.int64)
+        order = np.argsort(keys, kind="stable")
+        keys = keys[order]
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        return pa.table({"key": keys[starts].view(np.int64), "n": np.add.reduceat(n[order], starts)})
 
-    sums = texts.select("text").mapInArrow(count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    return sums.where((F.col("key").bitwiseAND(F.lit(1)) == 0) | (F.col("n") > 1))
+    packed = texts.select("text").mapInArrow(count, "range bigint, keys binary, counts binary")
+    return packed.groupBy("range").applyInArrow(add, "key bigint, n bigint")
 
 
 def _spots(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
@@ -107,7 +127,7 @@ class CountFilter:
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
         """Estimated counts: 0 for unknown keys, else the middle of the count's power of two."""
-        region = (keys.view(np.int64) % self.regions).astype(np.uint64) * np.uint64(REGION_BITS)
+        region = _range_number(keys, self.regions).astype(np.uint64) * np.uint64(REGION_BITS)
         levels = np.zeros(len(keys), np.int64)
         left, level = np.arange(len(keys)), 0
         while len(left):
@@ -120,32 +140,84 @@ class CountFilter:
         return np.where(levels > 1, 1.5 * 2.0 ** (levels - 1), levels)
 
 
+def _mark(region: np.ndarray, keys: np.ndarray, n: np.ndarray) -> None:
+    """Put counts into a region that has a byte for each bit."""
+    levels = np.frexp(n)[1]
+    for level in range(levels.max(initial=0)):
+        for spot in _spots(keys[levels > level], level):
+            region[spot] = 1
+
+
+def count_regions(levels: dict[tuple[bool, int], int]) -> int:
+    """Regions that hold all counts; ``levels`` counts keys by (is pair, power of two)."""
+    entries = sum(n * (level + 1) for (_, level), n in levels.items())
+    return max(1, math.ceil(entries * BITS_PER_ENTRY / REGION_BITS))
+
+
 def build_filter(counts: DataFrame, levels: dict[tuple[bool, int], int]) -> np.ndarray:
-    """The filter's bits from ``key, n``; ``levels`` counts keys by (is pair, power of two)."""
-    least = 0
-    while sum(n * (level + 1) for (_, level), n in levels.items() if level >= least) * BITS_PER_ENTRY \
-            > 8 * MAX_FILTER_BYTES:
-        least += 1
-    entries = sum(n * (level + 1) for (_, level), n in levels.items() if level >= least)
-    regions = max(1, math.ceil(entries * BITS_PER_ENTRY / REGION_BITS))
-
-    def build(rows: pa.Table) -> pa.Table:
-        keys = rows.column("key").to_numpy().view(np.uint64)
-        levels = np.frexp(rows.column("n").to_numpy())[1]
-        region = np.zeros(REGION_BITS, np.uint8)
-        for level in range(levels.max()):
-            for spot in _spots(keys[levels > level], level):
-                region[spot] = 1
-        return pa.table({"region": rows.column("region")[:1], "bits": [np.packbits(region, bitorder="little").tobytes()]})
+    """The filter's bits from ``key, n``, which should come in runs of ascending keys."""
+    regions = count_regions(levels)
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def packed() -> pa.RecordBatch:
+            return pa.RecordBatch.from_pydict({"region": [at], "bits": [np.packbits(region, bitorder="little").tobytes()]})
+
+        at, region = -1, np.zeros(REGION_BITS, np.uint8)
+        for batch in batches:
+            keys, n = batch.column("key").to_numpy().view(np.uint64), batch.column("n").to_numpy()
+            numbers = _range_number(keys, regions)
+            for number in np.unique(numbers).tolist():
+                if number != at:
+                    if at >= 0:
+                        yield packed()
+                    at, region = number, np.zeros(REGION_BITS, np.uint8)
+                _mark(region, keys[numbers == number], n[numbers == number])
+        if at >= 0:
+            yield packed()
 
-    stored = counts.where(F.col("n") >= 2 ** least).withColumn("region", F.pmod("key", F.lit(regions)))
     bits = np.zeros(regions * REGION_BITS // 8, np.uint8)
     size = REGION_BITS // 8
-    for row in stored.groupBy("region").applyInArrow(build, "region bigint, bits binary").toLocalIterator():
-        bits[row["region"] * size:(row["region"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
+    parts = counts.select("key", "n").mapInArrow(build, "region bigint, bits binary")
+    for row in parts.toLocalIterator(prefetchPartitions=True):  # tasks may share a region
+        bits[row["region"] * size:(row["region"] + 1) * size] |= np.frombuffer(row["bits"], np.uint8)
     return bits
 
 
+def look_up(keys: DataFrame, counts: DataFrame, regions: int) -> DataFrame:
+    """``key, n`` of distinct ``keys`` as the filter gives them, each region built and probed by one task."""
+
+    def probe(asked: pa.Table, stored: pa.Table) -> pa.Table:
+        region = np.zeros(REGION_BITS, np.uint8)
+        _mark(region, stored.column("key").to_numpy().view(np.uint64), stored.column("n").to_numpy())
+        own = CountFilter(np.packbits(region, bitorder="little"))
+        found = asked.column("key").to_numpy()
+        return pa.table({"key": found, "n": own.counts(found.view(np.uint64)).astype(np.float64)})
+
+    region = F.shiftrightunsigned(F.shiftrightunsigned("key", 32) * F.lit(regions), 32).alias("region")
+    asked, stored = keys.select(region, "key"), counts.select(region, "key", "n")
+    return asked.groupBy("region").cogroup(stored.groupBy("region")).applyInArrow(probe, "key bigint, n double")
+
+
+def distributed_scores(texts: DataFrame, counts: DataFrame, regions: int, scale: float) -> DataFrame:
+    """``row, pair_score`` from ``row, words, before, pairs``: equal to scoring with the broadcast filter.
+
+    A pair has one chance in the whole corpus, so it is worked out once and joined to the texts.
+    """
+    spark = texts.sparkSession
+    each = texts.select("row", F.explode(F.arrays_zip("words", "before", "pairs")).alias("x"))
+    each = each.select("row", F.col("x.words").alias("word"), F.col("x.before").alias("before"), F.col("x.pairs").alias("pair"))
+    distinct = store(each.select("word", "before", "pair").distinct(), work_path(spark, "text-pairs"))
+    keys = distinct.select(F.explode(F.array("word", "before", "pair")).alias("key")).distinct()
+    found = store(look_up(keys, counts, regions), work_path(spark, "text-counts"))
+    for name in ("word", "before", "pair"):
+        distinct = distinct.join(found.select(F.col("key").alias(name), F.col("n").alias(f"n_{name}")), name)
+    chance = ((F.least("n_pair", "n_before") + BACK_OFF * (F.col("n_word") + SMOOTHING) / scale)
+              / (F.col("n_before") + BACK_OFF))
+    chances = distinct.select("word", "before", "pair", F.log10(chance).alias("chance"))
+    return each.join(chances, ["word", "before", "pair"]).groupBy("row").agg(
+        F.least(F.sum("chance"), F.lit(0.0)).alias("pair_score"))
+
+
 def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probabilities of every row's text, learnt from the rows that are not ``held_out``.
 
@@ -172,17 +244,20 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     known = words.where(F.col("n") >= 2 ** frequent).toArrow()
     order = np.argsort(keys := known.column("key").to_numpy())
     shared = spark.sparkContext.broadcast((keys[order], known.column("n").to_numpy()[order]))
-    bits = spark.sparkContext.broadcast(build_filter(counts, levels))
+    regions = count_regions(levels)
+    is_small = regions * REGION_BITS <= 8 * MAX_FILTER_BYTES
+    bits = spark.sparkContext.broadcast(build_filter(counts, levels) if is_small else None)
     scale = total + SMOOTHING * (distinct + 1)
     smoothing, back_off = SMOOTHING, BACK_OFF
 
     id_field = docs.schema["doc_id"]
     schema = T.StructType([T.StructField("row", T.LongType()), id_field, *T.StructType.fromDDL(
-        "held_out boolean, n_tokens bigint, n_known bigint, known_score double, score double, rare array<bigint>")])
+        "held_out boolean, n_tokens bigint, n_known bigint, known_score double, score double, rare array<bigint>, "
+        "words array<bigint>, before array<bigint>, pairs array<bigint>")])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         exact_keys, exact_counts = shared.value
-        model = CountFilter(bits.value)
+        model = CountFilter(bits.value) if is_small else None
         for batch, keys in _chunks(batches):
             starts = np.cumsum([0, *(len(k) for k in keys[:-1])])
             tokens = np.concatenate(keys)
@@ -191,24 +266,34 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             at[at == len(exact_keys)] = 0
             hit = exact_keys[at] == own.view(np.int64) if len(exact_keys) else np.zeros(len(own), bool)
             exact = np.where(hit, np.log10(exact_counts[at] + smoothing), 0.0) if len(exact_keys) else np.zeros(len(own))
-            once = model.counts(own)
             before = _before(keys)
-            context = once[np.searchsorted(own, before)]  # every token but the first is also some text's own
-            pairs = model.counts(pair_keys(tokens, before))
-            pairs = np.minimum(np.where(pairs > 1, pairs, 0), context)  # pairs are stored from a count of 2
-            chance = (pairs + back_off * (once[place] + smoothing) / scale) / (context + back_off)
+            pairs = pair_keys(tokens, before)
+            lengths = np.diff([*starts, len(tokens)])
+            if model:
+                once = model.counts(own)
+                context = once[np.searchsorted(own, before)]  # every token but the first is also some text's own
+                chance = ((np.minimum(model.counts(pairs), context) + back_off * (once[place] + smoothing) / scale)
+                          / (context + back_off))
+                scores = pa.array(np.minimum(np.add.reduceat(np.log10(chance), starts), 0.0))
+                asked = [pa.nulls(len(keys), pa.list_(pa.int64()))] * 3
+            else:
+                scores = pa.nulls(len(keys), pa.float64())
+                ends = np.append(0, np.cumsum(lengths)).astype(np.int32)
+                asked = [pa.ListArray.from_arrays(ends, pa.array(x.view(np.int64))) for x in (tokens, before, pairs)]
             is_rare = ~hit[place]
             rare = np.add.reduceat(is_rare.astype(np.int64), starts)
-            lengths = np.diff([*starts, len(tokens)])
             yield pa.RecordBatch.from_arrays([
                 batch.column("row"), batch.column("doc_id"), batch.column("held_out"), pa.array(lengths),
                 pa.array(lengths - rare), pa.array(np.add.reduceat(exact[place], starts)),
-                pa.array(np.minimum(np.add.reduceat(np.log10(chance), starts), 0.0)),
+                scores,
                 pa.ListArray.from_arrays(np.append(0, np.cumsum(rare)).astype(np.int32),
-                                         pa.array(tokens[is_rare].view(np.int64)))], names=schema.names)
+                                         pa.array(tokens[is_rare].view(np.int64))), *asked], names=schema.names)
 
     scored = store(rows.select(F.monotonically_increasing_id().alias("row"), "*").mapInArrow(score, schema),
                    work_path(spark, "scored-texts"))
+    if not is_small:
+        scored = scored.drop("score").join(distributed_scores(scored, counts, regions, scale), "row").withColumnRenamed(
+            "pair_score", "score")
     rare = scored.select("row", F.explode("rare").alias("key")).join(words, "key")
     rare = rare.groupBy("row").agg(F.count(F.lit(1)).alias("rare_known"),
                                    F.sum(F.log10(F.col("n") + SMOOTHING)).alias("rare_score"))
