@@ -3,6 +3,7 @@ import random
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tidewater.llm import toxicity
 from tidewater.llm.toxicity import best_threshold, fit, score_toxicity
 
 LABELS = "doc_id bigint, quality int, toxic int"
@@ -49,6 +50,26 @@ def test_nothing_to_learn_from(spark, documents, odd_rows):
     assert score_toxicity(documents(odd_rows), *learnt).where("is_toxic").count() == 0
 
 
+@pytest.mark.parametrize("most", [1000, 60])
+def test_thresholds_come_from_all_labelled_texts(spark, documents, monkeypatch, most):
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", most)
+    seen = []
+
+    def watched(scores, toxic, n):
+        seen.append((int(n.sum()), int((toxic * n).sum())))
+        return best_threshold(scores, toxic, n)
+
+    monkeypatch.setattr(toxicity, "best_threshold", watched)
+    rows, labels = labelled_rows()
+    fit(documents(rows), spark.createDataFrame(labels, LABELS))
+    assert sorted(seen) == sorted((300, sum(t for i, _, t in labels if i % 2 == k)) for k in (0, 1))
+
+
+def test_threshold_counts_entries_as_often_as_they_stand_for():
+    scores, toxic, n = np.array([0.9, 0.5, 0.5, 0.1]), np.array([1, 1, 0, 0]), np.array([12, 3, 40, 500])
+    assert best_threshold(scores, toxic, n) == best_threshold(*(np.repeat(x, n) for x in (scores, toxic))) == 0.7
+
+
 def test_threshold_splits_between_scores():
     scores = np.array([0.9] * 12 + [0.2] * 30)
     assert best_threshold(scores, (scores > 0.5).astype(int)) == pytest.approx(0.55)

@@ -7,7 +7,8 @@ in one logistic unit.  Training is plain NumPy on a bounded sample of labelled
 texts; scoring runs in every task with the weights broadcast.
 
 A text's score depends on nothing but its words.  The threshold for a verdict
-is calibrated for each language on texts that were left out of the training.
+is calibrated for each language on all labelled texts, each scored by weights
+that were fitted without it.
 """
 
 from __future__ import annotations
@@ -17,11 +18,14 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.common import store
+from ..session import work_path
 from ..shipping import ship_by_value
 from .texts import PLAIN_TABLE, as_bytes
 
@@ -39,6 +43,7 @@ _EPOCHS = 6
 _LEAST_STEPS = 300  # a small sample is gone through more often
 _BATCH = 64
 _CHUNK_WORDS = 1 << 18
+_FOLDS = 4  # of the sample; each is scored by weights fitted to the others
 
 
 def features(word: bytes) -> list[int]:
@@ -159,46 +164,73 @@ def score(weights: dict, texts: list[bytes]) -> np.ndarray:
     return probability(weights, pool(weights, *number_words(texts))[0]) if texts else np.zeros(0)
 
 
-def best_threshold(scores: np.ndarray, toxic: np.ndarray) -> float:
-    """The threshold with the highest F1, halfway to the next lower score; ``THRESHOLD`` below 10 toxic texts."""
-    if toxic.sum() < 10:
+def best_threshold(scores: np.ndarray, toxic: np.ndarray, n: np.ndarray | None = None) -> float:
+    """The threshold with the highest F1, halfway to the next lower score; ``THRESHOLD`` below 10 toxic texts.
+
+    ``n`` tells how many texts each entry stands for, else one.
+    """
+    n = np.ones(len(scores), np.int64) if n is None else n
+    if (toxic * n).sum() < 10:
         return THRESHOLD
     order = np.argsort(-scores, kind="stable")
-    hits = np.cumsum(toxic[order])
+    hits = np.cumsum((toxic * n)[order])
     last = np.append(np.diff(scores[order]) != 0, True)  # tied scores fall on one side
-    f1 = np.where(last, 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum()), 0)
+    f1 = np.where(last, 2 * hits / (np.cumsum(n[order]) + hits[-1]), 0)
     at = int(f1.argmax())
     lower = scores[order[at + 1]] if at + 1 < len(order) else 0.0
     return float((scores[order[at]] + lower) / 2)
 
 
+def count_scores(docs: DataFrame, labelled: DataFrame, weights: dict) -> pd.DataFrame:
+    """``lang, toxic, score, n``: how many ``labelled`` texts have each score, in steps of 1% of the odds.
+
+    Scores are joined to the labels, not texts, so no text is shuffled.
+    """
+    texts = docs.select("doc_id", "text", "lang").where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
+    score = F.least(F.greatest("toxicity", F.lit(1e-9)), F.lit(1 - 1e-9))
+    scored = score_toxicity(texts, weights, {}).select("doc_id", "lang", F.round(F.ln(score / (1 - score)), 2).alias("odds"))
+    found = scored.join(labelled, "doc_id").groupBy("lang", "toxic", "odds").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    return found.assign(score=1 / (1 + np.exp(-found["odds"].astype(float)))).drop(columns="odds")
+
+
 def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> tuple[dict, dict[str, float]]:
-    """Weights and thresholds by language, from up to ``SAMPLE_PER_CLASS`` labelled texts of each class.
+    """Weights from up to ``SAMPLE_PER_CLASS`` labelled texts of each class, thresholds by language from all of them.
 
     ``learn`` selects the rows of ``labels`` that may be used.  Unlabelled rows
-    and labels without a text are ignored.  Every fourth sampled text is kept
-    from the training to calibrate the thresholds.
+    and labels without a text are ignored.  The weights are fitted without
+    every fourth sampled text.  They score these and all labelled texts outside
+    the sample; the other sampled texts are scored by weights fitted without them.
     """
     labelled = labels.where(F.coalesce(learn, F.lit(False)) if learn is not None else F.lit(True))
     labelled = labelled.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)").distinct()
     chosen = labelled.where("toxic = 1").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_PER_CLASS).union(
         labelled.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(SAMPLE_PER_CLASS))
+    chosen = store(chosen, work_path(docs.sparkSession, "label-sample"))
     rows = docs.select("doc_id", "text", "lang").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     sample = rows.toPandas().sort_values(["doc_id", "text", "toxic"], ignore_index=True)
     texts = [x.encode() for x in sample["text"]]
     toxic = sample["toxic"].to_numpy(dtype=np.int64)
     if not texts:
         return {}, {}
-    aside = np.arange(len(texts)) % 4 == 3
-    weights = train([t for t, a in zip(texts, aside) if not a], toxic[~aside])
     # The sample has more toxic texts than the labelled rows: move the scores back to their share.
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
+    shift = 0.0
     if counts.get(0) and counts.get(1) and 0 < toxic.sum() < len(toxic):
-        weights["bias"] += math.log(counts[1] / counts[0] * (len(toxic) - toxic.sum()) / toxic.sum())
-    scores = score(weights, [t for t, a in zip(texts, aside) if a])
-    langs = sample["lang"][aside].to_numpy()
-    thresholds = {lang: best_threshold(scores[langs == lang], toxic[aside][langs == lang])
-                  for lang in set(langs) if isinstance(lang, str)}
+        shift = math.log(counts[1] / counts[0] * (len(toxic) - toxic.sum()) / toxic.sum())
+    scores, folds = np.zeros(len(texts)), np.arange(len(texts)) % _FOLDS
+    for fold in range(min(_FOLDS, len(texts)) if len(texts) > 1 else 0):
+        aside = folds == fold
+        weights = train([t for t, a in zip(texts, aside) if not a], toxic[~aside])
+        weights["bias"] += shift
+        scores[aside] = score(weights, [t for t, a in zip(texts, aside) if a])
+    if len(texts) == 1:
+        weights = train(texts, toxic)
+    known = sample[["lang", "toxic"]].assign(score=scores, n=1)
+    if max(counts.values()) > SAMPLE_PER_CLASS:
+        others = labelled.join(F.broadcast(chosen), ["doc_id", "toxic"], "left_anti")
+        known = pd.concat([known, count_scores(docs, others, weights)])
+    thresholds = {lang: best_threshold(*(rows[c].to_numpy() for c in ("score", "toxic", "n")))
+                  for lang, rows in known.groupby("lang")}
     return weights, thresholds
 
 
@@ -228,6 +260,6 @@ def score_toxicity(docs: DataFrame, weights: dict, thresholds: dict[str, float])
 
     scored = docs.select(*kept).mapInArrow(run, schema)
     limit = F.lit(THRESHOLD)
-    for lang, threshold in thresholds.items():  # a few languages of a bounded sample
+    for lang, threshold in thresholds.items():  # one for each language with labels
         limit = F.when(F.col("lang") == lang, threshold).otherwise(limit)
     return scored.withColumn("is_toxic", F.col("toxicity") >= limit)
