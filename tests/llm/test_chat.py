@@ -3,7 +3,7 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tidewater.llm.chat import as_records, escape, format_chats, parse, read_chats, render, unescape
+from tidewater.llm.chat import as_records, canonical_turns, escape, format_chats, parse, read_chats, render, unescape
 
 # Made up: pieces that look like control strings and escapes.
 PIECES = st.lists(st.sampled_from(["<|", "<\\|", "|>", "<|end|>", "[INST]", "[\\/INST]", "</s>", "<<SYS>>", "\\", "<", "é", "\n"]))
@@ -38,6 +38,25 @@ def test_rows_by_turn(spark):
     assert read_chats(format_chats(as_records(table.limit(0)))).count() == 0
 
 
+def test_fields_of_other_layouts_do_not_matter():
+    # Made up: a record of each layout, and one further field named like one of another layout.
+    records = [{"turn": 1, "role": "user", "text": "hi"}, {"messages": [{"role": "user", "content": "hi"}]},
+               {"conversations": [{"from": "human", "value": "hi"}]}, {"prompt": "hi", "completion": "yes"},
+               {"prompt": "hi", "response": "yes"}, {"question": "hi", "answer": "yes"},
+               {"instruction": "hi", "output": "yes"}, {"instruction": "hi", "input": "you", "output": "yes"},
+               {"system": "be kind", "prompt": "hi", "response": "yes"}]
+    layouts = [set(r) for r in records]
+    for record in records:
+        turns = canonical_turns(record)
+        assert turns
+        for name in set().union(*layouts) - {"messages", "conversations"} - set(record):
+            both = {*record, name}
+            if both not in layouts and not {"prompt", "completion", "response"} <= both:  # else it is a turn itself
+                assert canonical_turns({**record, name: "more"}) == turns
+    rows = {"turn": 2, "role": "user", "text": "hi", "system": None, "prompt": "x", "response": "y"}
+    assert canonical_turns(rows) == [(2, "user", "hi")]
+
+
 def test_layouts_give_the_same_turns(spark):
     # Made up: one exchange in several layouts, and records that fit none.
     records = [{"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": "yes"}]},

@@ -3,7 +3,8 @@ r"""Chat formatting: records of many layouts become one marked-up text each.
 Data sets keep conversations as lists of messages, as prompt and answer, as
 instruction, input and output, or as one row for each turn.  The nested field
 paths of a record are hashed to a schema fingerprint, which selects a
-declarative mapping to canonical turns (role and text).
+declarative mapping to canonical turns (role and text): the most specific one
+whose fields the record has, whatever other fields stand beside them.
 
 A turn is written as ``<|role|>text<|end|>``.  Control strings inside a text,
 of this template and of others in common use, get a backslash after their first
@@ -88,16 +89,26 @@ def field_paths(value: Any, prefix: str = "") -> set[str]:
 
 
 def fingerprint(paths: set[str]) -> str:
-    """Hash of the paths that any layout knows, so further fields do not matter."""
+    """Hash of the paths that any layout knows."""
     return hashlib.sha256("\n".join(sorted(paths & _KNOWN)).encode()).hexdigest()[:16]
 
 
-_MAPPINGS = {fingerprint(_layout_paths(layout)): layout for layout in LAYOUTS}
+# The most specific first: lists and rows of turns hold whole conversations, then the layouts with most fields.
+_BY_FIELDS = sorted(((_layout_paths(layout), layout) for layout in LAYOUTS), key=lambda x: (not x[1].each, -len(x[0])))
+_MAPPINGS: dict[str, Mapping | None] = {}  # by fingerprint, as records come
+
+
+def find_layout(paths: set[str]) -> Mapping | None:
+    """The most specific layout whose paths are all there."""
+    key = fingerprint(paths)
+    if key not in _MAPPINGS:
+        _MAPPINGS[key] = next((layout for own, layout in _BY_FIELDS if own <= paths), None)
+    return _MAPPINGS[key]
 
 
 def canonical_turns(record: dict) -> list[tuple[Any, str, str]] | None:
     """``order, role, text`` of each turn in a record; None if no layout fits."""
-    layout = _MAPPINGS.get(fingerprint(field_paths(record)))
+    layout = find_layout(field_paths(record))
     if layout is None:
         return None
     if layout.each:
