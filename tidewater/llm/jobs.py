@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from ..session import work_path
 from ..tables import load
-from . import chat, contamination, language_model, licenses, lines, mixing, near_duplicates, quality, tokens, toxicity
+from . import (chat, contamination, language_model, licenses, lines, mixing, near_duplicates, quality, search, tokens,
+               toxicity, vector_duplicates, whitening)
 
 
 def _fold_number(folds: int) -> Column:
@@ -95,3 +96,18 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs.select("doc_id", "text", "lang"), weights, thresholds)
     return scored.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "is_toxic")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 32 leading whitened components of every embedding."""
+    return whitening.whiten(load(spark, data_dir, "embeddings"))
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match the words of each benchmark item best."""
+    return search.rank_documents(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of every embedding to others of its label, and the smallest id of its group."""
+    return vector_duplicates.near_duplicate_vectors(load(spark, data_dir, "embeddings"))
