@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from tidewater.operators import kernels as KR
+from tidewater.operators.neighbours import similar_pairs
 from tidewater.plans import vectors
 
 
@@ -77,7 +78,7 @@ def test_landmarks_and_ridge(spark):
 
 def test_gram_density_and_median(spark):
     x, df = _vectors(spark, n=120)
-    pairs = {(r["i"], r["j"]): r["k"] for r in KR.rbf_gram(df, 3.0, 0.2, slice_rows=32).collect()}
+    pairs = {(r["i"], r["j"]): r["k"] for r in similar_pairs(df, 3.0, 0.2, block_rows=32).collect()}
     k = _exact(x, 3.0)
     expected = {(i, j) for i in range(120) for j in range(i + 1, 120) if k[i, j] >= 0.2}
     assert set(pairs) == expected

@@ -3,12 +3,12 @@
 Vectors stay distributed as ``(vec_id, features array<double>)``.  Only
 parameters whose size is set by the caller reach the driver: random Fourier
 weights (D x d), landmark matrices (m x m) and normal equations (D x D or
-m x m).  Feature maps run in Arrow-batched pandas tasks; exact all-pairs
-quantities (Frobenius errors, thresholded Gram entries, distance
-histograms) run over *block pairs*: rows are hashed into blocks, each block is
-sent to the groups of its block pairs, and each group reduces its pair inside
-one task, slice by slice, emitting only sums, histograms or the qualifying
-pairs, never one row per vector pair.
+m x m).  Feature maps run in Arrow-batched pandas tasks.  Exact quantities over
+all pairs (sums, Frobenius errors, distance histograms) run over *block pairs*:
+rows are hashed into blocks, each block is sent to the groups of its block
+pairs, and each group reduces its pair inside one task, slice by slice, never
+emitting one row per vector pair.  ``neighbours`` finds the pairs above a
+threshold, and ``ridge`` fits regressions with the exact kernel.
 """
 
 from __future__ import annotations
@@ -40,10 +40,10 @@ _BIN_WIDTH = 1e-3
 def split_valid(df: DataFrame, features: str = "features", dim: int = 10,
                 target: str | None = None) -> tuple[DataFrame, DataFrame]:
     """``(valid, quarantined)``: rows with a ``dim``-long vector without NULL elements
-    (and a non-null ``target`` if given), and the rest."""
+    (and a ``target`` that is neither null nor NaN, if given), and the rest."""
     ok = valid_vector(features, dim)
     if target is not None:
-        ok = ok & F.col(target).isNotNull()
+        ok = ok & F.col(target).isNotNull() & ~F.isnan(target)
     ok = F.coalesce(ok, F.lit(False))
     return df.where(ok), df.where(~ok)
 
@@ -59,7 +59,14 @@ def gaussian(sq: np.ndarray, sigma: float) -> np.ndarray:
 
 
 def sq_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Pairwise squared distances, clamped at 0."""
+    """Pairwise squared distances, clamped at 0.
+
+    Measured from the middle of ``b``, so vectors far from the origin lose no digits.
+    """
+    if len(b) == 0:
+        return np.zeros((len(a), 0))
+    centre = b.mean(0)
+    a, b = a - centre, b - centre
     d = (a * a).sum(1)[:, None] + (b * b).sum(1)[None, :] - 2.0 * a @ b.T
     return np.maximum(d, 0.0)
 
@@ -111,25 +118,6 @@ def block_pairs(df: DataFrame, slice_rows: int, fn: Callable[[pd.DataFrame, pd.D
     return keyed.groupBy("__pa", "__pb").applyInPandas(run, schema)
 
 
-def rbf_gram(valid: DataFrame, sigma: float, threshold: float, slice_rows: int = 2048,
-             id_col: str = "vec_id", features: str = "features") -> DataFrame:
-    """Every pair ``i < j`` with kernel value at or above ``threshold``: ``(i, j, k)``."""
-    def pairs(a: pd.DataFrame, b: pd.DataFrame, same: bool) -> pd.DataFrame:
-        xa, xb = _matrix(a[features]), _matrix(b[features])
-        ia, ib = a[id_col].to_numpy(), b[id_col].to_numpy()
-        if len(ia) == 0 or len(ib) == 0:
-            return pd.DataFrame({"i": [], "j": [], "k": []})
-        k = gaussian(sq_distances(xa, xb), sigma)
-        r, c = np.nonzero(k >= threshold)
-        i, j = ia[r], ib[c]
-        keep = i < j if same else i != j
-        i, j, kk = i[keep], j[keep], k[r, c][keep]
-        lo, hi = np.minimum(i, j), np.maximum(i, j)
-        return pd.DataFrame({"i": lo, "j": hi, "k": kk})
-    return block_pairs(valid.select(id_col, features), slice_rows, pairs,
-                       "i bigint, j bigint, k double", id_col)
-
-
 def _plain_sq_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Pairwise squared distances from the differences: 0 for equal vectors, however long they are."""
     out = np.zeros((len(a), len(b)))
@@ -321,34 +309,45 @@ def kernel_density(z: DataFrame, id_col: str = "vec_id", reference: DataFrame |
     return z.select(id_col, "z").mapInPandas(run, f"{id_col} bigint, density double")
 
 
-def exact_density(vectors: DataFrame, reference: DataFrame, sigma: float, slice_rows: int = 2048,
-                  id_col: str = "vec_id", features: str = "features") -> DataFrame:
-    """Mean Gaussian kernel of each vector to all vectors of ``reference``, without approximation.
+def kernel_sums(vectors: DataFrame, reference: DataFrame, sigma: float, weight: str | None = None,
+                slice_rows: int = 2048, id_col: str = "vec_id", features: str = "features",
+                sizes: tuple[int, int] | None = None) -> DataFrame:
+    """``total`` for each vector: its Gaussian kernel to every row of ``reference``, times ``weight``, added up.
 
     Both tables are hashed into blocks; each pair of blocks is one group, which
     adds up its kernel slice by slice and returns one sum for each vector.
+    ``sizes`` are the tables' row counts, if known.
     """
     tasks = vectors.sparkSession.sparkContext.defaultParallelism
-    n = reference.count()
-    own, other = (_block_count(rows, slice_rows, tasks) for rows in (vectors.count(), n))
+    own, other = (_block_count(rows, slice_rows, tasks) for rows in sizes or (vectors.count(), reference.count()))
 
-    def blocks(df: DataFrame, count: int, name: str, copies: int, copy: str) -> DataFrame:
+    def blocks(df: DataFrame, weight: Column, count: int, name: str, copies: int, copy: str) -> DataFrame:
         # Aliases keep the columns of two tables apart that were cut from one.
-        return df.select(F.col(id_col).alias(id_col), F.col(features).alias(features),
+        return df.select(F.col(id_col).alias(id_col), F.col(features).alias(features), weight.alias("__weight"),
                          F.pmod(F.xxhash64(id_col), F.lit(count)).cast("int").alias(name),
                          F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias(copy)).groupBy("__own", "__other")
 
     def add(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         sums = np.zeros(len(a))
-        x, y = _matrix(a[features]), _matrix(b[features])
+        x, y, w = _matrix(a[features]), _matrix(b[features]), b["__weight"].to_numpy(np.float64)
         for i in range(0, len(a), slice_rows):
             for j in range(0, len(b), slice_rows):
-                sums[i:i + slice_rows] += gaussian(sq_distances(x[i:i + slice_rows], y[j:j + slice_rows]), sigma).sum(1)
+                sums[i:i + slice_rows] += gaussian(
+                    sq_distances(x[i:i + slice_rows], y[j:j + slice_rows]), sigma) @ w[j:j + slice_rows]
         return pd.DataFrame({id_col: a[id_col], "total": sums})
 
-    pairs = blocks(vectors, own, "__own", other, "__other").cogroup(blocks(reference, other, "__other", own, "__own"))
-    return pairs.applyInPandas(add, f"{id_col} bigint, total double").groupBy(id_col).agg(
-        (F.sum("total") / F.lit(max(n, 1))).alias("density"))
+    one = F.lit(1.0)
+    pairs = blocks(vectors, one, own, "__own", other, "__other").cogroup(
+        blocks(reference, F.col(weight) if weight else one, other, "__other", own, "__own"))
+    return pairs.applyInPandas(add, f"{id_col} bigint, total double").groupBy(id_col).agg(F.sum("total").alias("total"))
+
+
+def exact_density(vectors: DataFrame, reference: DataFrame, sigma: float, slice_rows: int = 2048,
+                  id_col: str = "vec_id", features: str = "features") -> DataFrame:
+    """Mean Gaussian kernel of each vector to all vectors of ``reference``, without approximation."""
+    sizes = vectors.count(), reference.count()
+    sums = kernel_sums(vectors, reference, sigma, None, slice_rows, id_col, features, sizes)
+    return sums.select(id_col, (F.col("total") / F.lit(max(sizes[1], 1))).alias("density"))
 
 
 def normal_equations(z: DataFrame, target: str, fanout: int = 16) -> tuple[np.ndarray, np.ndarray, int]:

@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import kernels as KR
-from ..operators.common import store
+from ..operators.common import attach_row, store
+from ..operators.neighbours import similar_pairs
 from ..operators.ordering import with_row_index
+from ..operators.ridge import fit_exact_ridge, predict_exact_ridge
 from ..session import work_path
 from ..tables import load
 
@@ -57,7 +59,7 @@ FROM v, r
 
 def rbf_gram(spark: SparkSession, data_dir: str, sigma: float = 1.0, threshold: float = 0.5) -> DataFrame:
     """Every vector pair with Gaussian kernel at or above ``threshold``."""
-    return KR.rbf_gram(usable_vectors(spark, data_dir), sigma, threshold)
+    return similar_pairs(usable_vectors(spark, data_dir), sigma, threshold)
 
 
 def rbf_gram_dense(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +67,20 @@ def rbf_gram_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     return rbf_gram(spark, data_dir, SIGMA)
 
 
+def kernel_matches(spark: SparkSession, data_dir: str, sigma: float = SIGMA, threshold: float = 0.8,
+                   n_features: int = 2000) -> DataFrame:
+    """The reference vectors most like each of the last fifth of the vectors.
+
+    Each match has its exact kernel entry and what Fourier and Nystrom features make of it.
+    """
+    reference, new, _, _ = _split_holdout(usable_vectors(spark, data_dir))
+    omega, b = KR.rff_weights(DIM, n_features, sigma, SEED)
+    marks = KR.landmark_matrix(KR.select_landmarks(reference, LANDMARKS, "stride")).reshape(-1, DIM)
+    maps = {"k_fourier": KR.fourier_mapper(omega, b), "k_nystrom": KR.nystrom_mapper(marks, sigma)}
+    matches = similar_pairs(new, sigma, threshold, reference, maps)
+    return matches.withColumnsRenamed({"i": "vec_id", "j": "reference_id"})
+
+
 def median_bandwidth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bandwidth ``sqrt(median pairwise squared distance / 2)`` and the pair count."""
     return KR.median_bandwidth(usable_vectors(spark, data_dir))
@@ -166,6 +182,18 @@ def holdout_mse(spark: SparkSession, data_dir: str, m: int = LANDMARKS, sigma: f
                       F.lit(n_test).cast("bigint").alias("test_rows"), "mse")
 
 
+def exact_kernel_regression(spark: SparkSession, data_dir: str, sigma: float = 1.0, lam: float = 0.01) -> DataFrame:
+    """Predictions for the last fifth of the usable rows by ridge regression with the exact kernel on the rest.
+
+    The weight of every training row is stored with its id.
+    """
+    train, test, _, _ = _split_holdout(usable_vectors(spark, data_dir, need_target=True))
+    model = fit_exact_ridge(train, "target", sigma, lam)
+    predicted = test.select("vec_id", "target").join(predict_exact_ridge(model, test, sigma), "vec_id")
+    predicted = store(predicted, work_path(spark, "ridge-predictions"))
+    return attach_row(predicted, predicted.agg(F.avg((F.col("target") - F.col("prediction")) ** 2).alias("mse")))
+
+
 def kernel_error(spark: SparkSession, data_dir: str, m: int = LANDMARKS, sigma: float = SIGMA) -> DataFrame:
     """Relative Frobenius error of the Nystrom approximation over all vector pairs."""
     valid = usable_vectors(spark, data_dir)
