@@ -1,7 +1,7 @@
 """Near-duplicate embeddings: spherical k-means cells, compared block by block.
 
-Equal vectors are reduced to one first.  Cell centres come from a sample of at
-most ``SAMPLE`` vectors, and every vector gets a home in the cell with the most
+Equal vectors are reduced to one first.  Cell centres come from a sample of
+about ``SAMPLE`` vectors, and every vector gets a home in the cell with the most
 similar centre.  It also visits those cells of lower number that may be home to
 a near duplicate, so a pair that a border divides meets exactly once.
 
@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators.blocks import block_slices, pair_blocks
 from ..operators.common import store
+from ..operators.neighbours import sample_about
 from ..session import work_path
 from ..shipping import ship_by_value
 from .components import connected_components
@@ -77,9 +79,9 @@ def _centres(classes: DataFrame) -> dict[int, np.ndarray]:
     """Cell centres by length of vector, from a sample by hash.  Lengths outside the sample have one cell."""
     cells = min(MAX_CELLS, math.ceil(math.sqrt(classes.count()) / 4))
     by_length: dict[int, list[bytes]] = {}
-    for row in classes.select("unit").orderBy(F.xxhash64("unit"), "unit").limit(SAMPLE).collect():
+    for row in sample_about(classes, SAMPLE, "unit").select("unit").collect():
         by_length.setdefault(len(row[0]) // 8, []).append(bytes(row[0]))
-    return {length: spherical_means(np.frombuffer(b"".join(units)).reshape(-1, length), cells)
+    return {length: spherical_means(np.frombuffer(b"".join(sorted(units))).reshape(-1, length), cells)
             for length, units in by_length.items()}
 
 
@@ -128,14 +130,7 @@ def _compare(min_cosine: float):
         node, copies = rows["node"].to_numpy(), rows["copies"].to_numpy()
         units = unpacked(rows["unit"], "<f8", len(rows["unit"][0].as_py()) // 8)
         links, roots = np.zeros(len(node), np.int64), np.arange(len(node))
-        home = np.flatnonzero((block == first[0]) & ~visitor)
-        others = np.flatnonzero(visitor if first[0] == second[0] else block == second[0])
-        pairs = [(home[i:i + _SLICE], others[j:j + _SLICE], False)
-                 for i in range(0, len(home), _SLICE) for j in range(0, len(others), _SLICE)]
-        if first[0] == second[0]:
-            pairs += [(home[i:i + _SLICE], home[j:j + _SLICE], i == j)
-                      for i in range(0, len(home), _SLICE) for j in range(i, len(home), _SLICE)]
-        for a, b, same in pairs:
+        for a, b, same in block_slices(first[0], second[0], block, visitor, _SLICE):
             near = units[a] @ units[b].T >= min_cosine
             if same:
                 near = np.triu(near, 1)
@@ -153,25 +148,10 @@ def _links(classes: DataFrame, min_cosine: float) -> DataFrame:
     spark = classes.sparkSession
     cell = ["label", "length", "cell"]
     seated = store(_seated(classes, _centres(classes), min_cosine), work_path(spark, "vector-cells"))
-    seated = seated.withColumn("length", F.octet_length("unit"))
-    sizes = seated.select("label", "length", F.posexplode("cells").alias("place", "cell")).groupBy(*cell).agg(
-        F.count_if(F.col("place") == 0).alias("homes"), F.count_if(F.col("place") > 0).alias("visits"))
-    crowded = store(
-        sizes.where(F.col("homes") + F.col("visits") > BLOCK).select(
-            *cell, F.ceil(F.col("homes") / BLOCK).cast("int").alias("homes"),
-            F.ceil(F.col("visits") / BLOCK).cast("int").alias("visits")), work_path(spark, "crowded-cells"))
-    seats = seated.select("label", "length", "node", "copies", "unit", F.posexplode("cells").alias("place", "cell"))
-    seats = seats.join(crowded, cell, "left").withColumns({
-        "visitor": F.col("place") > 0, "homes": F.coalesce("homes", F.lit(1)), "visits": F.coalesce("visits", F.lit(0))})
-    spread = F.xxhash64("node")
-    block = F.when(~F.col("visitor"), F.pmod(spread, F.greatest("homes", F.lit(1)))).when(
-        F.col("visits") > 0, F.col("homes") + F.pmod(spread, F.greatest("visits", F.lit(1)))).otherwise(0)
-    met = F.col("homes") + F.when(F.col("visitor"), 0).otherwise(F.col("visits"))
-    seats = seats.where("homes > 0").withColumn("block", block.cast("int")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), (met - 1).cast("int"))))
-    seats = seats.withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
-    return seats.select(*cell, "first", "second", "block", "visitor", "node", "copies", "unit").groupBy(
-        *cell, "first", "second").applyInArrow(_compare(min_cosine), "node bigint, links bigint, hub bigint")
+    seats = seated.select("label", F.octet_length("unit").alias("length"), F.posexplode("cells").alias("place", "cell"),
+                          "node", "copies", "unit").withColumn("visitor", F.col("place") > 0).drop("place")
+    return pair_blocks(seats, cell, F.xxhash64("node"), BLOCK).groupBy(*cell, "first", "second").applyInArrow(
+        _compare(min_cosine), "node bigint, links bigint, hub bigint")
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, id_col: str = "vec_id",
