@@ -6,8 +6,10 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from tidewater.operators import grid
 from tidewater.operators import windows as W
 from tidewater.plans import activity, forecast, retail
+from tidewater.tables import load
 
 
 def _plan(df) -> str:
@@ -43,3 +45,14 @@ def test_epoch_micros_ignores_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     expected = int((dt.datetime(2024, 3, 31, 2, 30, 0, 250001) - dt.datetime(1970, 1, 1)).total_seconds() * 1e6)
     assert got == [expected, 0]
+
+
+def test_a_stored_field_is_read_alone(spark, sf_dir, tmp_path):
+    stored = grid.store_forecasts(load(spark, sf_dir, "forecast_grid"), str(tmp_path / "store"))
+    wanted = stored.where("run_time = timestamp_ntz'2024-01-15 12:00:00'")
+    field = grid.grid_select(wanted, "t", "isobaricInhPa", 500)
+    plan = _plan(field)
+    assert "PartitionFilters: [isnotnull(run_time" in plan and "PushedFilters: []" in plan
+    scan = field._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.selectedPartitions().partitionCount() == 1
+    assert field.count() == forecast.grid_select(spark, sf_dir).where("run_time = timestamp_ntz'2024-01-15 12:00:00'").count()

@@ -11,7 +11,7 @@ indices.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import units as U
@@ -169,3 +169,53 @@ def latitude_band_series(analysis: DataFrame, variable: str, lat_min: float, lat
                           & F.col("value").isNotNull())
     return (rows.groupBy("valid_time", U.wrap_longitude("lon").alias("lon_w"))
                 .agg(F.avg("value").alias("band_mean"), F.count(F.lit(1)).alias("cells")))
+
+
+# ------------------------------------------------------------------ stored runs
+
+STORE_LAYOUT = ["run_time", "level_type", "level", "variable"]
+_FILES_PER_FIELD = 16
+
+
+def store_forecasts(df: DataFrame, folder: str) -> DataFrame:
+    """Write every forecast row once, in a folder for each run and field, and return the stored table.
+
+    The rows of a folder are dealt by member and step, so a large field is
+    written by several tasks.
+    """
+    once = df.select(*FIELD_COLS).dropDuplicates(GRID_KEYS)
+    part = F.pmod(F.xxhash64("member", "step_hours"), F.lit(_FILES_PER_FIELD))
+    once.repartition(*STORE_LAYOUT, part).write.mode("errorifexists").partitionBy(*STORE_LAYOUT).parquet(folder)
+    return read_forecasts(df.sparkSession, folder, once)
+
+
+def read_forecasts(spark: SparkSession, folder: str, like: DataFrame) -> DataFrame:
+    """The stored table, with the column types of ``like``.
+
+    Filters on run, level and variable choose folders: the files of other runs
+    and fields are neither listed nor read.
+    """
+    kinds = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in like.select(*FIELD_COLS).schema)
+    return spark.read.schema(kinds).parquet(folder).select(*FIELD_COLS)
+
+
+def inventory(stored: DataFrame) -> DataFrame:
+    """``present`` and ``missing`` cells of every forecast, field and step, also where the table has no row.
+
+    Expected are all fields, steps and cells found anywhere, for every run and
+    member.  A null or NaN value counts as missing.
+    """
+    field = ["level_type", "level", "variable"]
+    keys = ["run_time", "member", *field, "step_hours"]
+    usable = F.col("value").isNotNull() & ~F.isnan("value")
+    found = stored.groupBy(*keys).agg(F.count_if(usable).alias("present"))
+    # One row: the kinds of fields and steps, and how many cells the grid has.
+    kinds = found.agg(F.collect_set(F.struct(*field)).alias("fields"), F.collect_set("step_hours").alias("steps"))
+    cells = stored.select("lat", "lon").distinct().agg(F.count(F.lit(1)).alias("cells"))
+    expected = attach_row(attach_row(stored.select("run_time", "member").distinct(), kinds), cells)
+    expected = expected.withColumn("field", F.explode("fields")).withColumn("step_hours", F.explode("steps"))
+    expected = expected.select("run_time", "member", "field.*", "step_hours", "cells")
+    present = F.coalesce("present", F.lit(0))
+    missing = F.col("cells") - present
+    return expected.join(found, keys, "left").select(
+        *keys, present.alias("present"), missing.alias("missing"), (missing == 0).alias("complete"))

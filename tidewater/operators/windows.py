@@ -24,11 +24,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .moments import joined, state_columns, states_so_far
+
 DAY_US = 86_400_000_000
 HOUR_US = 3_600_000_000
 
 
-
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a timestamp's wall-clock value.
 
@@ -94,44 +95,22 @@ def running_stats(df: DataFrame, key: str, order: list[str], value: str, keep: l
                     .rowsBetween(Window.unboundedPreceding, 0)
     carry_key = [] if key in keep else [key]
     local = base.select(*keep, *carry_key, "__b",
-                        F.count(v).over(running).alias("__nl"),
-                        F.avg(v).over(running).alias("__ml"),
-                        (F.var_pop(v).over(running) * F.count(v).over(running)).alias("__m2l"),
-                        F.min(v).over(running).alias("__minl"),
-                        F.max(v).over(running).alias("__maxl"))
-    # Bucket summaries and exclusive prefixes over earlier buckets (small table).
-    buckets = base.groupBy(key, "__b").agg(F.count(v).alias("nb"), F.avg(v).alias("mb"),
-                                           (F.var_pop(v) * F.count(v)).alias("m2b"),
-                                           F.min(v).alias("minb"), F.max(v).alias("maxb"))
-    by_key = Window.partitionBy(key).orderBy("__b")
-    before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    shift = F.first("mb").over(by_key.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    prefix = (buckets.withColumn("__c", shift)
-                     .select(key, "__b",
-                             F.coalesce(F.sum("nb").over(before), F.lit(0)).alias("__np"),
-                             F.sum(F.col("nb") * (F.col("mb") - F.col("__c"))).over(before).alias("__s1"),
-                             F.sum(F.col("m2b") + F.col("nb") * (F.col("mb") - F.col("__c")) ** 2)
-                              .over(before).alias("__s2"),
-                             F.col("__c"),
-                             F.min("minb").over(before).alias("__minp"),
-                             F.max("maxb").over(before).alias("__maxp")))
-    j = local.join(prefix, on=[key, "__b"], how="inner")
-    np_ = F.col("__np").cast("double")
-    nl = F.col("__nl").cast("double")
-    n = np_ + nl
-    mean_p = F.col("__c") + F.col("__s1") / np_
-    m2_p = F.col("__s2") - F.col("__s1") * F.col("__s1") / np_
-    delta = F.col("__ml") - mean_p
-    has_prefix = F.col("__np") > 0
-    mean = F.when(has_prefix, mean_p + delta * nl / n).otherwise(F.col("__ml"))
-    m2 = F.when(has_prefix, m2_p + F.col("__m2l") + delta * delta * np_ * nl / n).otherwise(F.col("__m2l"))
-    var = F.when(n > 1, F.greatest(m2, F.lit(0.0)) / (n - 1)).otherwise(F.lit(0.0))
-    return j.select(*keep,
-                    (F.col("__np") + F.col("__nl")).alias("n"),
-                    F.least(F.col("__minp"), F.col("__minl")).alias("run_min"),
-                    F.greatest(F.col("__maxp"), F.col("__maxl")).alias("run_max"),
+                        F.count(v).over(running).alias("__n"),
+                        F.avg(v).over(running).alias("__mean"),
+                        (F.var_pop(v).over(running) * F.count(v).over(running)).alias("__m2"),
+                        F.min(v).over(running).alias("__min"),
+                        F.max(v).over(running).alias("__max"))
+    # What came before each bucket, from one row for each (small table).
+    buckets = states_so_far(base.groupBy(key, "__b").agg(*state_columns(v)), [key], "__b", "__before_", with_own=False)
+    buckets = buckets.select(key, "__b", *(c for c in buckets.columns if c.startswith("__before_")))
+    j = local.join(buckets, on=[key, "__b"], how="inner")
+    mean, m2 = joined(*(F.col(f"{part}{c}") for part in ("__before_", "__") for c in ("n", "mean", "m2")))
+    n = F.col("__before_n") + F.col("__n")
+    return j.select(*keep, n.alias("n"),
+                    F.least("__before_min", "__min").alias("run_min"),
+                    F.greatest("__before_max", "__max").alias("run_max"),
                     mean.alias("run_mean"),
-                    var.alias("run_variance"))
+                    F.when(n > 1, m2 / (n - 1)).otherwise(F.lit(0.0)).alias("run_variance"))
 
 
 def sliding_time_mean(df: DataFrame, key: str, ts: str, value: str, span_us: int,
@@ -150,3 +129,28 @@ def sliding_time_mean(df: DataFrame, key: str, ts: str, value: str, span_us: int
                 .withColumn("window_mean", F.avg(v).over(frame))
                 .where(~F.col("__carry"))
                 .select(*keep, "window_count", "window_mean"))
+
+
+def sessions(df: DataFrame, key: str, order: list[str], gap_us: int, last: str, chunk_us: int = DAY_US) -> DataFrame:
+    """Runs of each key's rows without a gap of ``gap_us`` or more: start, end, number of events and the last ``last``.
+
+    Rows are first put together within time buckets, so a busy key is spread
+    over many tasks; only the bucket's sessions are then joined across edges.
+    """
+    t = epoch_micros(order[0])
+    rows = df.withColumn("__t", t).withColumn("__b", F.floor(F.col("__t") / F.lit(chunk_us)))
+
+    def cut(parts: DataFrame, group: list[str], by: list[str], end: str) -> DataFrame:
+        """Adds ``__run``, the number of the run within ``group``."""
+        line = Window.partitionBy(*group).orderBy(*by)
+        opens = F.coalesce(F.col("__t") - F.lag(end).over(line) >= gap_us, F.lit(True))
+        return parts.withColumn("__opens", opens.cast("int")).withColumn("__run", F.sum("__opens").over(line))
+
+    place = F.struct(*order)
+    local = cut(rows, [key, "__b"], order, "__t").groupBy(key, "__b", "__run").agg(
+        F.min("__t").alias("__t"), F.max("__t").alias("__end"), F.min(order[0]).alias("session_start"),
+        F.max(order[0]).alias("session_end"), F.count(F.lit(1)).alias("events"), F.max_by(last, place).alias("__last"))
+    return cut(local.drop("__run"), [key], ["__t"], "__end").groupBy(key, "__run").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        ((F.max("__end") - F.min("__t")) / 1_000_000).alias("length_seconds"),
+        F.sum("events").alias("events"), F.max_by("__last", "__t").alias(f"last_{last}")).drop("__run")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ..operators import forecast as FC
 from ..operators import grid as G
 from ..operators.ordering import concat as union_all
+from ..session import work_path
 from ..tables import load
 
 RUNS = (dt.datetime(2024, 1, 15, 0, 0), dt.datetime(2024, 1, 15, 12, 0))
@@ -310,3 +311,20 @@ JOIN a AS p ON (p.variable, p.level_type, p.level, p.lat, p.lon) = (m.variable,
       AND p.valid_time = m.run_time
 GROUP BY ALL
 """
+
+
+def forecast_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the runs into a store laid out by run and field, and count the missing cells of each field and step."""
+    return G.inventory(G.store_forecasts(load(spark, data_dir, "forecast_grid"), work_path(spark, "forecast-store")))
+
+
+FORECAST_INVENTORY_SQL = """
+WITH g AS (SELECT DISTINCT * FROM forecast_grid),
+e AS (SELECT * FROM (SELECT DISTINCT run_time, member FROM g), (SELECT DISTINCT level_type, level, variable FROM g),
+                    (SELECT DISTINCT step_hours FROM g), (SELECT count(DISTINCT (lat, lon)) AS cells FROM g)),
+p AS (SELECT run_time, member, level_type, level, variable, step_hours, count(*) AS present
+      FROM g WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY ALL)
+SELECT run_time, member, level_type, level, variable, step_hours, coalesce(present, 0) AS present,
+       cells - coalesce(present, 0) AS missing, cells = coalesce(present, 0) AS complete
+FROM e LEFT JOIN p USING (run_time, member, level_type, level, variable, step_hours)
+"""
