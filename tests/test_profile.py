@@ -74,3 +74,11 @@ def test_profile(table, spark):
     assert got["t"].mean is None and got["t"].top_values == ["b", "é", " a"]
     same = by_column(PR.profile_table(spark.createDataFrame([(5,), (5,)], "n int")))["n"]
     assert (same.mean, same.variance, same.skewness, same.kurtosis) == (5.0, 0.0, None, None)
+
+
+def test_an_empty_table_has_a_row_for_each_column(table):
+    nothing = table.where("false")
+    assert [tuple(r) for r in PR.column_footprint(nothing).collect()] == [
+        ("n", "bigint", 0, 0), ("x", "double", 0, 0), ("t", "string", 0, 0), ("*", None, 0, None)]
+    assert [r.recommended_type for r in PR.recommend_types(nothing).collect()] == ["bigint", "double", "string"]
+    assert [(r.missing, r.distinct, r.top_values) for r in PR.profile_table(nothing).collect()] == [(0, 0, [])] * 3

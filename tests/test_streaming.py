@@ -156,3 +156,13 @@ def test_stream_time_window_counts_every_on_time_row(spark, sf_dir, arrival_file
                 timely[start] = timely.get(start, 0) + 1
     for start, n in every.items():
         assert timely.get(start, 0) <= got.get(start, 0) <= n
+
+
+def test_many_batches_leave_one_state_row_for_each_key(spark, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "root")
+    log = spark.createDataFrame([(i, i % 3, "view", float(i)) for i in range(100)], "log_id long, user_id long, action string, value double")
+    log.repartition(100, "log_id").write.option("maxRecordsPerFile", 1).parquet(source)
+    got = SJ.stream_stats(spark, source, root, files_per_batch=4)
+    (action, *stats), = (tuple(r) for r in got.collect())
+    assert action == "view" and stats == pytest.approx([100, 0.0, 99.0, 49.5, 841.6667])
+    assert len(os.listdir(f"{root}/checkpoint/commits")) > 20 and os.listdir(root) == ["checkpoint"]

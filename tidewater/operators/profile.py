@@ -1,11 +1,10 @@
 """Table profiling and type narrowing.
 
-``column_values`` unpivots every column into ``(column, text, num)`` rows and
-counts each distinct value once per column (partial counts are formed in
-every task, so repeated values cost one row per task).  All per-column
-figures come from that table: distinct count, range, moments, longest text,
-byte footprint and frequent values.  Jobs that need it more than once store it
-first, so the profiled table is read once.
+Columns are unpivoted into rows of their own, numbers as numbers.  Ranges,
+moments, lengths and bytes (``column_figures``) are aggregates of which each task
+sends one row for a column.  Only distinct and frequent values
+(``column_values``) need the values themselves to be shuffled, each different one
+once for a task, and only those of the columns asked for.
 """
 
 from __future__ import annotations
@@ -43,69 +42,71 @@ def _clean(df: DataFrame, name: str) -> Column:
     return c
 
 
-def column_values(df: DataFrame) -> DataFrame:
-    """``(column, text, num, mult)``: each distinct value of each column with its row count.
-
-    NaN counts as NULL; NULL appears as ``text = NULL``.  ``num`` is the value as a
-    double for numeric columns.
-    """
+def _unpivoted(df: DataFrame, columns: list[str] | None, others: bool) -> DataFrame:
+    """``(column, missing, whole, num, text)`` for each row and column: integers in ``whole``, other numbers in
+    ``num``, text in ``text``, and so are dates and the like if ``others``.  NaN counts as missing."""
     fields = []
     for f in df.schema.fields:
-        v = _clean(df, f.name)
-        num = v.cast("double") if kind_of(f.dataType) == "numeric" else F.lit(None).cast("double")
-        fields.append(F.struct(F.lit(f.name).alias("column"), v.cast("string").alias("text"),
-                               num.alias("num")))
-    stacked = df.select(F.explode(F.array(*fields)).alias("__v")).select("__v.*")
-    return stacked.groupBy("column", "text").agg(F.first("num", ignorenulls=True).alias("num"),
-                                                 F.count(F.lit(1)).alias("mult"))
-
-
-def _stored_values(df: DataFrame) -> DataFrame:
-    return store(column_values(df), work_path(df.sparkSession, "column-values"))
-
-
-def column_summary(df: DataFrame, values: DataFrame | None = None) -> DataFrame:
-    """Per column: rows, nulls, distinct, numeric min/max, longest text, UTF-8 bytes,
-    and whether every value has at most three decimals and |v| < 10000.
-
-    ``values`` may pass in an existing ``column_values(df)`` so one shuffle serves both.
-    """
-    values = column_values(df) if values is None else values
-    t = F.col("text")
-    three_dec = F.when(t.isNotNull(), (F.round(F.col("num"), 3) == F.col("num")) & (F.abs(F.col("num")) < 10000))
+        if columns is None or f.name in columns:
+            v, place, kind = _clean(df, f.name), "text", kind_of(f.dataType)
+            if kind == "numeric":
+                place = "whole" if isinstance(f.dataType, INTEGER_TYPES) else "num"
+            elif kind == "other" and not others:
+                place = None
+            kinds = {"whole": "bigint", "num": "double", "text": "string"}
+            fields.append(F.struct(F.lit(f.name).alias("column"), v.isNull().alias("missing"), *(
+                (v if name == place else F.lit(None)).cast(kind).alias(name) for name, kind in kinds.items())))
+    if not fields:
+        return df.sparkSession.createDataFrame([], "column string, missing boolean, whole bigint, num double, text string")
+    return df.select(F.explode(F.array(*fields)).alias("__v")).select("__v.*")
+
+
+def column_values(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """``(column, missing, whole, num, text, mult)``: each different value of the columns (default: all) with its row count."""
+    keys = ["column", "missing", "whole", "num", "text"]
+    return _unpivoted(df, columns, others=True).groupBy(*keys).agg(F.count(F.lit(1)).alias("mult"))
+
+
+def distinct_counts(values: DataFrame) -> DataFrame:
+    """Per column of ``column_values``: different values, and the UTF-8 bytes of those that are text."""
     return values.groupBy("column").agg(
-        F.sum("mult").alias("rows"),
-        F.coalesce(F.sum(F.when(t.isNull(), F.col("mult"))), F.lit(0)).alias("nulls"),
-        F.count(t).alias("distinct"),
-        F.min("num").alias("min_value"), F.max("num").alias("max_value"),
-        F.max(F.length(t)).alias("max_len"),
-        F.coalesce(F.sum(F.octet_length(t) * F.col("mult")), F.lit(0)).alias("text_bytes"),
-        F.coalesce(F.sum(F.octet_length(t)), F.lit(0)).alias("distinct_text_bytes"),
-        F.coalesce(F.bool_and(three_dec), F.lit(True)).alias("short_decimals"))
-
-
-def _types_table(df: DataFrame) -> DataFrame:
-    spark = df.sparkSession
-    rows = [(f.name, i, f.dataType.simpleString(), kind_of(f.dataType)) for i, f in enumerate(df.schema.fields)]
-    return spark.createDataFrame(rows, "column string, __pos int, type string, kind string")
+        F.count_if(~F.col("missing")).alias("distinct"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)).alias("distinct_text_bytes"))
+
+
+def column_figures(df: DataFrame, moments: bool = False) -> DataFrame:
+    """Per column, with its type and kind: rows, nulls, numeric min/max, longest text, UTF-8 bytes of text, and
+    whether every number has at most three decimals and |v| < 10000; with ``moments``, those of numbers too."""
+    number, text = F.coalesce(F.col("whole").cast("double"), "num"), F.col("text")
+    short = (F.round(number, 3) == number) & (F.abs(number) < 10000)
+    found = {"rows": F.count(F.lit(1)), "nulls": F.count_if("missing"), "min_value": F.min(number), "max_value": F.max(number),
+             "max_len": F.max(F.length(text)), "text_bytes": F.coalesce(F.sum(F.octet_length(text)), F.lit(0)),
+             "short_decimals": F.coalesce(F.bool_and(short), F.lit(True))}
+    if moments:
+        several = F.count(number) > 1
+        found |= {"mean": F.avg(number), "variance": F.when(several, F.var_samp(number)),
+                  "std": F.when(several, F.stddev_samp(number)), "skewness": F.when(several, F.skewness(number)),
+                  "kurtosis": F.when(several, F.kurtosis(number))}
+    figures = _unpivoted(df, None, others=False).groupBy("column").agg(*(c.alias(name) for name, c in found.items()))
+    kinds = [(f.name, i, f.dataType.simpleString(), kind_of(f.dataType)) for i, f in enumerate(df.schema.fields)]
+    types = df.sparkSession.createDataFrame(kinds, "column string, __pos int, type string, kind string")
+    return types.join(figures, "column", "left").fillna({"rows": 0, "nulls": 0, "text_bytes": 0, "short_decimals": True})
 
 
 def column_ranges(df: DataFrame, samples: int = 5) -> DataFrame:
     """Per column: kind, numeric range, distinct count, longest text and a few sample values."""
-    all_values = _stored_values(df)
-    summary = column_summary(df, all_values).join(_types_table(df), on="column")
+    values = store(column_values(df), work_path(df.sparkSession, "column-values"))
     texts = [f.name for f in df.schema.fields if kind_of(f.dataType) == "string"]
-    values = all_values.where(F.col("text").isNotNull() & F.col("column").isin(texts))
-    picked = top_k_per_group(values, ["column"], [F.col("text").asc()], samples,
-                             F.xxhash64("text"), 16)
+    picked = top_k_per_group(values.where(F.col("text").isNotNull() & F.col("column").isin(texts)), ["column"],
+                             [F.col("text").asc()], samples, F.xxhash64("text"), 16)
     sample = picked.groupBy("column").agg(F.array_sort(F.collect_list("text")).alias("sample"))
+    summary = column_figures(df).join(distinct_counts(values), "column", "left")
     numeric = F.col("kind") == "numeric"
     string = F.col("kind") == "string"
     return (summary.join(sample, on="column", how="left")
                    .select("column", "kind",
                            F.when(numeric, F.col("min_value")).alias("min_value"),
                            F.when(numeric, F.col("max_value")).alias("max_value"),
-                           F.col("distinct").cast("bigint").alias("distinct"),
+                           F.coalesce("distinct", F.lit(0)).alias("distinct"),
                            F.when(string, F.col("max_len")).cast("int").alias("max_len"),
                            F.when(string, F.coalesce(F.col("sample"), F.array().cast("array<string>")))
                             .alias("sample"),
@@ -124,10 +125,10 @@ def _fixed_bytes(type_col: Column, rows: Column) -> Column:
 def column_footprint(df: DataFrame) -> DataFrame:
     """Logical bytes (fixed width x rows, or UTF-8 bytes of text), type and distinct per
     column, plus a total row ``'*'``."""
-    s = column_summary(df).join(_types_table(df), on="column")
+    s = column_figures(df).join(distinct_counts(column_values(df)), "column", "left")
     bytes_ = F.when(F.col("type") == "string", F.col("text_bytes")).otherwise(_fixed_bytes(F.col("type"), F.col("rows")))
     per_col = s.select("column", "type", bytes_.cast("bigint").alias("bytes"),
-                       F.col("distinct").cast("bigint").alias("distinct"), "__pos")
+                       F.coalesce("distinct", F.lit(0)).alias("distinct"), "__pos")
     total = per_col.agg(F.lit("*").alias("column"), F.lit(None).cast("string").alias("type"),
                         F.sum("bytes").cast("bigint").alias("bytes"), F.lit(None).cast("bigint").alias("distinct"),
                         F.lit(1 << 30).alias("__pos"))
@@ -145,10 +146,11 @@ def _smallest_integer(lo: Column, hi: Column) -> Column:
 def recommend_types(df: DataFrame, category_ratio: float = 0.5) -> DataFrame:
     """Narrowest type per column from its data (see module docs for the rules)."""
     # Integer ranges are exact in double up to 2**53, which decides every boundary below bigint.
-    s = column_summary(df).join(_types_table(df), on="column")
+    texts = [f.name for f in df.schema.fields if kind_of(f.dataType) == "string"]
+    s = column_figures(df).join(distinct_counts(column_values(df, texts)), "column", "left")
     t = F.col("type")
     integer = t.isin("tinyint", "smallint", "int", "bigint")
-    rec = (F.when(F.col("distinct") == 0, t)
+    rec = (F.when(F.col("nulls") == F.col("rows"), t)
             .when(integer, _smallest_integer(F.col("min_value"), F.col("max_value")))
             .when(t.isin("double", "float"), F.when(F.col("short_decimals"), F.lit("float")).otherwise(F.lit("double")))
             .when(t == "string", F.when(F.col("distinct") / F.col("rows") < F.lit(category_ratio), F.lit("category"))
@@ -204,7 +206,8 @@ def narrowed_bytes(df: DataFrame, new_types: dict[str, str]) -> DataFrame:
     distinct non-null values; other types cost their fixed width per row (or
     the UTF-8 bytes of their text).
     """
-    s = column_summary(df).join(_types_table(df), on="column")
+    dictionaries = [c for c, new_type in new_types.items() if new_type == "category"]
+    s = column_figures(df).join(distinct_counts(column_values(df, dictionaries)), "column", "left")
     spark = df.sparkSession
     chosen = spark.createDataFrame([(k, v) for k, v in new_types.items()], "column string, new_type string")
     s = s.join(F.broadcast(chosen), on="column", how="left") \
@@ -232,37 +235,21 @@ def type_savings(df: DataFrame, new_types: dict[str, str]) -> DataFrame:
                 .orderBy("__pos").drop("__pos"))
 
 
-def _moments(values: DataFrame) -> DataFrame:
-    """Mean, sample variance, population skewness and excess kurtosis of each numeric column.
-
-    ``values`` holds distinct values with their counts; deviations are taken
-    from the mean in a second pass, which loses no digits.
-    """
-    numbers = values.where(F.col("num").isNotNull())
-    n = F.sum("mult").cast("double")
-    means = numbers.groupBy("column").agg(n.alias("n"), (F.sum(F.col("num") * F.col("mult")) / n).alias("mean"))
-    off = F.col("num") - F.col("mean")  # one row of means for each column
-    sums = numbers.join(F.broadcast(means), "column").groupBy("column", "n", "mean").agg(
-        *(F.sum(F.col("mult") * F.pow(off, F.lit(float(p)))).alias(f"m{p}") for p in (2, 3, 4)))
-    variance = F.when(F.col("n") >= 2, F.col("m2") / (F.col("n") - 1))
-    spread = F.when((F.col("n") >= 2) & (F.col("m2") > 0), F.col("m2") / F.col("n"))
-    return sums.select("column", "mean", variance.alias("variance"), F.sqrt(variance).alias("std"),
-                       (F.col("m3") / F.col("n") / F.pow(spread, F.lit(1.5))).alias("skewness"),
-                       (F.col("m4") / F.col("n") / (spread * spread) - 3).alias("kurtosis"))
+def _as_text(df: DataFrame) -> Column:
+    """A value of ``column_values`` as text, as its column would show it."""
+    single = [f.name for f in df.schema.fields if isinstance(f.dataType, T.FloatType)]
+    number = F.when(F.col("column").isin(single), F.col("num").cast("float").cast("string")).otherwise(F.col("num").cast("string"))
+    return F.coalesce("text", F.col("whole").cast("string"), number)
 
 
 def profile_table(df: DataFrame, top: int = 5) -> DataFrame:
     """Per column: missing count, mean, sample variance, std, population skewness and
     excess kurtosis (numeric columns), distinct count and the ``top`` most frequent values."""
-    all_values = _stored_values(df)
-    values = all_values.where(F.col("text").isNotNull())
-    order = [F.col("mult").desc(), F.col("num").asc_nulls_last(), F.col("text").asc()]
-    topv = top_k_per_group(values, ["column"], order, top, F.xxhash64("text"), 16, rank_out="__r")
-    tops = topv.groupBy("column").agg(F.array_sort(F.collect_list(F.struct("__r", "text"))).alias("__t")) \
-               .select("column", F.transform("__t", lambda s: s["text"]).alias("top_values"))
-    s = column_summary(df, all_values).join(_types_table(df), on="column")
-    return (s.join(_moments(all_values), on="column", how="left").join(tops, on="column", how="left")
-             .select("column", F.col("nulls").cast("bigint").alias("missing"), "mean", "variance", "std",
-                     "skewness", "kurtosis", F.col("distinct").cast("bigint").alias("distinct"),
-                     F.coalesce("top_values", F.array().cast("array<string>")).alias("top_values"), "__pos")
-             .orderBy("__pos").drop("__pos"))
+    values = store(column_values(df), work_path(df.sparkSession, "column-values"))
+    order = [F.col("mult").desc(), F.col("whole").asc(), F.col("num").asc(), F.col("text").asc()]
+    frequent = top_k_per_group(values.where("NOT missing"), ["column"], order, top, F.xxhash64("whole", "num", "text"), 16, rank_out="__r")
+    frequent = frequent.groupBy("column").agg(F.array_sort(F.collect_list(F.struct("__r", _as_text(df).alias("text")))).alias("top"))
+    s = column_figures(df, moments=True).join(distinct_counts(values), "column", "left").join(frequent, "column", "left")
+    return s.orderBy("__pos").select(
+        "column", F.col("nulls").alias("missing"), "mean", "variance", "std", "skewness", "kurtosis",
+        F.coalesce("distinct", F.lit(0)).alias("distinct"), F.coalesce("top.text", F.array().cast("array<string>")).alias("top_values"))

@@ -32,6 +32,7 @@ from .ordering import concat, top_k_per_group
 ship_by_value(__name__)
 
 _KMV_ROWS = 1_000_000
+_COPIES = 1 << 16
 
 
 # ---------------------------------------------------------------- Bloom filter
@@ -264,7 +265,10 @@ def reservoir_sample(df: DataFrame, k: int, seed: int, by: list[str] | None = No
     values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]  # a hash skips nulls
     hashed = df.select("*", F.xxhash64(*values).alias("__row"), F.xxhash64(F.lit(1), *values).alias("__check"))
     copies = hashed.groupBy(*by, *row).agg(F.count(F.lit(1)).alias("__n"))
-    drawn = copies.select(*by, *row, F.explode(F.sequence(F.lit(1).cast("long"), "__n")).alias("__copy"))
+    # A row may be repeated very often, so its copies are numbered in stretches.
+    stretches = copies.select(*by, *row, "__n", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__n") - 1, F.lit(_COPIES))).alias("__at"))
+    numbers = F.sequence(F.col("__at") + 1, F.least("__n", F.col("__at") + _COPIES))
+    drawn = stretches.select(*by, *row, F.explode(numbers).alias("__copy"))
     drawn = drawn.withColumn("__priority", F.xxhash64(F.lit(seed), *row, "__copy"))
     order = [F.col(c) for c in ("__priority", *row, "__copy")]
     chosen = top_k_per_group(drawn, by, order, k, F.col("__copy") + F.col("__row"), 64) if by \

@@ -3,8 +3,8 @@
 Each function takes the source folder and a ``root`` folder for its
 checkpoint, state and sink, runs until every present file is consumed, and
 returns the result after all input so far.  State is bounded by the
-operator: per-key aggregates, sketch cells, a k-row sample, per-batch digests
-of at most ``2 * compression`` centroids, or the last ``w`` values per key.
+operator: per-key aggregates, sketch cells, a k-row sample, one digest of
+at most ``2 * compression`` centroids, or the last ``w`` values per key.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from ..operators import tdigest as TD
 from ..operators.windows import epoch_micros
 from ..shipping import ship_by_value
 from .runner import (
-    AlternatingState, batch_writer, file_stream, last_batch, latest_per_key, read_batches, run_until_done)
+    AlternatingState, batch_writer, file_stream, keep_state, last_batch, read_batches, run_until_done)
 
 ship_by_value(__name__)
 
@@ -35,32 +35,21 @@ def _paths(root: str) -> tuple[str, str]:
     return f"{root}/checkpoint", f"{root}/sink"
 
 
-def _run_update(agg: DataFrame, root: str) -> str:
-    checkpoint, sink = _paths(root)
-    run_until_done(agg.writeStream.outputMode("update").foreachBatch(batch_writer(sink)), checkpoint)
-    return sink
-
-
 def stream_stats(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """All-history count, min, max, mean and sample variance of ``value`` per action."""
     events = file_stream(spark, source, ACTIVITY_SCHEMA, files_per_batch)
     v = F.col("value")
-    agg = (events.where(v.isNotNull()).groupBy("action")
-                 .agg(F.count(v).alias("n"), F.min(v).alias("min"), F.max(v).alias("max"),
-                      F.avg(v).alias("mean"), F.var_samp(v).alias("variance")))
-    sink = _run_update(agg, root)
-    final = latest_per_key(spark, sink, "action string, n bigint, min double, max double, mean double, "
-                                        "variance double", ["action"])
-    return final.withColumn("variance", F.coalesce(F.col("variance"), F.lit(0.0)))
+    state = keep_state(events.where(v.isNotNull()).groupBy("action").agg(F.var_samp(v), F.min(v), F.max(v)), _paths(root)[0])
+    variance = F.when(F.col("n") > 1, F.col("m2") / (F.col("n") - 1)).otherwise(F.lit(0.0))
+    return state.select("action", F.col("n").cast("bigint").alias("n"), "min", "max", F.col("avg").alias("mean"),
+                        variance.alias("variance"))
 
 
 def stream_net_counts(spark: SparkSession, source: str, root: str, files_per_batch: int = 1) -> DataFrame:
     """Turnstile counts: running sum of signed ``delta`` per user."""
     events = file_stream(spark, source, ACTIVITY_SCHEMA, files_per_batch)
-    agg = (events.where(F.col("delta").isNotNull()).groupBy("user_id")
-                 .agg(F.sum("delta").cast("bigint").alias("net_items")))
-    sink = _run_update(agg, root)
-    return latest_per_key(spark, sink, "user_id bigint, net_items bigint", ["user_id"])
+    state = keep_state(events.where(F.col("delta").isNotNull()).groupBy("user_id").agg(F.sum("delta")), _paths(root)[0])
+    return state.select("user_id", F.col("sum").alias("net_items"))
 
 
 def stream_hll(spark: SparkSession, source: str, root: str, p: int = 12, files_per_batch: int = 1) -> DataFrame:
@@ -72,10 +61,8 @@ def stream_hll(spark: SparkSession, source: str, root: str, p: int = 12, files_p
     rank = F.when(rest == 0, F.lit(low + 1)).otherwise(F.lit(low + 1) - F.length(F.bin(rest)))
     regs = (events.where(F.col("user_id").isNotNull())
                   .select("action", F.shiftright(h, low).cast("int").alias("register"), rank.alias("rank"))
-                  .groupBy("action", "register").agg(F.max("rank").cast("int").alias("rank")))
-    sink = _run_update(regs, root)
-    final = latest_per_key(spark, sink, "action string, register int, rank int", ["action", "register"])
-    return K.hll_estimate(final, p, by=["action"])
+                  .groupBy("action", "register").agg(F.max("rank")))
+    return K.hll_estimate(keep_state(regs, _paths(root)[0]).withColumnRenamed("max", "rank"), p, by=["action"])
 
 
 def stream_bloom(spark: SparkSession, source: str, root: str, probes: DataFrame, probe_col: str,
@@ -84,11 +71,9 @@ def stream_bloom(spark: SparkSession, source: str, root: str, probes: DataFrame,
     events = file_stream(spark, source, ACTIVITY_SCHEMA, files_per_batch)
     words = (events.where(F.col("user_id").isNotNull())
                    .select(F.explode(K.bloom_positions("user_id", m, k)).alias("__pos"))
-                   .groupBy(F.shiftright("__pos", 6).alias("word"))
-                   .agg(F.bit_or(F.expr("shiftleft(1L, CAST(__pos & 63 AS INT))")).alias("bits")))
-    sink = _run_update(words, root)
-    bits = latest_per_key(spark, sink, "word bigint, bits bigint", ["word"])
-    return K.bloom_probe(probes, probe_col, bits, m, k)
+                   .select(F.shiftright("__pos", 6).alias("word"), F.expr("shiftleft(1L, CAST(__pos & 63 AS INT))").alias("bits"))
+                   .groupBy("word").agg(F.bit_or("bits")))
+    return K.bloom_probe(probes, probe_col, keep_state(words, _paths(root)[0]).withColumnRenamed("bit_or", "bits"), m, k)
 
 
 def stream_count_min(spark: SparkSession, source: str, root: str, probes: DataFrame, probe_col: str,
@@ -134,17 +119,17 @@ def stream_reservoir(spark: SparkSession, source: str, root: str, k: int = 1000,
 
 def stream_tdigest(spark: SparkSession, source: str, root: str, qs: list[float], compression: float = 100.0,
                    files_per_batch: int = 1) -> DataFrame:
-    """Quantiles so far from per-batch digests (keyed by batch id, so replays overwrite) merged at the end."""
+    """Quantiles so far from one digest, into which each batch's is merged."""
     events = file_stream(spark, source, ACTIVITY_SCHEMA, files_per_batch)
     checkpoint, sink = _paths(root)
+    state = AlternatingState(spark, f"{sink}/state", TD.DIGEST_SCHEMA)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        TD.tdigest_build(batch, "value", compression).write.mode("overwrite") \
-            .parquet(f"{sink}/batch_id={batch_id}")
+        digest, before = TD.tdigest_build(batch, "value", compression), state.before(batch_id)
+        state.save(digest if before is None else TD.merge_digests(before.unionByName(digest), compression), batch_id)
 
     run_until_done(events.writeStream.foreachBatch(step), checkpoint)
-    digests = read_batches(spark, sink, TD.DIGEST_SCHEMA).drop("batch_id")
-    return TD.tdigest_quantiles(TD.merge_digests(digests, compression), qs)
+    return TD.tdigest_quantiles(state.latest(last_batch(spark, checkpoint)), qs)
 
 
 def _last_w(w: int):
@@ -162,8 +147,7 @@ def _last_w(w: int):
             order = np.lexsort((ids, t))[-w:]
             t, ids, vals = t[order], ids[order], vals[order]
         state.update((t.tolist(), ids.tolist(), vals.tolist()))
-        yield pd.DataFrame({"user_id": [key[0]], "window_mean": [float(vals.mean())],
-                            "window_fill": [int(len(vals))]})
+        yield pd.DataFrame({"user_id": [key[0]]})
     return update
 
 
@@ -174,11 +158,13 @@ def stream_sliding_mean(spark: SparkSession, source: str, root: str, w: int = 5,
     events = file_stream(spark, source, ACTIVITY_SCHEMA, files_per_batch)
     rows = (events.where(F.col("value").isNotNull())
                   .select("user_id", "log_id", "value", epoch_micros("ts").alias("__t")))
-    out = rows.groupBy("user_id").applyInPandasWithState(
-        _last_w(w), "user_id bigint, window_mean double, window_fill int",
-        "t array<bigint>, ids array<bigint>, vals array<double>", "update", GroupStateTimeout.NoTimeout)
-    sink = _run_update(out, root)
-    return latest_per_key(spark, sink, "user_id bigint, window_mean double, window_fill int", ["user_id"])
+    last = rows.groupBy("user_id").applyInPandasWithState(
+        _last_w(w), "user_id bigint", "t array<bigint>, ids array<bigint>, vals array<double>", "update",
+        GroupStateTimeout.NoTimeout)
+    values = F.col("groupState.vals")
+    total = F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
+    return keep_state(last, _paths(root)[0]).select(
+        "user_id", (total / F.size(values)).alias("window_mean"), F.size(values).alias("window_fill"))
 
 
 def stream_time_window(spark: SparkSession, source: str, root: str, length: str = "1 hour",

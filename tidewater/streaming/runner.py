@@ -1,10 +1,9 @@
-"""Running file streams to completion with durable progress and idempotent sinks.
+"""Running file streams to completion with durable progress and bounded state.
 
 Every job reads a folder of files with a declared schema (``maxFilesPerTrigger``
-makes several micro-batches), keeps its progress and state in a checkpoint
-folder, and writes each micro-batch's output to ``<sink>/batch_id=<n>`` with
-overwrite: a micro-batch replayed after a failure rewrites its own folder and
-is never counted twice.  Calling a job again with the same folders resumes
+makes several micro-batches) and keeps its progress and state in a checkpoint
+folder.  Results of all rows so far are read from that state, never from the
+output of earlier batches.  Calling a job again with the same folders resumes
 from the checkpoint and reads only files it has not seen.
 """
 
@@ -12,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,11 +42,14 @@ def read_batches(spark: SparkSession, sink: str, schema: str) -> DataFrame:
     return spark.read.schema(f"{schema}, batch_id bigint").parquet(sink)
 
 
-def latest_per_key(spark: SparkSession, sink: str, schema: str, keys: list[str]) -> DataFrame:
-    """The most recent emitted row of every key (outputs of update-mode aggregations)."""
-    rows = read_batches(spark, sink, schema)
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("__r", F.row_number().over(w)).where(F.col("__r") == 1).drop("__r", "batch_id")
+def keep_state(aggregated: DataFrame, checkpoint: str) -> DataFrame:
+    """Run a stateful stream to its end and return its state: one row for each key, however many batches there were.
+
+    The columns are the grouping keys and what the aggregates keep, under the
+    names Spark gives them.  No output is written beside the checkpoint.
+    """
+    run_until_done(aggregated.writeStream.outputMode("update").format("noop"), checkpoint)
+    return aggregated.sparkSession.read.format("statestore").load(checkpoint).select("key.*", "value.*")
 
 
 _BATCH = "__batch"
