@@ -136,3 +136,48 @@ def test_matches_with_their_approximations(spark, sf_dir):
     place = {v: i for i, v in enumerate(ids)}
     a, b = (z(x[[place[v] for v in got[c]]]) for c in ("vec_id", "reference_id"))
     assert np.allclose(got.k_nystrom, (a * b).sum(1), atol=1e-9)
+
+
+def test_selection_tries_every_candidate_and_tests_the_best(spark, sf_dir):
+    ids, x, y = usable(spark, sf_dir)
+    t = len(x) * 4 // 5
+    f = t * 4 // 5
+
+    def mse(n, rows, sigma, lam):
+        m = min(100, n)
+        z = KR.nystrom_mapper(x[[i * (n - 1) // (m - 1) for i in range(m)]], sigma)
+        w = np.linalg.solve(z(x[:n]).T @ z(x[:n]) + lam * np.eye(m), z(x[:n]).T @ y[:n])
+        return ((y[rows] - z(x[rows]) @ w) ** 2).mean()
+
+    got = vectors.kernel_ridge_selection(spark, sf_dir).toPandas()
+    assert len(got) == 12 and got.chosen.sum() == 1
+    expected = [mse(f, slice(f, t), r.sigma, r["lambda"]) for _, r in got.iterrows()]
+    assert np.allclose(got.validation_mse, expected, rtol=1e-3)
+    best = got[got.chosen].iloc[0]
+    assert best.validation_mse == got.validation_mse.min()
+    assert best.test_mse == pytest.approx(mse(t, slice(t, None), best.sigma, best["lambda"]), rel=1e-3)
+    assert got[~got.chosen].test_mse.isna().all()
+
+
+def test_fourier_ridge_job(spark, sf_dir):
+    ids, x, y = usable(spark, sf_dir)
+    n = len(x) * 4 // 5
+    omega, b = KR.rff_weights(10, 1000, 3.0, 42)
+    z = KR.fourier_map(x, omega, b)
+    w = np.linalg.solve(z[:n].T @ z[:n] + 1e-3 * np.eye(1000), z[:n].T @ y[:n])
+    row = vectors.kernel_ridge_rff_holdout(spark, sf_dir).first()
+    assert row.mse == pytest.approx(((z[n:] @ w - y[n:]) ** 2).mean(), rel=1e-4)
+    assert row.baseline_mse == pytest.approx(((y[n:] - y[:n].mean()) ** 2).mean())
+
+
+def test_accuracy_report_has_every_method_and_budget(spark, sf_dir):
+    rows = {(r.method, r.budget): r for r in vectors.kernel_accuracy_report(spark, sf_dir, budgets=(20, 80), seeds=(1, 2)).collect()}
+    x = np.stack(vectors.usable_vectors(spark, sf_dir).toPandas().features)
+    k = plain_kernel(x, x, 3.0)
+    for method, sampler in (("fourier", KR.rff_weights), ("orthogonal", KR.orf_weights)):
+        errors = []
+        for seed in (1, 2):
+            z = KR.fourier_map(x, *sampler(10, 20, 3.0, seed))
+            errors.append(np.linalg.norm(k - z @ z.T) / np.linalg.norm(k))
+        assert (rows[method, 20].mean_error, rows[method, 20].std_error) == pytest.approx((np.mean(errors), np.std(errors, ddof=1)))
+    assert len(rows) == 6 and rows["nystrom", 80].mean_error < rows["nystrom", 20].mean_error

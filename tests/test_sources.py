@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -159,3 +160,15 @@ def test_format_report_measures_what_is_written(spark):
     got = {r["format"]: r for r in FS.write_formats(spark.range(5000), _scratch(), AI.write_arrow_ipc).collect()}
     assert set(got) == {"csv", "parquet_snappy", "parquet_zstd", "parquet_none", "arrow_ipc"}
     assert got["csv"].ratio_to_csv == 1.0 and got["arrow_ipc"].bytes > 5000 * 8
+
+
+def test_csv_becomes_parquet_with_the_same_rows(spark, monkeypatch):
+    df = _odd_rows(spark).where("id <> 3").repartition(2)
+    csv = FS.write_csv(df, f"{_scratch()}/csv")
+    folder = f"{_scratch()}/copy"
+    monkeypatch.setattr(PF, "work_path", lambda spark, name: folder)
+    row = PF.csv_to_parquet_convert(spark, csv).first()
+    written = sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**/*.parquet", recursive=True))
+    assert (row.rows, row["columns"], row.parquet_bytes) == (3, 5, written)
+    back, read = spark.read.parquet(folder), FS.read_csv(spark, csv)
+    assert back.dtypes == read.dtypes and sorted(back.collect()) == sorted(read.collect())

@@ -386,18 +386,19 @@ def weights_frame(spark: SparkSession, w: np.ndarray) -> DataFrame:
 
 
 def predict(z: DataFrame, w: np.ndarray, id_col: str = "vec_id", extra: list[str] | None = None) -> DataFrame:
-    """``prediction = z . w`` per row; ``w`` has the feature count's size and travels with the task."""
+    """``prediction = z . w`` per row, or an array of them if ``w`` has a column for each of several models."""
     extra = extra or []
+    kind = "double" if w.ndim == 1 else "array<double>"
     extra_schema = "".join(f", {c} double" for c in extra)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf):
-                out = pd.DataFrame({id_col: pdf[id_col].to_numpy(), "prediction": _matrix(pdf["z"]) @ w})
+                out = pd.DataFrame({id_col: pdf[id_col].to_numpy(), "prediction": list(_matrix(pdf["z"]) @ w)})
                 for c in extra:
                     out[c] = pdf[c].to_numpy()
                 yield out
-    return z.select(id_col, "z", *extra).mapInPandas(run, f"{id_col} bigint, prediction double{extra_schema}")
+    return z.select(id_col, "z", *extra).mapInPandas(run, f"{id_col} bigint, prediction {kind}{extra_schema}")
 
 
 # ------------------------------------------------------------ approximation error

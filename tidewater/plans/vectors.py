@@ -194,6 +194,40 @@ def exact_kernel_regression(spark: SparkSession, data_dir: str, sigma: float = 1
     return attach_row(predicted, predicted.agg(F.avg((F.col("target") - F.col("prediction")) ** 2).alias("mse")))
 
 
+def kernel_ridge_selection(spark: SparkSession, data_dir: str, sigmas=(1.0, 3.0, 10.0), lams=(0.001, 0.01, 0.1, 1.0),
+                           m: int = LANDMARKS) -> DataFrame:
+    """Errors of Nystrom ridge for each bandwidth and regularisation on held-back training rows, and the best one's test error.
+
+    One pass over the fitting rows serves all regularisations of a bandwidth.
+    The chosen model's weights, landmarks and parameters are stored.
+    """
+    train, test, _, _ = _split_holdout(usable_vectors(spark, data_dir, need_target=True))
+    fitting, validation, _, _ = _split_holdout(train)
+
+    def models(rows: DataFrame, sigma: float, lams) -> tuple[np.ndarray, dict[float, np.ndarray]]:
+        marks = KR.landmark_matrix(KR.select_landmarks(rows, m, "stride"))
+        gram, rhs, _ = KR.normal_equations(KR.nystrom_features(rows, marks, sigma, extra=["target"]), "target")
+        return marks, {lam: KR.ridge_solve(gram, rhs, lam) for lam in lams}
+
+    def error(rows: DataFrame, marks: np.ndarray, sigma: float, weights: dict[float, np.ndarray]) -> list[float | None]:
+        z = KR.nystrom_features(rows, marks, sigma, extra=["target"])
+        many = KR.predict(z, np.stack(list(weights.values()), axis=1), extra=["target"])
+        squares = [F.avg((F.col("target") - F.get("prediction", F.lit(i))) ** 2) for i in range(len(weights))]
+        return list(many.agg(*squares).first())
+
+    found = [(sigma, lam, mse) for sigma in sigmas for fitted in [models(fitting, sigma, lams)]
+             for lam, mse in zip(lams, error(validation, fitted[0], sigma, fitted[1]))]
+    sigma, lam, _ = min(found, key=lambda x: (x[2] is None, x[2], x[0], x[1]))
+    marks, weights = models(train, sigma, [lam])
+    root = work_path(spark, "chosen-ridge")
+    chosen = KR.weights_frame(spark, weights[lam]).withColumns({"sigma": F.lit(sigma), "lambda": F.lit(lam)})
+    chosen.write.parquet(f"{root}/weights")
+    spark.createDataFrame(list(enumerate(marks.tolist())), "landmark int, features array<double>").write.parquet(f"{root}/landmarks")
+    test_mse = error(test, marks, sigma, weights)[0]
+    rows = [(s, x, mse, (s, x) == (sigma, lam), test_mse if (s, x) == (sigma, lam) else None) for s, x, mse in found]
+    return spark.createDataFrame(rows, "sigma double, lambda double, validation_mse double, chosen boolean, test_mse double")
+
+
 def kernel_error(spark: SparkSession, data_dir: str, m: int = LANDMARKS, sigma: float = SIGMA) -> DataFrame:
     """Relative Frobenius error of the Nystrom approximation over all vector pairs."""
     valid = usable_vectors(spark, data_dir)
