@@ -2,6 +2,7 @@ import base64
 import random
 import re
 
+import pytest
 from tidewater.llm.quality import quality_report
 
 
@@ -35,16 +36,42 @@ def test_counts_match_a_plain_count(documents, odd_rows):
     assert found == sorted(((d, *plain_counts(t)) for d, t in rows), key=str)
 
 
-def test_bands_keep_prose_and_reject_noise_and_repeats(documents):
+def noise(rng, size):
+    """Made up: encoded random bytes in words of 40 letters."""
+    text = base64.b64encode(rng.randbytes(size)).decode()
+    return " ".join(text[i:i + 40] for i in range(0, size, 40))
+
+
+@pytest.fixture(scope="module")
+def good_texts(spark, sf_dir):
+    """Texts of every language that are labelled as good and pass the counted rules."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    good = docs.join(spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1").select("doc_id"), "doc_id")
+    failed = {r.doc_id for r in quality_report(good).where("base_failed").collect()}
+    return [(r.text, r.lang) for r in good.orderBy("doc_id").collect() if r.doc_id not in failed]
+
+
+def test_bands_keep_prose_of_every_language_and_length(documents, good_texts):
+    texts = [text for text, _ in good_texts]
+    for lang in {lang for _, lang in good_texts}:
+        own = [text for text, of in good_texts if of == lang]
+        texts += ["\n".join(own[:n]) for n in (2, 10, 100)]
+    # Made up: an alphabet of two bytes each.
+    texts += [text.translate({ord("a") + i: 0x430 + i for i in range(26)}) for text in texts[:50]]
+    rejected = quality_report(documents(list(enumerate(texts)))).where("NOT kept AND NOT base_failed")
+    assert len({lang for _, lang in good_texts}) == 4 and rejected.count() == 0
+
+
+def test_bands_reject_noise_and_repetition_at_every_length(documents, good_texts):
     rng = random.Random(6)
-    noise = base64.b64encode(rng.randbytes(9000)).decode()
-    rows = [(i, prose(rng, n)) for i, n in enumerate((12, 60, 300, 2000, 9000))]
-    rows += [(10, " ".join(noise[i:i + 40] for i in range(0, len(noise), 40)))]
-    rows += [(11, " ".join(f"item {i % 10} of the list costs {i} coins" for i in range(3000)))]
-    rows += [(12, prose(rng, 1000) + " " + " ".join(noise[i:i + 40] for i in range(0, len(noise), 40)))]
+    prose = "\n".join(text for text, _ in good_texts)
+    rows = [(size, noise(rng, size)) for size in (1000, 5000, 20_000, 200_000)]
+    rows += [(1 + n, " ".join(f"item {i % 10} of the list costs {i} coins" for i in range(n))) for n in (30, 300, 3000, 30_000)]
+    rows += [(2, "".join(f"{w} {w} {w} {w} " for w in prose[:400].split())),
+             (3, prose[:6000] + " " + noise(rng, 3000)),  # a bad end
+             (4, prose[:120_000] + " " + noise(rng, 29_000) + " " + prose[:30_000])]  # a long bad stretch
     kept = {r.doc_id: r.kept for r in quality_report(documents(rows)).collect()}
-    assert [kept[i] for i in range(5)] == [True] * 5
-    assert [kept[i] for i in (10, 11, 12)] == [False] * 3
+    assert kept == {i: False for i, _ in rows}
 
 
 def test_empty_table(documents):

@@ -3,7 +3,8 @@
 A text that zstandard shrinks far more than prose of its length repeats
 itself; one that it hardly shrinks is noise, such as encoded data.  Both
 limits depend on length, since short texts compress less.  Fixed chunks are
-tested beside the whole text, so a long document cannot hide a bad part.
+tested beside the whole text, the last one from its end, so a long document
+cannot hide a bad part.
 """
 
 from __future__ import annotations
@@ -21,10 +22,15 @@ from .texts import as_bytes
 
 ship_by_value(__name__)
 
-# Bytes from, least and greatest ratio of plain to compressed size.
-BANDS = ((0, 0.0, 5.0), (256, 1.15, 5.0), (1024, 1.4, 5.0), (4096, 1.7, 6.0), (65536, 1.8, 8.0))
+# From so many bytes: the least bytes and the most characters for each compressed byte.  Prose stays well inside.
+# Characters, since alphabets of two or three bytes each would else look repetitive.
+BANDS = ((0, 0.0, 1.8), (128, 0.0, 2.0), (256, 1.15, 2.2), (512, 1.3, 2.4), (1024, 1.4, 2.5), (4096, 1.7, 2.6),
+         (16384, 1.8, 2.75), (65536, 1.9, 3.1), (1 << 20, 1.9, 3.6))
 CHUNK = 4096
-MAX_BAD_CHUNKS = 0.25  # share of a text's whole chunks
+MAX_BAD_CHUNKS = 0.25  # share of a text's chunks
+MAX_BAD_RUN = 3  # chunks in a row
+
+_FOLLOWING = bytes(range(0x80, 0xC0))  # bytes of UTF-8 that start no character
 
 _COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -46,19 +52,23 @@ def repeated_words(words: list[bytes], window: int = 5) -> int:
     return int(np.count_nonzero(np.cumsum(edges[:-1])))
 
 
-def in_band(size: int, ratio: float, bands: tuple = BANDS) -> bool:
-    low, high = next((low, high) for least, low, high in reversed(bands) if size >= least)
-    return low <= ratio <= high
+def in_band(text: bytes, packer: zstandard.ZstdCompressor) -> bool:
+    """Whether the text compresses as prose of its length does."""
+    low, high = next((low, high) for least, low, high in reversed(BANDS) if len(text) >= least)
+    packed = len(packer.compress(text))
+    return low * packed <= len(text) and len(text.translate(None, _FOLLOWING)) <= high * packed
 
 
-def compression(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, float]:
-    """Ratio of the whole text, and the share of its whole chunks that are outside their band."""
-    if not text:
-        return 1.0, 0.0
-    whole = len(text) / len(packer.compress(text))
-    starts = range(0, len(text) - CHUNK + 1, CHUNK)
-    bad = sum(not in_band(CHUNK, CHUNK / len(packer.compress(text[at:at + CHUNK]))) for at in starts)
-    return whole, bad / max(1, len(starts))
+def bad_chunks(text: bytes, packer: zstandard.ZstdCompressor) -> tuple[float, int]:
+    """The share of a text's chunks outside their band, and the most of them in a row."""
+    starts = [*range(0, len(text) - CHUNK + 1, CHUNK)]
+    if starts and len(text) % CHUNK:
+        starts.append(len(text) - CHUNK)
+    bad = longest = run = 0
+    for at in starts:
+        run = 0 if in_band(text[at:at + CHUNK], packer) else run + 1
+        bad, longest = bad + (run > 0), max(longest, run)
+    return bad / max(1, len(starts)), longest
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
@@ -77,10 +87,11 @@ def quality_report(docs: DataFrame) -> DataFrame:
         lines = [line for line in text.split(b"\n") if line.strip()]
         n, repeats = len(words), repeated_words(words)
         failed = n < 10 or 100 * repeats > 20 * n
-        ratio, bad = compression(text, packer)
+        ratio = len(text) / max(1, len(packer.compress(text)))
+        bad, run = bad_chunks(text, packer)
         return (n, len(b"".join(words).decode("utf-8", "replace")), len(text) - len(text.translate(None, b"#*$%&|<>")),
                 len(lines) - len(set(lines)), repeats, failed,
-                not failed and in_band(len(text), ratio) and bad <= MAX_BAD_CHUNKS, ratio, bad)
+                not failed and in_band(text, packer) and bad <= MAX_BAD_CHUNKS and run <= MAX_BAD_RUN, ratio, bad)
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = zstandard.ZstdCompressor(level=3)
