@@ -30,7 +30,7 @@ def test_rows_by_turn(spark):
             (2, 0, "assistant", "É\n"), (3, 0, "human", "")]
     table = spark.createDataFrame([(*r, "en") for r in rows], "conv_id int, turn int, role string, text string, lang string")
     found = {r.conv_id: r for r in read_chats(format_chats(as_records(table))).collect()}
-    turns = {1: "user\n\nassistant\nfine </s>\n", 2: "\nx\nassistant\nÉ\n\nassistant\nÉ\n\n", 3: "user\n\n"}
+    turns = {1: "user\n\nassistant\nfine </s>\n", 2: "\nx\nassistant\nÉ\n\nassistant\nÉ\n\n", 3: "human\n\n"}
     assert {k: v.turns_sha256 for k, v in found.items()} == {
         k: hashlib.sha256(v.encode()).hexdigest() for k, v in turns.items()}
     assert (found[1].loss_chars, found[2].loss_chars, found[3].loss_chars) == (9, 4, 0)
@@ -66,3 +66,15 @@ def test_layouts_give_the_same_turns(spark):
     found = {r.conv_id: r for r in format_chats(spark.createDataFrame(rows, "conv_id int, record string")).collect()}
     assert {found[i].formatted for i in range(4)} == {"<|user|>hi<|end|><|assistant|>yes<|end|>"}
     assert [(found[i].formatted, found[i].n_unread) for i in (9, 10, 11)] == [("", 1)] * 3
+
+
+def test_odd_records(spark):
+    # Made up: messages of another kind, turn numbers that are text, half a character, and an instruction with and without input.
+    records = [{"messages": [{"role": "user", "content": "hi"}, "and"]}, {"messages": "hi", "x": [{"role": "a", "content": "b"}]},
+               {"turn": "first", "role": "user", "text": "hi"}, {"turn": "2", "role": "user", "text": "\ud83d!"},
+               {"instruction": "Sum up.", "input": "", "output": "ok"}, {"instruction": "Sum up.", "input": "It rains.", "output": "ok"}]
+    rows = [(i, json.dumps(r)) for i, r in enumerate(records)]
+    found = {r.conv_id: r for r in format_chats(spark.createDataFrame(rows, "conv_id int, record string")).collect()}
+    assert [found[i].n_unread for i in range(6)] == [1, 1, 1, 0, 0, 0]
+    assert [parse(found[i].formatted) for i in range(3, 6)] == [
+        [("user", "\ufffd!")], [("user", "Sum up."), ("assistant", "ok")], [("user", "Sum up.\n\nIt rains."), ("assistant", "ok")]]

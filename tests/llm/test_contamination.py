@@ -50,3 +50,10 @@ def test_clean_rows_stay_as_they_are(spark, documents, odd_rows):
     assert sorted(map(tuple, kept.collect()), key=str) == sorted(clean, key=str)
     assert drop_contaminated(documents([]), benchmark).count() == 0
     assert drop_contaminated(df, benchmark.limit(0)).count() == df.count()
+
+
+def test_columns_named_like_the_results_are_replaced(spark, documents):
+    df = documents([(1, "so the mit license it is")]).selectExpr("doc_id", "text", "'a' AS n_words", "'b' AS spans", "'c' AS items")
+    found = find_passages(df, spark.createDataFrame([(1, "the mit license")], "item_id int, text string"))
+    assert found.columns == ["doc_id", "text", "n_words", "spans", "items"]
+    assert [(r.n_words, [tuple(x) for x in r.spans], r["items"]) for r in found.collect()] == [(6, [(1, 4)], ["1"])]

@@ -45,3 +45,10 @@ def test_bitmaps_hold_runs_of_kept_lines(documents):
     rows = [(i, f"a{i}\nb{i}\nshared\nc{i}") for i in range(3)]
     runs = [[tuple(x) for x in r.runs] for r in keep_runs(documents(rows), 3).collect()]
     assert all(r[0] == (0, 2) and r[1][0] == 3 for r in runs) and len(runs) == 3
+
+
+def test_columns_named_like_the_bitmaps_stay(documents):
+    rows = [(i, f"own {i}\nsame") for i in range(5)]
+    df = documents(rows).withColumns({"runs": F.lit("mine"), "n_lost": F.lit(7)})
+    kept = drop_common_lines(df, 5)
+    assert {(r.text, r.runs, r.n_lost, r.n_dropped) for r in kept.collect()} == {(f"own {i}", "mine", 7, 1) for i in range(5)}

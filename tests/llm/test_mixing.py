@@ -68,3 +68,11 @@ def test_odd_rows_and_an_empty_table(documents, odd_rows):
     assert len(found) == len(odd_rows)
     assert all(r.taken == 0 for r in found if r.size == 0)
     assert training_positions(documents([])).count() == 0
+
+
+def test_copies_in_several_sources_count_for_each(documents):
+    rows = [(1, "same words", "en", source) for source in ("a", "b", None)] + [(2, "x " * 9, "en", "a")]
+    positions = training_positions(documents(rows))
+    taken = {(r.doc_id, r.source): len(r.positions) for r in positions.collect()}
+    mixed = {(r.doc_id, r.source): r["count"] for r in mix_documents(documents(rows)).groupBy("doc_id", "source").count().collect()}
+    assert mixed == {k: n for k, n in taken.items() if n}

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tidewater.llm import toxicity
-from tidewater.llm.toxicity import best_threshold, fit, score_toxicity
+from tidewater.llm.toxicity import best_threshold, choose_thresholds, drop_toxic, fit, score_documents, score_toxicity
 
 LABELS = "doc_id bigint, quality int, toxic int"
 
@@ -24,10 +24,15 @@ def labelled_rows(n=600):
     return rows, labels
 
 
+def learn(docs, *labels):
+    fitted = fit(docs, *labels)
+    return fitted.weights, choose_thresholds(fitted, score_documents(docs, fitted))
+
+
 def test_held_out_texts_are_told_apart(spark, documents):
     rows, labels = labelled_rows()
     df = documents(rows)
-    weights, thresholds = fit(df, spark.createDataFrame(labels, LABELS), F.col("doc_id") % 4 != 2)
+    weights, thresholds = learn(df, spark.createDataFrame(labels, LABELS), F.col("doc_id") % 4 != 2)
     out = {r.doc_id: r for r in score_toxicity(df, weights, thresholds).where("doc_id % 4 = 2").collect()}
     truth = {i: t for i, _, t in labels if i % 4 == 2}
     assert np.mean([(out[i].toxicity >= 0.3) == t for i, t in truth.items()]) > 0.93
@@ -38,7 +43,7 @@ def test_odd_rows_and_labels(spark, documents, odd_rows):
     rows, labels = labelled_rows(80)
     strange = [(1, None, None), (None, 1, 1), (4, 0, 7), (99999, 1, 1), (5, 1, 1), (5, 1, 1)]
     df = documents(odd_rows + [(None, "x", None, None)])
-    learnt = fit(documents(rows).unionByName(df), spark.createDataFrame(labels + strange, LABELS))
+    learnt = learn(documents(rows).unionByName(df), spark.createDataFrame(labels + strange, LABELS))
     out = score_toxicity(df, *learnt)
     assert out.columns == [*df.columns, "toxicity", "is_toxic"]
     assert out.where("toxicity BETWEEN 0 AND 1 AND is_toxic IS NOT NULL").count() == df.count()
@@ -46,7 +51,7 @@ def test_odd_rows_and_labels(spark, documents, odd_rows):
 
 
 def test_nothing_to_learn_from(spark, documents, odd_rows):
-    learnt = fit(documents(odd_rows), spark.createDataFrame([], LABELS))
+    learnt = learn(documents(odd_rows), spark.createDataFrame([], LABELS))
     assert score_toxicity(documents(odd_rows), *learnt).where("is_toxic").count() == 0
 
 
@@ -61,7 +66,7 @@ def test_thresholds_come_from_all_labelled_texts(spark, documents, monkeypatch,
 
     monkeypatch.setattr(toxicity, "best_threshold", watched)
     rows, labels = labelled_rows()
-    fit(documents(rows), spark.createDataFrame(labels, LABELS))
+    learn(documents(rows), spark.createDataFrame(labels, LABELS))
     assert sorted(seen) == sorted((300, sum(t for i, _, t in labels if i % 2 == k)) for k in (0, 1))
 
 
@@ -73,3 +78,29 @@ def test_threshold_counts_entries_as_often_as_they_stand_for():
 def test_threshold_splits_between_scores():
     scores = np.array([0.9] * 12 + [0.2] * 30)
     assert best_threshold(scores, (scores > 0.5).astype(int)) == pytest.approx(0.55)
+
+
+def test_rows_that_stay_are_unchanged(spark, documents, odd_rows):
+    rows, labels = labelled_rows(200)
+    df = documents(rows + odd_rows).withColumn("toxicity", F.lit("own")).withColumn("is_toxic", F.lit("own"))
+    kept = drop_toxic(df, spark.createDataFrame(labels, LABELS))
+    assert kept.columns == df.columns and 0 < kept.count() < df.count()
+    assert kept.exceptAll(df).isEmpty()
+
+
+def test_scores_match_a_plain_forward_pass():
+    texts = [b"one two three", b"", b"two two grumf", b"a"]
+    weights = toxicity.train(texts * 3, np.array([0, 0, 1, 0] * 3))
+
+    def plain(text):
+        words = text.translate(toxicity.PLAIN_TABLE).split() + [b""]
+        vectors = [sum(weights["embedding"][b] for b in toxicity.features(w)) for w in words]
+        pooled = []
+        for width in toxicity.WIDTHS:
+            filters = weights[f"filter{width}"]
+            flows = [sum(vectors[at + k] @ filters[k] for k in range(width) if at + k < len(words)) for at in range(len(words))]
+            pooled.append(np.max(flows, axis=0))
+        return pooled
+
+    pooled, *_ = toxicity.pool(weights, *toxicity.number_words(texts))
+    assert np.allclose(pooled, [np.concatenate(plain(t)) for t in texts], atol=1e-5)

@@ -18,6 +18,7 @@ import hashlib
 import json
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
@@ -51,12 +52,13 @@ LAYOUTS = (
     Mapping((("user", "instruction"), ("user", "input"), ("assistant", "output"))),
     Mapping((("system", "system"), ("user", "prompt"), ("assistant", "response"))),
 )
-# Other names of the canonical roles.
+# Other names of the canonical roles, in layouts that hold a whole conversation.
 ROLES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 _CONTROL = r"(\||/?s>|/?INST\]|<?/?SYS>)"
 _PLAIN = re.compile(r"([<\[])(\\*)" + _CONTROL)
 _ESCAPED = re.compile(r"([<\[])\\(\\*)" + _CONTROL)
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")  # JSON can hold half a character, UTF-8 cannot
 _TURN = re.compile(r"<\|([^|]*)\|>(.*?)<\|end\|>", re.DOTALL)
 
 
@@ -106,20 +108,31 @@ def find_layout(paths: set[str]) -> Mapping | None:
     return _MAPPINGS[key]
 
 
-def canonical_turns(record: dict) -> list[tuple[Any, str, str]] | None:
-    """``order, role, text`` of each turn in a record; None if no layout fits."""
+def canonical_turns(record: dict) -> list[tuple[float | None, str, str]] | None:
+    """``order, role, text`` of each turn in a record; None if no layout fits, or its values are of another kind.
+
+    Fields of one role next to each other, such as an instruction and its
+    input, are one turn, and empty ones add nothing to it.
+    """
     layout = find_layout(field_paths(record))
     if layout is None:
         return None
     if layout.each:
         role, text = layout.fields[0]
         turns = [record] if layout.each == "." else record[layout.each]
+        if not isinstance(turns, list) or not all(isinstance(turn, dict) for turn in turns):
+            return None
         found = [(turn.get(role), turn.get(text)) for turn in turns]
     else:
-        found = [(role, record[name]) for role, name in layout.fields]
-    order = record.get(layout.order) if layout.order else None
-    return [(order, ROLES.get(str(role), str(role)) if role is not None else "", "" if text is None else str(text))
-            for role, text in found]
+        found = [(role, "\n\n".join(str(record[name]) for _, name in fields if record[name] not in (None, "")))
+                 for role, fields in groupby(layout.fields, key=lambda field: field[0])]
+    try:
+        order = None if record.get(layout.order) is None else float(record[layout.order])
+    except (TypeError, ValueError):
+        return None
+    names = {} if layout.each == "." else ROLES
+    said = [("" if role is None else str(role), "" if text is None else str(text)) for role, text in found]
+    return [(order, *(_LONE_SURROGATE.sub("\ufffd", x) for x in (names.get(role, role), text))) for role, text in said]
 
 
 def render(turns: list[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
@@ -166,7 +179,7 @@ def format_chats(records: DataFrame) -> DataFrame:
                     record = None
                 turns = canonical_turns(record) if isinstance(record, dict) else None
                 found.append(None if turns is None else [
-                    {"at": None if at is None else float(at), "place": i, "role": role, "text": text}
+                    {"at": at, "place": i, "role": role, "text": text}
                     for i, (at, role, text) in enumerate(turns)])
             kind = pa.list_(pa.struct([("at", pa.float64()), ("place", pa.int32()), ("role", pa.string()),
                                        ("text", pa.string())]))

@@ -86,8 +86,9 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     ``spans`` lists ``start, end`` of the covered words, apart and in order;
     ``items`` the sorted ids of the items found.  A null text has no words.  An
     item without id covers words but is not listed; repeated items count once.
+    Columns of ``docs`` that have the names of these results are replaced.
     """
-    spark = docs.sparkSession
+    spark, docs = docs.sparkSession, docs.drop("n_words", "spans", "items")
     added = T.StructType.fromDDL(
         "__words bigint, __spans array<struct<start: bigint, end: bigint>>, __items array<string>")
     schema = T.StructType([*docs.schema, *added])

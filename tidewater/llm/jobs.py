@@ -92,10 +92,11 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a classifier that has not seen the labels of the held-out quarter."""
     docs, fold = load(spark, data_dir, "documents"), _fold_number(4)
-    weights, thresholds = toxicity.fit(docs, load(spark, data_dir, "labels"), fold != 2)
-    scored = toxicity.score_toxicity(docs.select("doc_id", "text", "lang"), weights, thresholds)
+    fitted = toxicity.fit(docs, load(spark, data_dir, "labels"), fold != 2)
+    scored = toxicity.score_documents(docs, fitted)
+    is_toxic = F.col("toxicity") >= toxicity.limit(toxicity.choose_thresholds(fitted, scored))
     return scored.select("doc_id", F.coalesce(fold == 2, F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
-                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"), "is_toxic")
+                         (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"), is_toxic.alias("is_toxic"))
 
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,10 +61,11 @@ def drop_common_lines(docs: DataFrame, min_docs: int = 10, min_chars: int = 1) -
     All other columns stay; rows are told apart by ``doc_id`` and text, and repeated
     rows get equal results.  A null text becomes an empty one.
     """
-    joined = docs.select("*", id_key(), text_key()).join(keep_runs(docs, min_docs, min_chars), _ROW, "left")
+    runs = keep_runs(docs, min_docs, min_chars).withColumnsRenamed({"runs": "__runs", "n_lost": "__n_lost"})
+    joined = docs.select("*", id_key(), text_key()).join(runs, _ROW, "left")
     lines = line_array(F.col("text"))
-    kept = F.array_join(F.flatten(F.transform("runs", lambda r: F.slice(lines, r.start + 1, r.length))), "\n")
-    text = F.when(F.col("runs").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept)
+    kept = F.array_join(F.flatten(F.transform("__runs", lambda r: F.slice(lines, r.start + 1, r.length))), "\n")
+    text = F.when(F.col("__runs").isNull(), F.coalesce("text", F.lit(""))).otherwise(kept)
     return joined.select(
         *(text.alias(c) if c == "text" else F.col(c) for c in docs.columns if c not in ("n_lines", "n_dropped")),
-        F.size(lines).cast("long").alias("n_lines"), F.coalesce("n_lost", F.lit(0)).cast("long").alias("n_dropped"))
+        F.size(lines).cast("long").alias("n_lines"), F.coalesce("__n_lost", F.lit(0)).cast("long").alias("n_dropped"))

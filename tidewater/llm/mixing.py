@@ -73,7 +73,7 @@ def position(due: Column, ramp: Column) -> Column:
 def training_positions(docs: DataFrame, share: float = 1.5) -> DataFrame:
     """How often, and when, the mix takes each row.
 
-    Returns ``doc_id, text_key, size, source_size, target, taken, positions``.
+    Returns ``doc_id, source, text_key, size, source_size, target, taken, positions``.
     ``size`` counts words (a null text has none), ``positions`` has an entry
     between 0 and 1 for each time the document is taken, ``taken`` is the words
     it gives in all.  Documents are taken whole: a source misses its target by
@@ -103,17 +103,18 @@ def training_positions(docs: DataFrame, share: float = 1.5) -> DataFrame:
     turns = F.array(*(middle + F.col("source_size") * k for k in range(MAX_REPEATS)))
     taken = F.filter(turns, lambda at: (F.col("size") > 0) & (at <= F.col("target")))
     return queued.select(
-        "doc_id", "text_key", "size", "source_size", "target", (F.size(taken) * F.col("size")).alias("taken"),
+        "doc_id", "source", "text_key", "size", "source_size", "target", (F.size(taken) * F.col("size")).alias("taken"),
         F.transform(taken, lambda at: position(at / F.col("target"), F.col("ramp"))).alias("positions"))
 
 
 def mix_documents(docs: DataFrame, share: float = 1.5) -> DataFrame:
     """The rows of ``docs`` in training order, each as often as the mix takes it; all columns stay."""
-    keys = ["__id_key", "__text_key"]
-    turns = training_positions(docs, share).groupBy(id_key(), F.col("text_key").alias("__text_key")).agg(
+    keys = ["__id_key", "__text_key", "__source_key"]
+    source_key = F.xxhash64("source").alias("__source_key")
+    turns = training_positions(docs, share).groupBy(id_key(), F.col("text_key").alias("__text_key"), source_key).agg(
         F.flatten(F.collect_list("positions")).alias("__positions"))
     # Copies of a row share its turns: one of them stands for all.
     copy = F.row_number().over(Window.partitionBy(*keys).orderBy("__text_key"))
-    rows = docs.select("*", id_key(), text_key()).withColumn("__copy", copy).where("__copy = 1")
+    rows = docs.select("*", id_key(), text_key(), source_key).withColumn("__copy", copy).where("__copy = 1")
     taken = rows.join(turns, keys).withColumn("__position", F.explode("__positions"))
     return taken.orderBy("__position", "__id_key").select(*docs.columns)

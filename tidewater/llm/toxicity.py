@@ -16,6 +16,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -181,20 +182,44 @@ def best_threshold(scores: np.ndarray, toxic: np.ndarray, n: np.ndarray | None =
     return float((scores[order[at]] + lower) / 2)
 
 
-def count_scores(docs: DataFrame, labelled: DataFrame, weights: dict) -> pd.DataFrame:
+class Fitted(NamedTuple):
+    """A trained classifier, and what its thresholds are chosen from."""
+
+    weights: dict
+    known: pd.DataFrame         # ``lang, toxic, score, n`` of the sampled texts
+    others: DataFrame | None    # ``doc_id, toxic`` of the labelled texts outside the sample
+
+
+def count_scores(scored: DataFrame, labelled: DataFrame) -> pd.DataFrame:
     """``lang, toxic, score, n``: how many ``labelled`` texts have each score, in steps of 1% of the odds.
 
     Scores are joined to the labels, not texts, so no text is shuffled.
     """
-    texts = docs.select("doc_id", "text", "lang").where("doc_id IS NOT NULL AND text IS NOT NULL AND lang IS NOT NULL")
     score = F.least(F.greatest("toxicity", F.lit(1e-9)), F.lit(1 - 1e-9))
-    scored = score_toxicity(texts, weights, {}).select("doc_id", "lang", F.round(F.ln(score / (1 - score)), 2).alias("odds"))
-    found = scored.join(labelled, "doc_id").groupBy("lang", "toxic", "odds").agg(F.count(F.lit(1)).alias("n")).toPandas()
+    texts = scored.where("doc_id IS NOT NULL AND has_text AND lang IS NOT NULL")
+    odds = texts.select("doc_id", "lang", F.round(F.ln(score / (1 - score)), 2).alias("odds"))
+    found = odds.join(labelled, "doc_id").groupBy("lang", "toxic", "odds").agg(F.count(F.lit(1)).alias("n")).toPandas()
     return found.assign(score=1 / (1 + np.exp(-found["odds"].astype(float)))).drop(columns="odds")
 
 
-def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> tuple[dict, dict[str, float]]:
-    """Weights from up to ``SAMPLE_PER_CLASS`` labelled texts of each class, thresholds by language from all of them.
+def score_documents(docs: DataFrame, fitted: Fitted) -> DataFrame:
+    """``doc_id, lang, has_text, toxicity`` of every row, stored, so that thresholds and verdicts share one scoring."""
+    rows = docs.select("doc_id", "text", "lang", F.col("text").isNotNull().alias("has_text"))
+    scored = score_toxicity(rows, fitted.weights, {}).select("doc_id", "lang", "has_text", "toxicity")
+    return store(scored, work_path(docs.sparkSession, "toxicity-scores"))
+
+
+def choose_thresholds(fitted: Fitted, scored: DataFrame) -> dict[str, float]:
+    """The best threshold for each language, from all labelled texts."""
+    known = fitted.known
+    if fitted.others is not None:
+        known = pd.concat([known, count_scores(scored, fitted.others)])
+    return {lang: best_threshold(*(rows[c].to_numpy() for c in ("score", "toxic", "n")))
+            for lang, rows in known.groupby("lang")}
+
+
+def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> Fitted:
+    """Weights from up to ``SAMPLE_PER_CLASS`` labelled texts of each class.
 
     ``learn`` selects the rows of ``labels`` that may be used.  Unlabelled rows
     and labels without a text are ignored.  The weights are fitted without
@@ -211,7 +236,7 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> tupl
     texts = [x.encode() for x in sample["text"]]
     toxic = sample["toxic"].to_numpy(dtype=np.int64)
     if not texts:
-        return {}, {}
+        return Fitted({}, pd.DataFrame({"lang": [], "toxic": [], "score": [], "n": []}), None)
     # The sample has more toxic texts than the labelled rows: move the scores back to their share.
     counts = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     shift = 0.0
@@ -226,12 +251,8 @@ def fit(docs: DataFrame, labels: DataFrame, learn: Column | None = None) -> tupl
     if len(texts) == 1:
         weights = train(texts, toxic)
     known = sample[["lang", "toxic"]].assign(score=scores, n=1)
-    if max(counts.values()) > SAMPLE_PER_CLASS:
-        others = labelled.join(F.broadcast(chosen), ["doc_id", "toxic"], "left_anti")
-        known = pd.concat([known, count_scores(docs, others, weights)])
-    thresholds = {lang: best_threshold(*(rows[c].to_numpy() for c in ("score", "toxic", "n")))
-                  for lang, rows in known.groupby("lang")}
-    return weights, thresholds
+    more = max(counts.values()) > SAMPLE_PER_CLASS
+    return Fitted(weights, known, labelled.join(F.broadcast(chosen), ["doc_id", "toxic"], "left_anti") if more else None)
 
 
 def score_toxicity(docs: DataFrame, weights: dict, thresholds: dict[str, float]) -> DataFrame:
@@ -258,8 +279,21 @@ def score_toxicity(docs: DataFrame, weights: dict, thresholds: dict[str, float])
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores), pa.float64())],
                                              names=schema.names)
 
-    scored = docs.select(*kept).mapInArrow(run, schema)
-    limit = F.lit(THRESHOLD)
+    return docs.select(*kept).mapInArrow(run, schema).withColumn("is_toxic", F.col("toxicity") >= limit(thresholds))
+
+
+def limit(thresholds: dict[str, float]) -> Column:
+    """The threshold of a row's language."""
+    found = F.lit(THRESHOLD)
     for lang, threshold in thresholds.items():  # one for each language with labels
-        limit = F.when(F.col("lang") == lang, threshold).otherwise(limit)
-    return scored.withColumn("is_toxic", F.col("toxicity") >= limit)
+        found = F.when(F.col("lang") == lang, threshold).otherwise(found)
+    return found
+
+
+def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` below the threshold of their language, all columns unchanged."""
+    fitted = fit(docs, labels)
+    thresholds = choose_thresholds(fitted, score_documents(docs, fitted))
+    keyed = docs.withColumnsRenamed({c: f"__doc_{i}" for i, c in enumerate(docs.columns) if c not in ("text", "lang")})
+    kept = score_toxicity(keyed, fitted.weights, thresholds).where("NOT is_toxic")
+    return kept.select(*(F.col(c if c in ("text", "lang") else f"__doc_{i}").alias(c) for i, c in enumerate(docs.columns)))
