@@ -18,8 +18,7 @@ from tidewater.tables import load
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity is below the threshold of their language."""
-    weights, thresholds = toxicity.fit(docs, load(spark, data_dir, "labels"))
-    return toxicity.score_toxicity(docs, weights, thresholds).where("NOT is_toxic").select(*docs.columns)
+    return toxicity.drop_toxic(docs, load(spark, data_dir, "labels"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
