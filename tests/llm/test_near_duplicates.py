@@ -1,9 +1,10 @@
 import random
 import re
 
+import pytest
 import xxhash
 from tidewater.llm.components import connected_components
-from tidewater.llm.near_duplicates import keep_first_of_groups, near_duplicate_groups
+from tidewater.llm.near_duplicates import keep_first_of_groups, near_duplicate_groups, near_links
 
 
 def plain_fingerprint(text):
@@ -52,6 +53,29 @@ def test_groups_match_a_plain_search_over_all_pairs(documents, odd_rows):
     assert found_groups(documents(rows)) == plain_groups(rows)
 
 
+@pytest.mark.parametrize("crowd", [0, 3, 64])
+def test_links_connect_what_is_near_at_any_crowding(spark, crowd):
+    """Flips in either half, in both and at the sign bit; a star around one fingerprint; random ones."""
+    rng = random.Random(5)
+    prints = {0, 2**64 - 1, *(rng.getrandbits(64) for _ in range(30))}
+    for base in list(prints)[:12]:
+        for _ in range(12):
+            prints.add(base ^ 1 << rng.choice((0, 31, 32, 63, rng.randrange(64))) ^ 1 << rng.randrange(64))
+            base = rng.choice((base, max(prints)))
+    signed = sorted(x - 2**64 if x >> 63 else x for x in prints)
+    links = near_links(spark.createDataFrame([(x,) for x in signed], "fingerprint bigint"), crowd=crowd)
+    assert all(0 < ((r.fingerprint ^ r.hub) % 2**64).bit_count() <= 2 for r in links.collect())
+
+    lowest = {x: x for x in signed}
+    near = [(a, b) for a in signed for b in signed if a < b and ((a ^ b) % 2**64).bit_count() <= 2]
+    for _ in signed:
+        for a, b in near:
+            lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    found = {r.node: r.root for r in connected_components(links).collect()}
+    assert {x: found.get(x, x) for x in signed} == lowest
+    assert near_links(spark.createDataFrame([(x,) for x in signed], "fingerprint bigint"), 0, crowd).count() == 0
+
+
 def test_odd_rows_and_an_empty_table(documents, odd_rows):
     assert found_groups(documents(odd_rows)) == plain_groups(odd_rows)
     assert near_duplicate_groups(documents([])).count() == 0

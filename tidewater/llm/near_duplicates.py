@@ -3,14 +3,15 @@
 A fingerprint holds 64 majority votes over the hashes of a text's word
 shingles.  Two texts are linked if their fingerprints differ in few bits.
 
-The index is probed with small Hamming balls: for each segment of a
-fingerprint, every pattern a few flips away inside that segment is looked up
-with the other segments unchanged.  Two fingerprints 2 bits apart always meet
-at the pattern halfway between them.  Since a lookup key is a whole
-fingerprint, a key has at most 65 distinct visitors, however many documents
-look alike; each visitor is linked to the smallest one after their complete
-distance is verified.  So no group is ever expanded into all its pairs, and
-no link is lost.
+The index has a table for each half of the fingerprints.  Two fingerprints 2
+bits apart differ in at most one bit of their upper halves, or agree in their
+lower ones.  So each fingerprint looks up the small Hamming ball around its
+upper half and its lower half as it is, and complete distances are verified.
+
+A value that very many different fingerprints share is split by the other
+half: its visitors meet at whole fingerprints one bit away, where at most 65 can
+come together, and each is linked to the smallest.  So no group is ever
+expanded into all its pairs, and no link is lost.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ from .texts import as_bytes, id_key, text_key
 ship_by_value(__name__)
 
 _BITS = 64
-_SEGMENT = 16
+_UPPER, _LOWER = -1 << 32, (1 << 32) - 1  # masks of the two halves
+_CROWD = 64  # fingerprints with one value of a half, beyond which the other half splits them
 _SLAB = 1 << 16  # shingles hashed at a time, so a very long text needs little memory
 
 
@@ -69,24 +71,51 @@ def fingerprints(docs: DataFrame, shingle: int = 3) -> DataFrame:
     return docs.select("doc_id", text_key().alias("text_key"), "text").mapInArrow(sign, schema)
 
 
-def _ball(flips: int) -> list[int]:
-    """Bit patterns of up to ``flips`` (0 or 1) set bits, segment by segment, as signed longs."""
-    ball = [0]
-    if flips:
-        for segment in range(0, _BITS, _SEGMENT):
-            ball += [1 << bit for bit in range(segment, segment + _SEGMENT)]
-    return [x - (1 << _BITS) if x >> (_BITS - 1) else x for x in ball]
+def _ball(half: int, radius: int) -> list[int]:
+    """Patterns of up to ``radius`` (0 or 1) set bits within a half, as signed longs."""
+    bits = [1 << i for i in range(_BITS) if half >> i & 1] if radius else []
+    return [0] + [x - (1 << _BITS) if x >> (_BITS - 1) else x for x in bits]
 
 
-def near_links(prints: DataFrame, max_bits: int = 2) -> DataFrame:
-    """Links ``fingerprint, hub`` that connect all distinct fingerprints up to ``max_bits`` apart."""
+def _values(prints: DataFrame, moves: list[tuple[int, int]]) -> DataFrame:
+    """``fingerprint, half, flip, value``: the half's bits after each ``(half, flip)``.
+
+    Of two values one bit apart, the one that has the bit finds the other.
+    """
+    steps = F.array(*(F.struct(F.lit(h).cast("long").alias("half"), F.lit(f).cast("long").alias("flip"))
+                      for h, f in moves))
+    moved = prints.select("fingerprint", F.inline(steps))
+    return moved.where(F.col("fingerprint").bitwiseAND(F.col("flip")) == F.col("flip")).withColumn(
+        "value", F.col("fingerprint").bitwiseAND(F.col("half")).bitwiseXOR(F.col("flip")))
+
+
+def near_links(prints: DataFrame, max_bits: int = 2, crowd: int = _CROWD) -> DataFrame:
+    """Links ``fingerprint, hub`` that connect all distinct fingerprints up to ``max_bits`` apart.
+
+    Values of a half with more than ``crowd`` fingerprints are split by the
+    other half; the links then differ, what they connect does not.
+    """
     if max_bits not in (0, 2):
-        raise ValueError("max_bits must be 0 or 2: the halfway pattern needs an even distance")
-    probes = prints.select("fingerprint", F.explode(F.lit(_ball(max_bits // 2))).alias("flip"))
-    probes = probes.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("pattern"))
-    met = probes.withColumn("hub", F.min("fingerprint").over(Window.partitionBy("pattern")))
+        raise ValueError("max_bits must be 0 or 2: crowded values are split halfway, at an even distance")
+    radius = max_bits // 2
+    table = _values(prints, [(_UPPER, 0), (_LOWER, 0)]).select("half", "value", F.col("fingerprint").alias("hub"))
+    lookups = _values(prints, [(_UPPER, flip) for flip in _ball(_UPPER, radius)] + [(_LOWER, 0)])
+    crowded = store(table.groupBy("half", "value").count().where(F.col("count") > crowd).select("half", "value"),
+                    work_path(prints.sparkSession, "crowded-values"))
+    near = lookups.join(table.join(crowded, ["half", "value"], "left_anti"), ["half", "value"])
+
+    # A flip already made leaves none for the other half.
+    other = F.when(F.col("flip") != 0, F.array(F.lit(0).cast("long"))).when(
+        F.col("half") == _UPPER, F.lit(_ball(_LOWER, radius)).cast("array<long>")).otherwise(
+        F.lit(_ball(_UPPER, radius)).cast("array<long>"))
+    split = lookups.join(crowded, ["half", "value"]).select("fingerprint", "flip", F.explode(other).alias("step"))
+    split = split.select("fingerprint", F.col("fingerprint").bitwiseXOR(F.col("flip")).bitwiseXOR(F.col("step"))
+                         .alias("pattern"))
+    met = split.withColumn("hub", F.min("fingerprint").over(Window.partitionBy("pattern")))
+
     apart = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("hub")))
-    return met.where((F.col("hub") != F.col("fingerprint")) & (apart <= max_bits)).select("fingerprint", "hub")
+    return near.select("fingerprint", "hub").union(met.select("fingerprint", "hub")).where(
+        (F.col("hub") != F.col("fingerprint")) & (apart <= max_bits))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
