@@ -1,11 +1,14 @@
 """Licence notices found by a positional index of rare words.
 
-Each template has a mandatory key phrase.  Document frequencies over the whole
-table tell the two rarest words of each key phrase.  A text is looked up for
-those words only; where both stand at the distance they have in the template,
-the whole key phrase is verified, and the rest of the template is aligned with
-the text to score the match.  Texts without any such word are left after one
-set lookup per word.  There is no shuffle but that of the word frequencies.
+Document frequencies over the whole table tell the rarest words of each
+template's mandatory key phrase.  The index maps each such word to postings:
+the templates that have it and its offset in their key phrases.  Each place of
+an indexed word in a text thus proposes places where a key phrase would begin.
+Where the postings of two rare words agree on the place, the whole key phrase
+is verified, and the rest of the template is aligned with the text to score the
+match.  Texts without indexed words are left after one set lookup per word.
+Templates are rows of the index, so more of them add no further expressions.
+There is no shuffle but that of the word frequencies.
 """
 
 from __future__ import annotations
@@ -58,36 +61,51 @@ def rarest_words(words: DataFrame, templates: tuple[Template, ...]) -> list[tupl
     """The two key-phrase words that the fewest texts have, for each template.
 
     ``words`` has a column of word lists.  The driver receives one count for
-    each word of the key phrases.
+    each word of the key phrases.  A key phrase of one word has it twice.
     """
     vocabulary = sorted({w for t in templates for w in t.key.split()})
     found = words.select(F.explode(F.array_intersect("words", F.lit(vocabulary))).alias("word"))
     texts = {r["word"]: r["count"] for r in found.groupBy("word").count().collect()}
-    return [tuple(sorted(set(t.key.split()), key=lambda w: (texts.get(w, 0), w))[:2]) for t in templates]
+    ranked = [sorted(set(t.key.split()), key=lambda w: (texts.get(w, 0), w)) for t in templates]
+    return [(words[0], words[min(1, len(words) - 1)]) for words in ranked]
 
 
-def _starts(template: Template, first: str, second: str) -> Column:
-    """Positions where the key phrase begins, from the hits of its rarest word."""
-    key = template.key.split()
-    # A phrase can have its rarest word more than once; any one of its places will do.
-    a, b = key.index(first), key.index(second)
-    at = F.transform(F.filter("hits", lambda h: h.word == first), lambda h: h.at - a)
-    return F.filter(at, lambda s: (s >= 0) & (F.get("words", s + b) == second)
-                    & (F.slice("words", F.greatest(s, F.lit(0)) + 1, len(key)) == F.lit(key)))
+def _proposed(templates: tuple[Template, ...], rare: list[str]) -> Column:
+    """Key-phrase beginnings proposed by one rare word of each template, as ``start * templates + template``.
+
+    A phrase can have its rare word more than once; any one of its places will do.
+    """
+    postings: dict[str, list[int]] = {}
+    for number, (template, word) in enumerate(zip(templates, rare)):
+        postings.setdefault(word, []).append(number - template.key.split().index(word) * len(templates))
+    index = F.create_map(*(x for word, places in postings.items()
+                           for x in (F.lit(word), F.lit(places).cast("array<long>"))))
+    hits = F.filter("hits", lambda h: h.word.isin(list(postings)))
+    return F.flatten(F.transform(hits, lambda h: F.transform(
+        F.element_at(index, h.word), lambda place: h.at * len(templates) + place)))
+
+
+def _verified(templates: tuple[Template, ...], proposed: Column) -> Column:
+    """``template, start`` of the proposals where the whole key phrase stands."""
+    keys = F.array(*(F.lit(t.key.split()) for t in templates))
+    places = F.transform(F.filter(proposed, lambda p: p >= 0), lambda p: F.struct(
+        (p % len(templates)).cast("int").alias("template"), F.floor(p / len(templates)).cast("int").alias("start")))
+    return F.filter(places, lambda p: F.slice("words", p.start + 1, F.size(F.get(keys, p.template)))
+                    == F.get(keys, p.template))
 
 
-def _aligned(template: Template, starts: Column) -> Column:
-    """Largest share of the template's words that stand at their places around a key phrase."""
-    words, key = template.text.split(), template.key.split()
-    lead = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
-    share = F.transform(starts, lambda s: sum(
-        F.coalesce((F.get("words", s + (i - lead)) == w).cast("int"), F.lit(0)) for i, w in enumerate(words))
-        / F.lit(float(len(words))))
-    return F.coalesce(F.array_max(share), F.lit(0.0))
+def _aligned(templates: tuple[Template, ...], place: Column) -> Column:
+    """Share of the template's words that stand at their places around a key phrase."""
+    leads = [f" {t.text} ".index(f" {t.key} ") for t in templates]
+    leads = F.lit([len(t.text[:at].split()) for t, at in zip(templates, leads)])
+    text = F.get(F.array(*(F.lit(t.text.split()) for t in templates)), place.template)
+    begin = place.start - F.get(leads, place.template)
+    same = F.filter(text, lambda word, i: F.coalesce(F.get("words", begin + i) == word, F.lit(False)))
+    return F.size(same) / F.size(text)
 
 
-def _joined(labels: list[Column]) -> Column:
-    return F.array_join(F.array_sort(F.array_distinct(F.array_compact(F.array(*labels)))), ",")
+def _joined(labels: Column) -> Column:
+    return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
 
 
 def license_scan(docs: DataFrame) -> DataFrame:
@@ -102,18 +120,19 @@ def license_scan(docs: DataFrame) -> DataFrame:
     templates = PHRASES + NOTICES
     words = docs.select("doc_id", F.regexp_extract_all(fold(F.col("text")), F.lit(PLAIN_WORD), F.lit(0)).alias("words"))
     rare = rarest_words(words, templates)
-    anchors = sorted({first for first, _ in rare})
-    placed = F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("word")))
-    hits = F.when(F.arrays_overlap("words", F.lit(anchors)), F.filter(placed, lambda h: h.word.isin(anchors)))
-    looked = words.withColumn("hits", hits)
-    found = looked.select("doc_id", "words", *(
-        F.coalesce(_starts(t, *r), F.array().cast("array<int>")).alias(f"starts{i}")
-        for i, (t, r) in enumerate(zip(templates, rare))))
-    starts = [F.col(f"starts{i}") for i in range(len(templates))]
-    labels = [F.when(F.size(s) > 0, t.label) for t, s in zip(templates, starts)]
-    places = F.concat(*starts[:len(PHRASES)])
+    indexed = sorted({word for pair in rare for word in pair})
+    placed = F.transform("words", lambda w, i: F.struct(i.cast("long").alias("at"), w.alias("word")))
+    hits = F.when(F.arrays_overlap("words", F.lit(indexed)), F.filter(placed, lambda h: h.word.isin(indexed)))
+    looked = words.withColumn("hits", F.coalesce(hits, F.array().cast("array<struct<at: bigint, word: string>>")))
+    agreed = F.array_intersect(*(_proposed(templates, list(column)) for column in zip(*rare)))
+    found = looked.select("doc_id", "words", _verified(templates, agreed).alias("places"))
+    base = F.filter("places", lambda p: p.template < len(PHRASES))
+    names = F.lit([t.label for t in templates])
+    found = found.select("*", base.alias("base"))
     return found.select(
-        "doc_id", F.size("words").cast("long").alias("n_words"), F.size(places).cast("long").alias("n_base"),
-        F.array_min(places).cast("long").alias("first_word"), F.array_max(places).cast("long").alias("last_word"),
-        _joined(labels[:len(PHRASES)]).alias("base_labels"), _joined(labels).alias("labels"),
-        F.greatest(*(_aligned(t, s) for t, s in zip(templates, starts))).alias("score"))
+        "doc_id", F.size("words").cast("long").alias("n_words"), F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.start").cast("long").alias("first_word"),
+        F.array_max("base.start").cast("long").alias("last_word"),
+        _joined(F.transform("base", lambda p: F.get(names, p.template))).alias("base_labels"),
+        _joined(F.transform("places", lambda p: F.get(names, p.template))).alias("labels"),
+        F.coalesce(F.array_max(F.transform("places", lambda p: _aligned(templates, p))), F.lit(0.0)).alias("score"))
