@@ -35,10 +35,17 @@ def test_words_and_items_match_a_plain_search(spark, documents, odd_rows, monkey
     rows = odd_rows + [
         (20, "so: what IS the-capital of the small island and why is it so far away! two, words two"),
         (21, "the capital of the small island and why is it"), (22, "the capital of the small island and why is"),
-        (23, "a " * 11 + "b " + "a " * 9), (24, "an item without any id at all, really"), (25, "two two words words")]
+        (23, "a " * 11 + "b " + "a " * 9), (24, "an item without any id at all, really"), (25, "two two words words"),
+        (26, "Où ça? «Two Words», 日本 — two\nwords…")]
     out = find_passages(documents(rows).select("doc_id", "text"), benchmark).collect()
     found = sorted(((r.doc_id, r.n_words, sum(s.end - s.start for s in r.spans), r["items"]) for r in out), key=str)
     assert found == sorted(((d, *plain_find(t, ITEMS, 10)) for d, t in rows), key=str)
+    for row in out:
+        for s in row.spans:
+            passage = row.text[s.first_char:s.end_char]
+            assert plain_words(passage) == plain_words(row.text)[s.start:s.end]
+            assert plain_words(passage[0]) and plain_words(passage[-1])
+            assert len(plain_words(row.text[:s.first_char])) == s.start
 
 
 def test_clean_rows_stay_as_they_are(spark, documents, odd_rows):
@@ -56,4 +63,4 @@ def test_columns_named_like_the_results_are_replaced(spark, documents):
     df = documents([(1, "so the mit license it is")]).selectExpr("doc_id", "text", "'a' AS n_words", "'b' AS spans", "'c' AS items")
     found = find_passages(df, spark.createDataFrame([(1, "the mit license")], "item_id int, text string"))
     assert found.columns == ["doc_id", "text", "n_words", "spans", "items"]
-    assert [(r.n_words, [tuple(x) for x in r.spans], r["items"]) for r in found.collect()] == [(6, [(1, 4)], ["1"])]
+    assert [(r.n_words, [tuple(x) for x in r.spans], r["items"]) for r in found.collect()] == [(6, [(1, 4, 3, 18)], ["1"])]

@@ -2,10 +2,11 @@
 
 Every window of an item's words goes into an Aho-Corasick automaton over word
 numbers.  A text is normalised, numbered and scanned once; the ends of matches
-are word positions, which map back to the original text.
+are word positions, which are mapped back to characters of the original text.
 
-The windows are broadcast.  ``BLOCK_BYTES`` bounds their text: a larger
-benchmark is split, and the documents are scanned once for each part.
+The windows are broadcast, and each Python worker builds the automaton once.
+``BLOCK_BYTES`` bounds their text: a larger benchmark is split, and the
+documents are scanned once for each part.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +44,21 @@ def windows(items: list[tuple[str | None, bytes]], length: int) -> dict[tuple[by
     return found
 
 
+def character_spans(text: bytes, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Where the words of each span begin and end in the UTF-8 ``text``, in characters.
+
+    ``spans`` are apart and in order.  Normalising keeps every byte in its place.
+    """
+    in_word = np.frombuffer(text.translate(PLAIN_TABLE), np.uint8) != ord(" ")
+    edges = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
+    places, done, characters = [], 0, 0
+    for edge in (x for start, end in spans for x in (edges[start, 0], edges[end - 1, 1])):
+        characters += len(text[done:edge].decode("utf-8", "replace"))
+        done = edge
+        places.append(characters)
+    return list(zip(places[::2], places[1::2]))
+
+
 class Scanner:
     """One automaton over all windows; words that no window has are number 0."""
 
@@ -83,21 +100,27 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes]]]:
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Benchmark passages in every row: ``n_words``, ``spans`` and ``items`` beside the columns of ``docs``.
 
-    ``spans`` lists ``start, end`` of the covered words, apart and in order;
-    ``items`` the sorted ids of the items found.  A null text has no words.  An
-    item without id covers words but is not listed; repeated items count once.
+    ``spans`` lists ``start, end`` of the covered words, apart and in order,
+    with ``first_char, end_char`` of the same passage in the original text (all
+    from 0, ends excluded); ``items`` the sorted ids of the items found.  A null
+    text has no words.  An item without id covers words but is not listed;
+    repeated items count once.
     Columns of ``docs`` that have the names of these results are replaced.
     """
     spark, docs = docs.sparkSession, docs.drop("n_words", "spans", "items")
     added = T.StructType.fromDDL(
-        "__words bigint, __spans array<struct<start: bigint, end: bigint>>, __items array<string>")
+        "__words bigint, __spans array<struct<start: bigint, end: bigint, first_char: bigint, end_char: bigint>>,"
+        " __items array<string>")
     schema = T.StructType([*docs.schema, *added])
     out = docs.withColumns({"__words": F.lit(0).cast("long"), "__spans": F.lit(None).cast(added[1].dataType),
                             "__items": F.lit(None).cast(added[2].dataType)})
 
     def scan_with(shared) -> callable:
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            scanner = Scanner(shared.value)
+            held = shared.value  # stays with a worker, so its later tasks find the automaton built
+            if "scanner" not in held:
+                held["scanner"] = Scanner(held.pop("windows"))
+            scanner = held["scanner"]
             for batch in batches:
                 rows = []
                 earlier = zip(batch.column("__spans").to_pylist(), batch.column("__items").to_pylist())
@@ -105,18 +128,20 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
                     words = plain_words(text)
                     own, found = scanner.scan(words)
                     own += [(s["start"], s["end"]) for s in spans or []]
-                    rows.append((len(words), merged(own), sorted(found.union(ids or []))))
+                    own = merged(own)
+                    passages = [{"start": a, "end": b, "first_char": c, "end_char": d}
+                                for (a, b), (c, d) in zip(own, character_spans(text, own) if own else [])]
+                    rows.append((len(words), passages, sorted(found.union(ids or []))))
                 counts, spans, ids = zip(*rows) if rows else ((), (), ())
                 kinds = [batch.schema.field(f.name).type for f in added]
-                new = [pa.array(counts, kinds[0]), pa.array(
-                    [[{"start": a, "end": b} for a, b in x] for x in spans], kinds[1]), pa.array(ids, kinds[2])]
+                new = [pa.array(counts, kinds[0]), pa.array(spans, kinds[1]), pa.array(ids, kinds[2])]
                 yield pa.RecordBatch.from_arrays([*batch.columns[:-3], *new], schema=batch.schema)
         return scan
 
     for number, items in enumerate(_blocks(benchmark)):
         if number:  # one automaton in memory at a time
             out = store(out, work_path(spark, "scanned-documents"))
-        out = out.mapInArrow(scan_with(spark.sparkContext.broadcast(windows(items, window))), schema)
+        out = out.mapInArrow(scan_with(spark.sparkContext.broadcast({"windows": windows(items, window)})), schema)
     return out.withColumnsRenamed({"__words": "n_words", "__spans": "spans", "__items": "items"})
 
 
