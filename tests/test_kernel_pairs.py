@@ -60,6 +60,16 @@ def test_far_groups_never_meet(spark, monkeypatch):
     assert sent[0].where("visitor").count() < len(x)
 
 
+def test_cells_that_all_meet_become_one(spark, monkeypatch):
+    """At a wide bandwidth no vector is copied from cell to cell."""
+    sent = []
+    monkeypatch.setattr(neighbours, "pair_blocks", lambda seats, *a: sent.append(seats) or blocks(seats, *a))
+    x = np.random.default_rng(6).normal(size=(400, 10))
+    k = plain_kernel(x, x, 3.0)
+    assert similar_pairs(frame(spark, x), 3.0, 0.5).count() == np.count_nonzero(np.triu(k >= 0.5, 1))
+    assert sent[0].where("visitor").count() == 0
+
+
 blocks = neighbours.pair_blocks
 
 
