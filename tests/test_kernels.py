@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tidewater.operators import kernels as KR
@@ -130,3 +131,14 @@ def test_exact_density_and_its_approximations(spark, sf_dir):
     scores = vectors.novelty_score(spark, sf_dir).toPandas()
     for name in ("fourier_density", "nystrom_density"):
         assert ((scores[name] - scores["exact_density"]).abs() <= 0.05).mean() >= 0.99
+
+
+def test_a_pair_of_blocks_returns_one_result(spark):
+    _, df = _vectors(spark, n=300)
+
+    def count(slices):
+        return pd.DataFrame({"pairs": [sum(len(a) * (len(a) - 1) // 2 if same else len(a) * len(b) for a, b, same in slices)]})
+
+    found = [r.pairs for r in KR.block_pairs(df, 8, count, "pairs bigint").collect()]
+    blocks = KR._block_count(300, 8, spark.sparkContext.defaultParallelism)
+    assert sum(found) == 300 * 299 // 2 and len(found) <= blocks * (blocks + 1) // 2
