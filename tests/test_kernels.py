@@ -133,6 +133,12 @@ def test_exact_density_and_its_approximations(spark, sf_dir):
         assert ((scores[name] - scores["exact_density"]).abs() <= 0.05).mean() >= 0.99
 
 
+def test_features_are_mapped_a_few_rows_at_a_time(spark):
+    _, df = _vectors(spark, n=1000)
+    seen = KR._feature_job(df.coalesce(1), lambda x: np.full((len(x), 1), float(len(x))), "vec_id", "features", [])
+    assert max(r.z[0] for r in seen.collect()) <= 256
+
+
 def test_a_pair_of_blocks_returns_one_result(spark):
     _, df = _vectors(spark, n=300)
 
@@ -142,3 +148,11 @@ def test_a_pair_of_blocks_returns_one_result(spark):
     found = [r.pairs for r in KR.block_pairs(df, 8, count, "pairs bigint").collect()]
     blocks = KR._block_count(300, 8, spark.sparkContext.defaultParallelism)
     assert sum(found) == 300 * 299 // 2 and len(found) <= blocks * (blocks + 1) // 2
+
+
+def test_careful_distances_keep_their_digits():
+    x = np.random.default_rng(8).normal(size=(50, 10))
+    x[3] *= 1e8
+    x[7] = x[9]
+    d = KR._careful_sq_distances(x, x)
+    assert np.allclose(d, ((x[:, None] - x[None]) ** 2).sum(-1), rtol=1e-6, atol=0)
