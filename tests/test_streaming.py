@@ -120,6 +120,16 @@ def test_stream_sliding_mean_equals_batch(spark, sf_dir, arrival_files):
     assert_same_rows(got, duckdb_frame(sf_dir, sql), rel=1e-9)
 
 
+def test_sliding_mean_keeps_a_table_of_the_last_values(spark, tmp_path):
+    source, root = str(tmp_path / "source"), str(tmp_path / "root")
+    log = spark.createDataFrame([(i, i % 3, float(i)) for i in range(90)], "log_id long, user_id long, value double")
+    log.withColumn("ts", F.timestamp_seconds("log_id").cast("timestamp_ntz")).repartition(6).write.parquet(source)
+    got = SJ.stream_sliding_mean(spark, source, root, w=4, files_per_batch=2)
+    assert sorted(tuple(r) for r in got.collect()) == [(u, (78 + 81 + 84 + 87) / 4 + u, 4) for u in range(3)]
+    last = spark.read.parquet(*glob.glob(f"{root}/sink/state/*")).where("user_id IS NOT NULL")
+    assert last.groupBy(F.input_file_name().alias("f"), "user_id").count().agg(F.max("count")).first()[0] == 4
+
+
 def test_stream_time_window_bounds(spark, sf_dir, arrival_files):
     got = {r["window_start"]: r["events"] for r in
            _twice(arrival_files, lambda s, r: SJ.stream_time_window(spark, s, r)).collect()}

@@ -9,13 +9,8 @@ at most ``2 * compression`` centroids, or the last ``w`` values per key.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..functions import hashing as H
 from ..operators import sketches as K
@@ -132,25 +127,6 @@ def stream_tdigest(spark: SparkSession, source: str, root: str, qs: list[float],
     return TD.tdigest_quantiles(state.latest(last_batch(spark, checkpoint)), qs)
 
 
-def _last_w(w: int):
-    def update(key, frames: Iterator[pd.DataFrame], state):
-        t = np.empty(0, dtype=np.int64)
-        ids = np.empty(0, dtype=np.int64)
-        vals = np.empty(0, dtype=np.float64)
-        if state.exists:
-            st_t, st_ids, st_vals = state.get
-            t, ids, vals = np.asarray(st_t, np.int64), np.asarray(st_ids, np.int64), np.asarray(st_vals, np.float64)
-        for pdf in frames:  # only the last w are kept from chunk to chunk, however many rows a user has
-            t = np.concatenate([t, pdf["__t"].to_numpy(np.int64)])
-            ids = np.concatenate([ids, pdf["log_id"].to_numpy(np.int64)])
-            vals = np.concatenate([vals, pdf["value"].to_numpy(np.float64)])
-            order = np.lexsort((ids, t))[-w:]
-            t, ids, vals = t[order], ids[order], vals[order]
-        state.update((t.tolist(), ids.tolist(), vals.tolist()))
-        yield pd.DataFrame({"user_id": [key[0]]})
-    return update
-
-
 def stream_sliding_mean(spark: SparkSession, source: str, root: str, w: int = 5,
                         files_per_batch: int = 1) -> DataFrame:
     """Per user, mean of the last ``w`` values in event-time order; the state holds only
@@ -158,13 +134,21 @@ def stream_sliding_mean(spark: SparkSession, source: str, root: str, w: int = 5,
     events = file_stream(spark, source, ACTIVITY_SCHEMA, files_per_batch)
     rows = (events.where(F.col("value").isNotNull())
                   .select("user_id", "log_id", "value", epoch_micros("ts").alias("__t")))
-    last = rows.groupBy("user_id").applyInPandasWithState(
-        _last_w(w), "user_id bigint", "t array<bigint>, ids array<bigint>, vals array<double>", "update",
-        GroupStateTimeout.NoTimeout)
-    values = F.col("groupState.vals")
-    total = F.aggregate(values, F.lit(0.0), lambda total, v: total + v)
-    return keep_state(last, _paths(root)[0]).select(
-        "user_id", (total / F.size(values)).alias("window_mean"), F.size(values).alias("window_fill"))
+    checkpoint, sink = _paths(root)
+    state = AlternatingState(spark, f"{sink}/state", "user_id bigint, log_id bigint, value double, __t bigint")
+    latest = Window.partitionBy("user_id").orderBy(F.col("__t").desc(), F.col("log_id").desc())
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        before = state.before(batch_id)
+        known = batch if before is None else before.unionByName(batch)
+        ranked = known.withColumn("__rank", F.row_number().over(latest))
+        state.save(ranked.where(F.col("__rank") <= w).drop("__rank"), batch_id)
+
+    run_until_done(rows.writeStream.foreachBatch(step), checkpoint)
+    kept = F.array_sort(F.collect_list(F.struct("__t", "log_id", "value")))  # at most w, added in the order of time
+    total = F.aggregate(F.col("kept.value"), F.lit(0.0), lambda total, v: total + v)
+    return state.latest(last_batch(spark, checkpoint)).groupBy("user_id").agg(kept.alias("kept")).select(
+        "user_id", (total / F.size("kept")).alias("window_mean"), F.size("kept").alias("window_fill"))
 
 
 def stream_time_window(spark: SparkSession, source: str, root: str, length: str = "1 hour",
