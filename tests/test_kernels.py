@@ -156,3 +156,19 @@ def test_careful_distances_keep_their_digits():
     x[7] = x[9]
     d = KR._careful_sq_distances(x, x)
     assert np.allclose(d, ((x[:, None] - x[None]) ** 2).sum(-1), rtol=1e-6, atol=0)
+
+
+def test_median_bandwidth_counts_far_pairs_without_their_distances(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(900, 4))
+    x[:3] *= 1e9  # too long for single precision
+    x[3:40] = x[3]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(x.tolist())], "vec_id bigint, features array<double>")
+    whole = KR.median_bandwidth(df, slice_rows=64).first()
+    near = KR._middle_distances(df, len(x), 200, "vec_id", "features")
+    bins = KR._distance_bins(df, 64, "vec_id", "features", near)
+    assert bins.agg({"pairs": "sum"}).first()[0] == 900 * 899 // 2
+    assert bins.count() < KR._distance_bins(df, 64, "vec_id", "features").count()
+    assert tuple(KR.median_bandwidth(df, slice_rows=64, sample_rows=200).first()) == pytest.approx(tuple(whole))
+    monkeypatch.setattr(KR, "_middle_distances", lambda *_: (1e-3, 2e-3))  # the median is elsewhere
+    assert tuple(KR.median_bandwidth(df, slice_rows=64).first()) == pytest.approx(tuple(whole))
