@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 
 import pytest
 from pyspark.errors import PySparkException
@@ -82,3 +83,14 @@ def test_an_empty_table_has_a_row_for_each_column(table):
         ("n", "bigint", 0, 0), ("x", "double", 0, 0), ("t", "string", 0, 0), ("*", None, 0, None)]
     assert [r.recommended_type for r in PR.recommend_types(nothing).collect()] == ["bigint", "double", "string"]
     assert [(r.missing, r.distinct, r.top_values) for r in PR.profile_table(nothing).collect()] == [(0, 0, [])] * 3
+
+
+def test_column_values_are_read_column_by_column(spark, tmp_path):
+    rows = [(1, "a", 0.5), (1, None, float("nan")), (2, "a", 0.5)]
+    spark.createDataFrame(rows, "n int, t string, x double").write.parquet(f"{tmp_path}/table")
+    values = PR.column_values(spark.read.parquet(f"{tmp_path}/table"))
+    plan = values._jdf.queryExecution().executedPlan().toString()
+    assert sorted(re.findall(r"ReadSchema: struct<(.*?)>", plan)) == ["n:int", "t:string", "x:double"]
+    found = {(r["column"], r["whole"], r["num"], r["text"]): r["mult"] for r in values.collect()}
+    assert found == {("n", 1, None, None): 2, ("n", 2, None, None): 1, ("t", None, None, "a"): 2, ("t", None, None, None): 1,
+                     ("x", None, 0.5, None): 2, ("x", None, None, None): 1}

@@ -9,6 +9,8 @@ once for a task, and only those of the columns asked for.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,9 +64,14 @@ def _unpivoted(df: DataFrame, columns: list[str] | None, others: bool) -> DataFr
 
 
 def column_values(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """``(column, missing, whole, num, text, mult)``: each different value of the columns (default: all) with its row count."""
+    """``(column, missing, whole, num, text, mult)``: each different value of the columns (default: all) with its row count.
+
+    Every column is read on its own, so a task holds the different values of one column only.
+    """
     keys = ["column", "missing", "whole", "num", "text"]
-    return _unpivoted(df, columns, others=True).groupBy(*keys).agg(F.count(F.lit(1)).alias("mult"))
+    each = [_unpivoted(df, [name], others=True) for name in df.columns if columns is None or name in columns]
+    values = reduce(DataFrame.unionByName, each) if each else _unpivoted(df, [], others=True)
+    return values.groupBy(*keys).agg(F.count(F.lit(1)).alias("mult"))
 
 
 def distinct_counts(values: DataFrame) -> DataFrame:
