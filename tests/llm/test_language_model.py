@@ -2,12 +2,14 @@ import math
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tidewater.llm import language_model
 from tidewater.llm.language_model import CountFilter, build_filter, count_keys, pair_keys, score_texts, token_keys
+from tidewater.session import checkpoint_root
 
 
 def plain_tokens(text):
@@ -79,6 +81,22 @@ def test_no_count_is_dropped_when_the_filter_outgrows_a_broadcast(documents, odd
     assert [r[3] for r in results[0]] == pytest.approx([r[3] for r in results[1]])
 
 
+def test_a_large_filter_leaves_few_files_behind(spark, documents, monkeypatch):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(2000)) for _ in range(60)]
+    monkeypatch.setattr(language_model, "REGION_BITS", 1 << 12)
+    monkeypatch.setattr(language_model, "MAX_FILTER_BYTES", 1 << 10)
+
+    def files():
+        shuffled = Path(spark.sparkContext._temp_dir).parents[1].glob("blockmgr-*/*/shuffle_*.data")
+        stored = (p for p in Path(checkpoint_root(spark)).rglob("*") if p.is_file())
+        return {p: p.stat().st_size for p in (*shuffled, *stored)}
+
+    before = files()
+    assert score_texts(documents(list(enumerate(texts))), F.lit(False)).count() == 60
+    assert sum(size for path, size in files().items() if path not in before) < 6 * sum(map(len, texts))
+
+
 def test_pairs_found_once_are_counted(documents):
     keys = token_keys(b"a b")
     stored = {r.key: r.n for r in count_keys(documents([(1, "a b"), (2, "b")])).collect()}
