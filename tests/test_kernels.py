@@ -55,6 +55,15 @@ def test_error_laws(spark):
     assert got["zero"] == pytest.approx(1.0, abs=1e-9)
 
 
+def test_small_errors_keep_their_digits(spark):
+    """Features that nearly give back the kernel, where sums of squares cancel out."""
+    x, df = _vectors(spark, n=60)
+    maps = {"all": KR.nystrom_mapper(x, 3.0), "scaled": lambda v: KR.nystrom_mapper(x, 3.0)(v) * (1 + 1e-5)}
+    got = dict(KR.approximation_errors(df, 3.0, maps, slice_rows=16).collect())
+    assert 0.0 <= got["all"] < 1e-8
+    assert got["scaled"] == pytest.approx(2e-5, rel=1e-4)
+
+
 def test_landmarks_and_ridge(spark):
     x, df = _vectors(spark, n=150)
     marks = KR.select_landmarks(df, 10, "stride").collect()
