@@ -40,6 +40,15 @@ def test_pieces_give_the_ids_of_the_whole_text(tokenizer, monkeypatch):
         assert ids == coder.encode(text, add_special_tokens=False).ids, text
 
 
+def test_early_pieces_stay_known(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "_MAX_PIECES", 40)
+    seen = {}
+    encoder = tokens.PieceEncoder(Tokenizer.from_file(tokenizer), seen)
+    for text in ("early", *(f"later{i}" for i in range(100))):
+        list(encoder.encode(text))
+    assert "early" in seen and len(seen) <= 41
+
+
 def test_files_hold_every_document_in_order(spark, documents, odd_rows, tokenizer, tmp_path):
     rows = odd_rows + [(-5, "minus"), (50, "word " * 300_000)]
     shards = tokens.write_tokens(documents(rows), tokenizer, str(tmp_path / "shards"))

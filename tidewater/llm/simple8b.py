@@ -19,6 +19,7 @@ BLOCK = 1024
 SELECTORS = ((60, 1), (30, 2), (20, 3), (15, 4), (12, 5), (10, 6), (8, 7), (7, 8), (6, 10), (5, 12), (4, 15), (3, 20),
              (2, 30), (1, 60))
 _COUNTS = np.array([n for n, _ in SELECTORS], dtype=np.int64)
+_BITS = np.array([bits for _, bits in SELECTORS], dtype=np.int32)
 
 
 def _choices(values: np.ndarray) -> np.ndarray:
@@ -26,17 +27,17 @@ def _choices(values: np.ndarray) -> np.ndarray:
 
     A block is a row, and what lies beyond its end fits anyhow: a word may stay part empty there.
     """
-    blocks = -(-len(values) // BLOCK)
-    rows = np.zeros((blocks, BLOCK), values.dtype)
-    rows.ravel()[:len(values)] = values
-    chosen = np.full(rows.shape, len(SELECTORS) - 1, dtype=np.int8)
-    wide = np.zeros((blocks, BLOCK + SELECTORS[0][0] + 1), np.int32)  # values so far that are too wide
-    for selector in range(len(SELECTORS) - 2, -1, -1):
-        count, bits = SELECTORS[selector]
-        np.cumsum(rows >= values.dtype.type(min(1 << bits, np.iinfo(values.dtype).max)), axis=1, out=wide[:, 1:BLOCK + 1])
-        wide[:, BLOCK + 1:] = wide[:, BLOCK:BLOCK + 1]
-        fits = wide[:, count:count + BLOCK] == wide[:, :BLOCK]
-        chosen[fits] = selector
+    blocks, most = -(-len(values) // BLOCK), SELECTORS[0][0]
+    largest = np.zeros((blocks, BLOCK + most), values.dtype)  # of the values that a word would hold
+    for block in range(blocks):
+        own = values[block * BLOCK:(block + 1) * BLOCK]
+        largest[block, :len(own)] = own
+    chosen, held = np.full((blocks, BLOCK), len(SELECTORS) - 1, dtype=np.int8), 1
+    for count, bits in SELECTORS[-2::-1]:
+        more = count - held  # at most as many again
+        largest, held = np.maximum(largest[:, :largest.shape[1] - more], largest[:, more:]), count
+        fits = largest[:, :BLOCK] < min(1 << bits, np.iinfo(values.dtype).max)
+        chosen -= fits.view(np.int8)  # what fits here fits all wider values too
         if not fits[:, :BLOCK - count].any():
             break  # fewer bits fit nowhere either, but for the ends of blocks
     return chosen.ravel()[:len(values)]
@@ -62,14 +63,10 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         open_ = at < ends
         at, ends = at[open_], ends[open_]
     starts = np.flatnonzero(is_start)
-    selectors = chosen[starts]
-    words = selectors.astype(np.uint64) << np.uint64(60)
-    for selector, (count, bits) in enumerate(SELECTORS):
-        own = np.flatnonzero(selectors == selector)
-        begin, size = starts[own], step[starts[own]]
-        for k in range(count):
-            has = size > k
-            words[own[has]] |= values[begin[has] + k] << np.uint64(bits * k)
+    selectors, sizes = chosen[starts], np.diff(starts, append=n)
+    place = places - np.repeat(starts.astype(np.int32), sizes)  # in its word
+    shift = (place * np.repeat(_BITS[selectors], sizes)).astype(np.uint64)
+    words = selectors.astype(np.uint64) << np.uint64(60) | np.bitwise_or.reduceat(values << shift, starts)
     return words.astype("<u8"), np.searchsorted(starts, np.arange(0, n, BLOCK))
 
 

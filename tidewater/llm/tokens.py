@@ -17,6 +17,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +59,8 @@ class PieceEncoder:
     or without a mark after it, goes straight to the tokenizer's merges; any
     other one through the whole tokenizer.
 
-    ``state`` keeps the pieces seen; it may outlive this object, and starts
-    anew when it has ``_MAX_PIECES``.
+    ``state`` keeps the pieces seen; it may outlive this object.  When it has
+    ``_MAX_PIECES``, the half that was seen first stays: frequent pieces come early.
     """
 
     CUT = re.compile(r"(?<=\S)(?=\s\S)")
@@ -98,7 +99,9 @@ class PieceEncoder:
     def encode(self, text: str) -> Iterator[np.ndarray]:
         for pieces in self._segments(text) if text else ():
             if len(self.state) > _MAX_PIECES:
+                first = list(islice(self.state.items(), _MAX_PIECES // 2))
                 self.state.clear()
+                self.state.update(first)
             other = []
             for piece in set(pieces).difference(self.state):
                 if word := self.WORD.fullmatch(piece):
